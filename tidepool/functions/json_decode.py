@@ -21,6 +21,8 @@ fields read the parsed value.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -156,13 +158,27 @@ def decode_product_strict(df: DataFrame, raw: str = "value") -> DataFrame:
         "product_name": F.when(valid, F.col("_jd_name")),
         "productInformation": F.when(valid, F.col("_jd_info")),
     })
-    return _drop_temps(df)
+    return observe_rejects(_drop_temps(df), F.col("reason").isNotNull(), "product_decode")
 
 
 def _drop_temps(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith("_jd_")])
 
 
+_OBSERVATIONS = itertools.count()
+
+
+def observe_rejects(df: DataFrame, flag: Column, label: str) -> DataFrame:
+    """Publish the number of rows where ``flag`` holds as observed metric ``<label>_<n>.rejected``.
+
+    Besides counting dropped or fallback records per batch, the observation
+    node ends the decoding plan: later filters on decoded columns are not
+    rewritten into copies of the decoding expressions, so each message is
+    parsed once.
+    """
+    return df.observe(f"{label}_{next(_OBSERVATIONS)}", F.count_if(flag).alias("rejected"))
+
+
 def _reading_id_strict(x: Column, t: Column) -> tuple[Column, Column]:
     value = (F.when(x.isNull() | (t == "VOID"), F.lit(None).cast("string"))
              .when((t == "STRING") | _is_number_type(t), F.try_variant_get(x, "$", "string")))
@@ -188,7 +204,7 @@ def decode_reading_strict(df: DataFrame, raw: str = "value", value_out: str = "r
     valid = F.col("reason").isNull()
     df = df.withColumns({"id": F.when(valid, F.col("_jd_rid")),
                          value_out: F.when(valid, F.col("_jd_rval")).cast("double")})
-    return _drop_temps(df)
+    return observe_rejects(_drop_temps(df), F.col("reason").isNotNull(), "reading_decode")
 
 
 # Options that make from_json reject single quotes and report malformed text.
@@ -235,4 +251,4 @@ def decode_reading_lenient(df: DataFrame, raw: str = "value", value_out: str = "
         "id": F.when(fb, F.lit(FALLBACK_ID)).otherwise(rid),
         value_out: F.when(fb, F.lit(0.0)).otherwise(F.coalesce(rval, F.lit(0.0))).cast("double"),
     })
-    return _drop_temps(df)
+    return observe_rejects(_drop_temps(df), F.col("fallback"), "reading_fallback")

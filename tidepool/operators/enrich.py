@@ -31,14 +31,22 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def bounded_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (a count job on ``df`` alone)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                      bound_by: DataFrame | None = None) -> DataFrame:
     """``broadcast(lookup)`` when it has at most ``max_rows`` rows, else ``lookup`` unchanged.
 
-    The row count is checked with a count job on the lookup alone, so the
-    broadcast size has a proven bound.
+    The row count is checked with a count job, so the broadcast size has a
+    proven bound.  ``bound_by`` names a cheaper table whose row count bounds
+    ``lookup``'s (e.g. the lookup table behind a derived side), to count
+    instead.
     """
-    n = lookup.limit(max_rows + 1).count()
-    return F.broadcast(lookup) if n <= max_rows else lookup
+    small = fits_broadcast(lookup if bound_by is None else bound_by, max_rows)
+    return F.broadcast(lookup) if small else lookup
 
 
 def lookup_join(df: DataFrame, lookup: DataFrame, key: str, how: str = "left",

@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.json_decode import decode_product_strict
 from tidepool.operators.disorder import is_late, with_behind_ms
-from tidepool.operators.enrich import (apply_corrections, cache_replay, latest_per_key,
-                                       lookup_join)
+from tidepool.operators.enrich import (apply_corrections, bounded_broadcast, cache_replay,
+                                       latest_per_key, lookup_join)
+from tidepool.operators.metrics import lag_stats
 from tidepool.operators.running import with_moving_average, with_position
 from tidepool.operators.windows import buffered_window_apply, sliding_window_totals
 from tidepool.sources.archive import (BLOCK, distinct_messages, envelope, read_archive)
+from tidepool.sources.generate import (CATALOG_SEED, CATALOG_SIZE, product_catalog,
+                                      sample_stream, sequence_source)
 from tidepool.sources.tables import load_table
 
 PRODUCT_TOPIC_TABLE = "product_log"
@@ -70,11 +73,10 @@ def envelope_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_or_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid decoded records with their envelope timestamp; invalid ones are dropped.
 
-    The number of dropped records is published as the ``dropped`` metric of
-    the observation named ``product_decode``.
+    The number of dropped records is published by the decoder as an observed
+    metric (see :func:`tidepool.functions.json_decode.observe_rejects`).
     """
-    records = product_records(spark, data_dir).observe(
-        "product_decode", F.count_if(F.col("reason").isNotNull()).alias("dropped"))
+    records = product_records(spark, data_dir)
     return (records.filter(F.col("reason").isNull())
             .select("partition", "offset", *DECODED, "timestamp"))
 
@@ -259,3 +261,42 @@ def topic_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid records re-encoded as canonical JSON, keeping partition, offset and timestamp."""
     records = valid_products(spark, data_dir)
     return records.select("partition", "offset", "timestamp", canonical_product_json().alias("value"))
+
+
+
+def location_enrichment_async(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location enrichment issuing one lookup per distinct name, all resolved concurrently.
+
+    Instead of one blocking lookup per record, the distinct names of the
+    stream are resolved against the location table in one join (the lookups
+    in flight), and the answers are joined back to the records; output order
+    is free.  Both joins broadcast only a side whose row count was checked.
+    For a lookup that is a callable service rather than a table, see
+    :func:`tidepool.operators.enrich.enrich_with_service`.
+    """
+    records = valid_products(spark, data_dir)
+    locations = _locations(spark, data_dir)
+    wanted = records.select("product_name").filter(F.col("product_name").isNotNull()).distinct()
+    resolved = wanted.join(bounded_broadcast(locations), "product_name", "inner")
+    # At most one answer per location row, so the location table bounds the answers.
+    enriched = records.join(bounded_broadcast(resolved, bound_by=locations), "product_name", "left")
+    return enriched.select("partition", "offset", "productId", "price", "product_name",
+                           "productInformation", "locationInfo")
+
+
+def event_time_lag_percentiles(spark: SparkSession, data_dir: str,
+                               last_n: int = 10_000) -> DataFrame:
+    """Emission time minus window end of the sliding-window results, over the latest ``last_n``."""
+    windows = sliding_window_totals_job(spark, data_dir)
+    samples = windows.select(F.current_timestamp().alias("emitted_at"),
+                             F.timestamp_millis("windowEnd").alias("window_end"))
+    return lag_stats(samples, "emitted_at", "window_end", last_n)
+
+
+def event_generator(spark: SparkSession, data_dir: str, n: int = CATALOG_SIZE,
+                    seed: int = CATALOG_SEED) -> DataFrame:
+    """A product stream of ``n`` JSON messages sampled from a catalog built from the names file."""
+    names = load_table(spark, data_dir, "product_names")
+    catalog = product_catalog(spark, names, CATALOG_SIZE, seed=seed)
+    stream = sample_stream(sequence_source(spark, n), catalog, CATALOG_SIZE, seed)
+    return stream.select(F.col("seq").cast("bigint"), canonical_product_json().alias("value"))
