@@ -277,7 +277,8 @@ def running_totals(data_dir: str):
     recs = []
     for m in msgs:
         d = decode_reading_strict(m["value"])
-        assert d is not None
+        if d is None:
+            raise Invalid(f"record {m['partition']}/{m['offset']}")
         recs.append((d["id"], ms(m["timestamp"]), m["partition"], m["offset"], d["value"]))
     state, out = {}, {}
     for ident, t, p, o, v in sorted(recs, key=lambda r: (r[1], r[2], r[3])):

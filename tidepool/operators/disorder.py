@@ -36,11 +36,14 @@ def event_ms(col: str = "timestamp"):
 
 def with_prior_max(df: DataFrame, value_col: str, out_col: str = "prior_max_ms",
                    keys: list[str] | None = None, order_col: str = "offset",
-                   block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+                   block_size: int = DEFAULT_BLOCK_SIZE, null_keys: bool = False) -> DataFrame:
     """Add ``out_col``: max of ``value_col`` over rows of the same key with a lower ``order_col``.
 
     Null when there is no earlier row.  ``order_col`` values must be unique
-    within a key (offsets are, once redeliveries are removed).
+    within a key (offsets are, once redeliveries are removed).  With
+    ``null_keys`` a null key value is one key; otherwise keys must not be
+    null (topic and partition never are), which lets the carry join reuse
+    the existing ``(key, block)`` partitioning instead of shuffling again.
     """
     keys = keys or PARTITION_KEY
     if BLOCK not in df.columns:
@@ -53,11 +56,15 @@ def with_prior_max(df: DataFrame, value_col: str, out_col: str = "prior_max_ms",
                .withColumn("_carry", F.max("_block_max").over(
                    Window.partitionBy(*keys).orderBy(BLOCK)
                    .rowsBetween(Window.unboundedPreceding, -1)))
-               .select(*part, "_carry"))
+               .select(*[F.col(c).alias(f"_s_{c}") for c in part], "_carry"))
+    if null_keys:
+        cond = [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in part]
+    else:
+        cond = [F.col(c) == F.col(f"_s_{c}") for c in part]
     out = (df.withColumn("_within", within)
-           .join(summary, part, "left")
+           .join(summary, cond, "left")
            .withColumn(out_col, F.greatest(F.col("_within"), F.col("_carry")))
-           .drop("_within", "_carry", BLOCK))
+           .drop("_within", "_carry", BLOCK, *[f"_s_{c}" for c in part]))
     return out
 
 
