@@ -11,8 +11,8 @@
   explicitly.
 * :func:`publish_avro` writes records as an Avro key and value.
 
-Redelivered copies are removed with ``dropDuplicatesWithinWatermark`` on the
-message identity, so the deduplication state stays bounded by the watermark.
+Redelivered copies are removed by the archive stream itself (see
+:func:`tidepool.streaming.running_state.archive_stream`).
 """
 
 from __future__ import annotations
@@ -22,10 +22,9 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.sources.archive import MESSAGE_ID, distinct_messages, read_archive, utf8_text
+from tidepool.sources.archive import distinct_messages, read_archive, utf8_text
 from tidepool.streaming.running_state import archive_stream
 
-REDELIVERY_WINDOW = "30 minutes"
 ARCHIVE_RECORDS_PER_FILE = 1_000
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
@@ -37,10 +36,7 @@ def archived_messages(spark: SparkSession, data_dir: str, table: str = "product_
 
 
 def _stream_values(stream: DataFrame) -> DataFrame:
-    return (stream.withWatermark("timestamp", REDELIVERY_WINDOW)
-            .dropDuplicatesWithinWatermark(MESSAGE_ID)
-            .filter(F.col("value").isNotNull())
-            .select(utf8_text("value").alias("value")))
+    return stream.filter(F.col("value").isNotNull()).select(utf8_text("value").alias("value"))
 
 
 def run_hourly_archive(spark: SparkSession, source_folder: str, checkpoint: str, out_folder: str,

@@ -38,6 +38,11 @@ OUTPUT_SCHEMA = StructType([
     StructField("id", StringType()), StructField("count", LongType()), StructField("sum", DoubleType()),
 ])
 STATEFUL_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Redelivered copies are recognised while the watermark (latest event time
+# minus this delay) has not passed them; it exceeds the largest disorder of
+# the archives (30 minutes), so no on-time or late message is dropped.
+REDELIVERY_WINDOW = "1 hour"
+MESSAGE_ID = ["topic", "partition", "offset"]
 
 
 class RunningTotals(StatefulProcessor):
@@ -74,11 +79,18 @@ def use_stateful_provider(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATEFUL_PROVIDER)
 
 
-def archive_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A topic archive folder of Parquet files read as a stream, oldest files first."""
-    return (spark.readStream.schema(ENVELOPE_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(folder))
+def archive_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1,
+                   redelivery_window: str = REDELIVERY_WINDOW) -> DataFrame:
+    """A topic archive folder of Parquet files read as a stream, oldest files first.
+
+    Redelivered copies of a message are dropped; the deduplication state is
+    bounded by ``redelivery_window`` of event time.
+    """
+    stream = (spark.readStream.schema(ENVELOPE_SCHEMA)
+              .option("maxFilesPerTrigger", max_files_per_trigger)
+              .parquet(folder))
+    return (stream.withWatermark("timestamp", redelivery_window)
+            .dropDuplicatesWithinWatermark(MESSAGE_ID))
 
 
 def decoded_events(stream: DataFrame, topic: str = "agg-events") -> DataFrame:
