@@ -37,26 +37,28 @@ def strict_records(spark: SparkSession, data_dir: str, topic: str = STRICT_TOPIC
             .select("topic", "partition", "offset", "timestamp", "value", "reason", "id", "reading"))
 
 
-def _fail_on_invalid(df: DataFrame, col: str) -> F.Column:
-    """``col``, or an error naming the record when it is invalid; any invalid record fails the job."""
+def fail_on_invalid(df: DataFrame) -> DataFrame:
+    """Rows of ``df`` unchanged, or an error naming the first invalid record met.
+
+    The check is a filter, so it runs whatever columns a caller later keeps
+    (even for a bare count): any invalid record fails the job.
+    """
     message = F.concat(F.lit("invalid record "), F.col("topic"), F.lit("/"),
                        F.col("partition").cast("string"), F.lit("/"), F.col("offset").cast("string"),
                        F.lit(": "), F.col("reason"))
-    return F.when(F.col("reason").isNull(), F.col(col)).otherwise(F.raise_error(message))
+    return df.filter(F.when(F.col("reason").isNull(), F.lit(True))
+                     .otherwise(F.raise_error(message).cast("boolean")))
 
 
 def strict_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed (id, value) rows of the aggregation events; an invalid record fails the job."""
-    recs = strict_records(spark, data_dir)
-    return recs.select("partition", "offset", _fail_on_invalid(recs, "id").alias("id"),
-                       _fail_on_invalid(recs, "reading").cast("double").alias("value"))
+    return _strict_checked(spark, data_dir).select("partition", "offset", "id", "value")
 
 
 def _strict_checked(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = strict_records(spark, data_dir)
-    return recs.select("partition", "offset", "timestamp",
-                       _fail_on_invalid(recs, "id").alias("id"),
-                       _fail_on_invalid(recs, "reading").cast("double").alias("value"))
+    recs = fail_on_invalid(strict_records(spark, data_dir))
+    return recs.select("partition", "offset", "timestamp", "id",
+                       F.col("reading").cast("double").alias("value"))
 
 
 def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
