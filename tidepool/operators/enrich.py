@@ -126,14 +126,17 @@ def enrich_with_service(df: DataFrame, key: str, fetch: Callable[[object], str |
             for pdf in batches:
                 keys = pdf[key].tolist()
                 found, hit = {}, []
-                missing = []
+                missing, pending = [], set()
                 for k in keys:
                     ok, value = cache.get(k)
-                    hit.append(ok)
                     if ok:
                         found[k] = value
-                    elif k not in missing:
+                    elif k in pending:
+                        ok = True  # fetched for an earlier row of this batch
+                    else:
+                        pending.add(k)
                         missing.append(k)
+                    hit.append(ok)
                 results = pool.map(fetch, missing) if pool else map(fetch, missing)
                 for k, value in zip(missing, results):
                     cache.put(k, value)
