@@ -139,3 +139,18 @@ def test_hot_names_and_quantiles(spark, case):
             tol = max(1, int(0.01 * n))
             ranks = [i + 1 for i, p in enumerate(ps) if p == got_v]
             assert ranks and any(abs(rk - target) <= tol for rk in ranks), (name, qq)
+
+
+def test_cleanse_reencodes_valid_records_canonically(spark, case):
+    import json
+
+    d, recs = case
+    want = {(r["partition"], r["offset"]): r["decoded"] for r in recs if r["decoded"] is not None}
+    rows = P.topic_cleanse(spark, d).collect()
+    assert {(r.partition, r.offset) for r in rows} == set(want)
+    for r in rows:
+        obj = json.loads(r.value)
+        assert list(obj) == ["productId", "price", "product_name", "productInformation"]
+        assert obj == want[(r.partition, r.offset)]
+        price_text = r.value.split('"price":', 1)[1].split(',"product_name"', 1)[0]
+        assert price_text == repr(float(price_text))

@@ -178,20 +178,40 @@ def cache_replay(df: DataFrame, key: str, ts_ms_col: str, ttl_ms: int = 1_000) -
 
     Lookups at the same millisecond as a miss are hits, so each key reduces to
     its distinct lookup times with their counts (a map-side combined
-    aggregation); one task then walks a key's distinct times, which are
-    bounded by the length of the time span in milliseconds rather than by
-    the number of lookups.  A null key is one key.
+    aggregation).  Those are hash-partitioned by key and sorted by time within
+    each partition; one Python call per partition then walks each key's
+    times, carrying a key across Arrow batches.  Only one key's distinct
+    times are held at once, and they are bounded by the length of the time
+    span in milliseconds rather than by the number of lookups.  A null key is
+    one key.
     """
     per_ms = (df.groupBy(F.col(key).isNull().alias("name_is_null"),
                          F.coalesce(F.col(key), F.lit("")).alias("name_text"),
                          F.col(ts_ms_col).alias("ts_ms"))
               .agg(F.count(F.lit(1)).alias("n")))
-
-    def per_key(pdf: pd.DataFrame) -> pd.DataFrame:
-        times = np.sort(pdf["ts_ms"].to_numpy(dtype=np.int64))
-        return pd.DataFrame({"name_is_null": [bool(pdf["name_is_null"].iloc[0])],
-                             "name_text": [pdf["name_text"].iloc[0]],
-                             "lookups": [int(pdf["n"].sum())],
-                             "misses": [count_misses(times, ttl_ms)]})
-
-    return per_ms.groupBy("name_is_null", "name_text").applyInPandas(per_key, _REPLAY_SCHEMA)
+    ordered = (per_ms.repartition("name_is_null", "name_text")
+               .sortWithinPartitions("name_is_null", "name_text", "ts_ms"))
+
+    def walk(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        out = {"name_is_null": [], "name_text": [], "lookups": [], "misses": []}
+        current, times, lookups = None, [], 0
+
+        def emit():
+            out["name_is_null"].append(bool(current[0]))
+            out["name_text"].append(current[1])
+            out["lookups"].append(int(lookups))
+            out["misses"].append(count_misses(np.concatenate(times), ttl_ms))
+
+        for pdf in batches:
+            for k, g in pdf.groupby(["name_is_null", "name_text"], sort=False):
+                if k != current:
+                    if current is not None:
+                        emit()
+                    current, times, lookups = k, [], 0
+                times.append(g["ts_ms"].to_numpy(dtype=np.int64))
+                lookups += int(g["n"].sum())
+        if current is not None:
+            emit()
+        yield pd.DataFrame(out)
+
+    return ordered.mapInPandas(walk, _REPLAY_SCHEMA)

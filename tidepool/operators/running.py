@@ -104,12 +104,15 @@ def with_moving_average(df: DataFrame, keys: list[str], seq_col: str, value_col:
     if depth < 2 or chunk_rows < depth:
         raise ValueError("need depth >= 2 and chunk_rows >= depth")
     df, sk = _surrogate_keys(df, keys)
-    main = (df.withColumn(CHUNK, F.expr(f"(`{seq_col}` - 1) div {int(chunk_rows)}"))
-            .withColumn("_halo", F.lit(False)))
-    halo = (df.filter(F.expr(f"pmod(`{seq_col}` - 1, {int(chunk_rows)})") >= chunk_rows - (depth - 1))
-            .withColumn(CHUNK, F.expr(f"(`{seq_col}` - 1) div {int(chunk_rows)} + 1"))
-            .withColumn("_halo", F.lit(True)))
-    both = main.unionByName(halo)
+    # Each row belongs to its chunk; the last depth - 1 rows of a chunk are
+    # also copied into the next chunk as its halo (one explode, one pass).
+    home = F.expr(f"(`{seq_col}` - 1) div {int(chunk_rows)}")
+    in_halo = F.expr(f"pmod(`{seq_col}` - 1, {int(chunk_rows)})") >= chunk_rows - (depth - 1)
+    both = (df.withColumn("_home", home)
+            .withColumn(CHUNK, F.explode(F.when(in_halo, F.array(F.col("_home"), F.col("_home") + 1))
+                                         .otherwise(F.array(F.col("_home")))))
+            .withColumn("_halo", F.col(CHUNK) != F.col("_home"))
+            .drop("_home"))
     w = (Window.partitionBy(*sk, CHUNK).orderBy(seq_col)
          .rowsBetween(-(depth - 1), Window.currentRow))
     out = (both.withColumn("_vals", F.collect_list(value_col).over(w))
