@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 KAFKA_OFFSETS = "map<string, map<string, bigint>>"
 FILE_ENTRY = "path string, batchId bigint"
+# Operator properties of stateful processors list their state variables.
+STATE_PROPERTIES = "stateVariables array<struct<stateName: string, stateVariableType: string>>"
 
 
 def _log_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,19 +111,20 @@ def state_size(spark: SparkSession, checkpoints: list[str]) -> DataFrame:
                  .select(F.regexp_extract("path", r"/state/([0-9]+)/", 1).cast("int").alias("operatorId"),
                          "length"))
         sizes = files.groupBy("operatorId").agg(F.sum("length").alias("bytes"))
+        props = F.from_json("operatorProperties", STATE_PROPERTIES)
+        meta = meta.withColumn("_vars", props["stateVariables"])
         per_op = (meta.groupBy("operatorId", "operatorName")
                   .agg(F.max("maxBatchId").alias("batch"), F.max("numPartitions").alias("partitions"),
-                       F.sort_array(F.collect_set("stateStoreName")).alias("kinds")))
-        names = F.coalesce(F.get_json_object(F.col("operatorProperties"), "$.stateVariables[*].stateName"),
-                           F.lit(None))
-        state_names = (meta.select("operatorId", names.alias("n"))
-                       .groupBy("operatorId").agg(F.first("n", ignorenulls=True).alias("names_json")))
-        report = (per_op.join(sizes, "operatorId", "left").join(state_names, "operatorId", "left")
+                       F.sort_array(F.collect_set("stateStoreName")).alias("stores"),
+                       F.first("_vars", ignorenulls=True).alias("vars")))
+        report = (per_op.join(sizes, "operatorId", "left")
                   .select(F.lit(ckpt).alias("checkpoint"), F.col("batch").cast("bigint"),
                           F.col("operatorName").alias("operator"),
                           F.coalesce(F.col("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
-                          F.col("partitions").cast("int"), "kinds",
-                          F.coalesce(F.from_json("names_json", "array<string>"), F.col("kinds"))
-                          .alias("state_names")))
+                          F.col("partitions").cast("int"),
+                          F.coalesce(F.transform("vars", lambda v: v["stateVariableType"]),
+                                     F.col("stores")).alias("kinds"),
+                          F.coalesce(F.transform("vars", lambda v: v["stateName"]),
+                                     F.col("stores")).alias("state_names")))
         frames.append(report)
     return reduce(DataFrame.unionByName, frames)
