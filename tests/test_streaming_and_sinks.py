@@ -108,3 +108,53 @@ def test_service_enrichment_uses_cache(spark):
     rows = out.collect()
     assert all(r.info == r.name.upper() for r in rows)
     assert sum(r.cache_hit for r in rows) >= 30 - 3 * out.rdd.getNumPartitions()
+
+
+def _product(off, ms, pid, price, name="lamp", part=0):
+    body = json.dumps({"productId": pid, "price": price, "product_name": name}).encode()
+    return ("p", part, off, T0 + dt.timedelta(milliseconds=ms), None, body)
+
+
+def _run_stream(spark, batches, build, scratch_dir, name):
+    from tidepool.streaming.running_state import archive_stream, use_stateful_provider
+
+    src = os.path.join(scratch_dir, f"{name}-src")
+    for b in batches:
+        _append(spark.createDataFrame(b, ENVELOPE_SCHEMA), src)
+    use_stateful_provider(spark)
+    out = build(archive_stream(spark, src, 1, None))
+    sink = os.path.join(scratch_dir, f"{name}-out")
+    q = (out.writeStream.format("parquet").option("path", sink)
+         .option("checkpointLocation", sink + "-ckpt").trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.parquet(sink)
+
+
+def test_stream_sort_and_smooth_drops_late_rows_and_releases_in_order(spark, scratch_dir):
+    from tidepool.streaming import products as SP
+
+    # Batch 1 at 1000, 1200, 1100 ms; batch 2 at 949 (late) and 950; batch 3 moves time on.
+    batches = [[_product(1, 1000, 1, 10), _product(2, 1200, 1, 30), _product(3, 1100, 1, 20)],
+               [_product(4, 949, 1, 99), _product(5, 950, 1, 40), _product(5, 950, 1, 40)],
+               [_product(6, 10_000_000, 2, 1)]]
+    base = int(T0.timestamp() * 1000)
+    for bucket, release in ((None, {950: 950, 1000: 1000, 1100: 1100, 1200: 1200}),
+                            (100, {950: 1000, 1000: 1100, 1100: 1200, 1200: 1300})):
+        out = _run_stream(spark, batches, lambda raw: SP.sort_and_smooth_stream(raw, bucket_ms=bucket),
+                          scratch_dir, f"smooth{bucket}")
+        rows = [(r.seq, r.event_ts - base, r.ts - base) for r in out.filter("kind = 'row'").orderBy("seq").collect()]
+        assert rows == [(i + 1, t, release[t]) for i, t in enumerate([950, 1000, 1100, 1200])]
+        avgs = [(r.seq, r.ema) for r in out.filter("kind = 'avg'").orderBy("seq").collect()]
+        assert avgs == [(2, 25.0), (3, 22.5), (4, 26.25)]
+
+
+def test_stream_sliding_windows(spark, scratch_dir):
+    from tidepool.streaming import products as SP
+
+    batches = [[_product(1, 5_000, 1, 10)], [_product(2, 15_000, 1, 20)], [_product(3, 500_000, 1, 1)]]
+    out = _run_stream(spark, batches, SP.sliding_totals_stream, scratch_dir, "windows")
+    base = int(T0.timestamp() * 1000)
+    got = {(r.windowStart - base) // 1000: (r.eventsPerWindow, r.sumPerWindow)
+           for r in out.filter(F.col("windowStart") < base + 100_000).collect()}
+    assert got == {-50: (1, 10.0), -40: (2, 30.0), -30: (2, 30.0), -20: (2, 30.0), -10: (2, 30.0),
+                   0: (2, 30.0), 10: (1, 20.0)}

@@ -80,15 +80,19 @@ def use_stateful_provider(spark: SparkSession) -> None:
 
 
 def archive_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1,
-                   redelivery_window: str = REDELIVERY_WINDOW) -> DataFrame:
+                   redelivery_window: str | None = REDELIVERY_WINDOW) -> DataFrame:
     """A topic archive folder of Parquet files read as a stream, oldest files first.
 
     Redelivered copies of a message are dropped; the deduplication state is
-    bounded by ``redelivery_window`` of event time.
+    bounded by ``redelivery_window`` of event time, which also becomes the
+    stream's watermark delay.  With ``None`` the raw stream is returned, for
+    jobs that set their own watermark and handle copies themselves.
     """
     stream = (spark.readStream.schema(ENVELOPE_SCHEMA)
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(folder))
+    if redelivery_window is None:
+        return stream
     return (stream.withWatermark("timestamp", redelivery_window)
             .dropDuplicatesWithinWatermark(MESSAGE_ID))
 
