@@ -158,3 +158,69 @@ def test_stream_sliding_windows(spark, scratch_dir):
            for r in out.filter(F.col("windowStart") < base + 100_000).collect()}
     assert got == {-50: (1, 10.0), -40: (2, 30.0), -30: (2, 30.0), -20: (2, 30.0), -10: (2, 30.0),
                    0: (2, 30.0), 10: (1, 20.0)}
+
+
+def _stream_of(spark, df, folder, pieces=3):
+    """Append ``df`` to ``folder`` in ``pieces`` files, one after another (by time when it has one)."""
+    if "timestamp" in df.columns:
+        t = F.unix_millis("timestamp")
+        lo, hi = df.agg(F.min(t), F.max(t)).first()
+        piece = F.floor((t - F.lit(lo)) * F.lit(pieces) / F.lit(hi - lo + 1))
+    else:
+        piece = F.pmod(F.xxhash64(*df.columns), F.lit(pieces))
+    tagged = df.withColumn("_piece", piece)
+    for i in range(pieces):
+        tagged.filter(F.col("_piece") == i).drop("_piece").coalesce(1).write.mode("append").parquet(folder)
+
+
+def _drain(query_df, scratch_dir, name, mode="append", fmt="memory"):
+    q = (query_df.writeStream.format("memory").queryName(name).outputMode(mode)
+         .option("checkpointLocation", os.path.join(scratch_dir, name + "-ckpt"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    return q
+
+
+def test_stream_title_average_equals_batch(spark, sf001, scratch_dir):
+    from tidepool.streaming.aggregates import avg_by_key_stream
+
+    rows = spark.read.parquet(os.path.join(sf001, "view_rows.parquet"))
+    folder = os.path.join(scratch_dir, "views")
+    _stream_of(spark, rows, folder)
+    stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    _drain(avg_by_key_stream(V.typed_views(stream), "title", "duration", "avg_watch_duration"),
+           scratch_dir, "title_avg", mode="complete")
+    got = {r.title: r.avg_watch_duration for r in spark.table("title_avg").collect()}
+    want = {r.title: r.avg_watch_duration for r in V.avg_watch_duration(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 1e-9 * max(1.0, abs(want[k])) for k in want)
+
+
+def test_stream_processing_time_sums_add_up_to_lenient_totals(spark, sf001, scratch_dir):
+    from tidepool.plans import readings as R
+    from tidepool.streaming.aggregates import processing_time_sums_stream
+    from tidepool.streaming.running_state import archive_stream
+
+    folder = os.path.join(scratch_dir, "readings")
+    _stream_of(spark, spark.read.parquet(os.path.join(sf001, "reading_log.parquet")), folder)
+    _drain(processing_time_sums_stream(archive_stream(spark, folder, 1, None)), scratch_dir, "ptime",
+           mode="update")
+    got = {}
+    for r in spark.table("ptime").groupBy("window_start", "id").agg(F.last("sum").alias("s")).collect():
+        got[r.id] = got.get(r.id, 0.0) + r.s
+    want = {r.id: r.total for r in R.lenient_totals(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 1e-6 * max(1.0, abs(want[k])) for k in want)
+
+
+def test_stream_cdc_landing_equals_batch(spark, sf001, scratch_dir):
+    from tidepool.plans import customers as C
+    from tidepool.streaming.aggregates import cdc_landing_stream
+    from tidepool.streaming.running_state import archive_stream
+
+    folder = os.path.join(scratch_dir, "cdc")
+    _stream_of(spark, spark.read.parquet(os.path.join(sf001, "cdc_log.parquet")), folder)
+    _drain(cdc_landing_stream(spark, archive_stream(spark, folder)), scratch_dir, "landing")
+    got = sorted(map(tuple, spark.table("landing").collect()), key=repr)
+    want = sorted(map(tuple, C.landing_rows(spark, sf001).collect()), key=repr)
+    assert got == want

@@ -85,6 +85,6 @@ def with_event_time(df: DataFrame, ts_col: str = "timestamp", bound_ms: int = 25
     return df.withWatermark(ts_col, f"{int(bound_ms)} milliseconds")
 
 
-def with_ingestion_time(df: DataFrame, col: str = "ingested_at") -> DataFrame:
+def with_ingestion_time(df: DataFrame, col: str = "ingested_at", delay: str = "0 seconds") -> DataFrame:
     """Stamp rows with the wall clock when read and use that as ascending event time."""
-    return df.withColumn(col, F.current_timestamp()).withWatermark(col, "0 seconds")
+    return df.withColumn(col, F.current_timestamp()).withWatermark(col, delay)
