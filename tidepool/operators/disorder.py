@@ -36,7 +36,8 @@ def event_ms(col: str = "timestamp"):
 
 def with_prior_max(df: DataFrame, value_col: str, out_col: str = "prior_max_ms",
                    keys: list[str] | None = None, order_col: str = "offset",
-                   block_size: int = DEFAULT_BLOCK_SIZE, null_keys: bool = False) -> DataFrame:
+                   block_size: int = DEFAULT_BLOCK_SIZE, null_keys: bool = False,
+                   summary_source: DataFrame | None = None) -> DataFrame:
     """Add ``out_col``: max of ``value_col`` over rows of the same key with a lower ``order_col``.
 
     Null when there is no earlier row.  ``order_col`` values must be unique
@@ -44,6 +45,11 @@ def with_prior_max(df: DataFrame, value_col: str, out_col: str = "prior_max_ms",
     ``null_keys`` a null key value is one key; otherwise keys must not be
     null (topic and partition never are), which lets the carry join reuse
     the existing ``(key, block)`` partitioning instead of shuffling again.
+
+    ``summary_source`` may give the rows to take block maxima from when they
+    are cheaper to read than ``df`` (a maximum is the same with or without
+    redelivered copies, so the raw archive serves, aggregated map-side
+    without deduplicating it first).
     """
     keys = keys or PARTITION_KEY
     if BLOCK not in df.columns:
@@ -52,7 +58,11 @@ def with_prior_max(df: DataFrame, value_col: str, out_col: str = "prior_max_ms",
     part = keys + [BLOCK]
     within = F.max(value_col).over(
         Window.partitionBy(*part).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1))
-    summary = (df.groupBy(*part).agg(F.max(value_col).alias("_block_max"))
+    source = df if summary_source is None else summary_source
+    if BLOCK not in source.columns:
+        source = source.withColumn(BLOCK, offset_block(block_size) if order_col == "offset"
+                                   else F.expr(f"`{order_col}` div {int(block_size)}"))
+    summary = (source.groupBy(*part).agg(F.max(value_col).alias("_block_max"))
                .withColumn("_carry", F.max("_block_max").over(
                    Window.partitionBy(*keys).orderBy(BLOCK)
                    .rowsBetween(Window.unboundedPreceding, -1)))
@@ -69,14 +79,18 @@ def with_prior_max(df: DataFrame, value_col: str, out_col: str = "prior_max_ms",
 
 
 def with_behind_ms(df: DataFrame, ts_col: str = "timestamp", out_col: str = "behind_ms",
-                   block_size: int = DEFAULT_BLOCK_SIZE, clamp: bool = False) -> DataFrame:
+                   block_size: int = DEFAULT_BLOCK_SIZE, clamp: bool = False,
+                   raw: DataFrame | None = None) -> DataFrame:
     """Add ``prior_max_ms``, ``ts_ms`` and ``behind_ms`` (prior max minus own time).
 
     ``behind_ms`` is null when no lower offset exists; with ``clamp`` it is
-    at least 0 and 0 for the first message.
+    at least 0 and 0 for the first message.  ``raw`` is the archive before
+    deduplication, used for the per-block maxima.
     """
     df = df.withColumn("ts_ms", event_ms(ts_col))
-    df = with_prior_max(df, "ts_ms", "prior_max_ms", block_size=block_size)
+    summary_source = None if raw is None else raw.withColumn("ts_ms", event_ms(ts_col))
+    df = with_prior_max(df, "ts_ms", "prior_max_ms", block_size=block_size,
+                        summary_source=summary_source)
     behind = F.col("prior_max_ms") - F.col("ts_ms")
     if clamp:
         behind = F.greatest(F.coalesce(behind, F.lit(0)), F.lit(0))

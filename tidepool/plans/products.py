@@ -45,9 +45,10 @@ def product_records(spark: SparkSession, data_dir: str, disorder: bool = False)
 
     With ``disorder``, also ``prior_max_ms`` and ``behind_ms``.
     """
-    messages = distinct_messages(read_archive(spark, data_dir, PRODUCT_TOPIC_TABLE), keep_block=True)
+    raw = read_archive(spark, data_dir, PRODUCT_TOPIC_TABLE)
+    messages = distinct_messages(raw, keep_block=True)
     if disorder:
-        messages = with_behind_ms(messages)
+        messages = with_behind_ms(messages, raw=raw)
     else:
         messages = messages.drop(BLOCK).withColumn("ts_ms", F.unix_millis("timestamp"))
     decoded = decode_product_strict(messages, "value")

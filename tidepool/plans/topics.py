@@ -60,8 +60,9 @@ def minute_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def behind_per_message(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct messages with ``behind_ms``: earlier maximum in the partition minus own time, at least 0."""
-    msgs = distinct_messages(all_archives(spark, data_dir), keep_block=True)
-    return with_behind_ms(msgs, clamp=True).drop(BLOCK)
+    raw = all_archives(spark, data_dir)
+    msgs = distinct_messages(raw, keep_block=True)
+    return with_behind_ms(msgs, clamp=True, raw=raw).drop(BLOCK)
 
 
 def disorder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
