@@ -224,3 +224,29 @@ def test_stream_cdc_landing_equals_batch(spark, sf001, scratch_dir):
     got = sorted(map(tuple, spark.table("landing").collect()), key=repr)
     want = sorted(map(tuple, C.landing_rows(spark, sf001).collect()), key=repr)
     assert got == want
+
+
+def test_csv_export_reading_drops_the_index_column(spark, scratch_dir):
+    from tidepool.sources.csv_export import csv_scan
+
+    # A made-up export: unnamed index column, a quoted genre list with commas, an empty field.
+    path = os.path.join(scratch_dir, "views.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(',datetime,duration,title,genres\n0,2024-01-01 00:00:00,1.5,Été,"Drama, Thriller"\n'
+                '1,2024-01-02 23:59:59,,"Say ""hi""",\n')
+    rows = csv_scan(spark, path).collect()
+    assert [r.asDict() for r in rows] == [
+        {"datetime": "2024-01-01 00:00:00", "duration": "1.5", "title": "Été", "genres": "Drama, Thriller"},
+        {"datetime": "2024-01-02 23:59:59", "duration": "", "title": 'Say "hi"', "genres": ""}]
+
+
+def test_render_lines_and_lookup_stats(spark):
+    from tidepool.functions.render import render_lines
+    from tidepool.operators.enrich import lookup_stats
+
+    df = spark.createDataFrame([("a", 2, 3.5, True), (None, 1, 4.0, False), ("a", 3, 1.0, True)],
+                               "id string, count long, sum double, cache_hit boolean")
+    lines = [r.value for r in render_lines(df, "Key: %s | Count: %s | Sum: %s", ["id", "count", "sum"]).collect()]
+    assert lines[:2] == ["Key: a | Count: 2 | Sum: 3.5", "Key: null | Count: 1 | Sum: 4.0"]
+    stats = lookup_stats(df, "id").collect()[0]
+    assert (stats.served_from_cache, stats.cache_size) == (2, 1)

@@ -152,6 +152,12 @@ def enrich_with_service(df: DataFrame, key: str, fetch: Callable[[object], str |
     return df.repartition(key).mapInPandas(run, schema)
 
 
+def lookup_stats(enriched: DataFrame, key: str, hit_col: str = "cache_hit") -> DataFrame:
+    """``served_from_cache`` and ``cache_size`` (distinct keys looked up) of an enrichment's output."""
+    return enriched.agg(F.count_if(F.col(hit_col)).cast("bigint").alias("served_from_cache"),
+                        F.count_distinct(F.col(key)).cast("bigint").alias("cache_size"))
+
+
 _REPLAY_SCHEMA = StructType([StructField("name_is_null", BooleanType()),
                              StructField("name_text", StringType()),
                              StructField("lookups", LongType()),
