@@ -154,3 +154,32 @@ def test_cleanse_reencodes_valid_records_canonically(spark, case):
         assert obj == want[(r.partition, r.offset)]
         price_text = r.value.split('"price":', 1)[1].split(',"product_name"', 1)[0]
         assert price_text == repr(float(price_text))
+
+
+def _within(approx, exact):
+    return abs(approx - exact) <= (1 if exact < 20 else 0.05 * exact)
+
+
+def test_distinct_names_per_minute_within_bounds(spark, case):
+    from pyspark.sql import functions as F
+
+    d, _ = case
+    v = P.valid_products(spark, d)
+    minute = F.timestamp_millis(F.floor(F.col("ts_ms") / 60000) * 60000)
+    exact = {r[0]: r[1] for r in v.groupBy(minute).agg(F.count_distinct("product_name")).collect()}
+    approx = {r.minute_start: r.approx_names for r in P.distinct_names_per_minute(spark, d).collect()}
+    assert approx.keys() == exact.keys()
+    assert all(_within(approx[k], exact[k]) for k in exact)
+
+
+def test_distinct_viewers_within_bounds(spark, case):
+    from pyspark.sql import functions as F
+
+    from tidepool.plans import views as V
+
+    d, _ = case
+    exact = {r[0]: (r[1], r[2]) for r in V.views(spark, d).groupBy("title")
+             .agg(F.count(F.lit(1)), F.count_distinct("user_id")).collect()}
+    got = {r.title: (r.views, r.approx_viewers) for r in V.distinct_viewers(spark, d).collect()}
+    assert got.keys() == exact.keys()
+    assert all(got[k][0] == exact[k][0] and _within(got[k][1], exact[k][1]) for k in exact)
