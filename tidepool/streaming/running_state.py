@@ -39,8 +39,8 @@ OUTPUT_SCHEMA = StructType([
 ])
 STATEFUL_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Redelivered copies are recognised while the watermark (latest event time
-# minus this delay) has not passed them; it exceeds the largest disorder of
-# the archives (30 minutes), so no on-time or late message is dropped.
+# minus this delay) has not passed them.  Choose it above the largest event-
+# time disorder of the topic: rows further behind are dropped as too late.
 REDELIVERY_WINDOW = "1 hour"
 MESSAGE_ID = ["topic", "partition", "offset"]
 
