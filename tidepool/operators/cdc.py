@@ -54,11 +54,14 @@ def change_events(messages: DataFrame) -> DataFrame:
     """
     live = messages.filter(F.col("value").isNotNull())
     key = F.from_json(F.make_valid_utf8(F.col("key")), CDC_KEY_DDL)
-    return live.select(
+    decoded = live.select(
         "partition", "offset", "timestamp",
         key["customerId"].alias("customer_key"),
         decode_change(F.col("value")).alias("_e"),
-    ).select("partition", "offset", "timestamp", "customer_key",
+    )
+    # Filtering on the checked column keeps the failure for non-object bodies
+    # whatever columns a caller keeps.
+    return decoded.filter(F.col("_e").isNotNull()).select("partition", "offset", "timestamp", "customer_key",
              F.col("_e.payload.op").alias("op"), F.col("_e.payload.ts_ms").alias("ts_ms"),
              F.col("_e.payload.before").alias("before"), F.col("_e.payload.after").alias("after"))
 

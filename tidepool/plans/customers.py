@@ -26,7 +26,8 @@ def landing_rows(spark: SparkSession, data_dir: str, view_name: str = "customer_
     ts_ms}``; undeclared fields are ignored and tombstones give no row.
     """
     decoded = (cdc_messages(spark, data_dir).filter(F.col("value").isNotNull())
-               .select(cdc.decode_change(F.col("value")).alias("_e")).select("_e.payload"))
+               .select(cdc.decode_change(F.col("value")).alias("_e"))
+               .filter(F.col("_e").isNotNull()).select("_e.payload"))
     decoded.createOrReplaceTempView(view_name)
     return spark.sql(cdc.FLATTEN_SQL.format(table=view_name))
 

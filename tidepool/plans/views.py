@@ -21,13 +21,18 @@ VIEW_COLUMNS = ["datetime", "duration", "title", "genres", "release_date", "movi
 
 
 def typed_views(rows: DataFrame) -> DataFrame:
-    """Typed view records from raw text rows; the unnamed index column is dropped."""
-    return rows.select(
+    """Typed view records from raw text rows; the unnamed index column is dropped.
+
+    An unparseable datetime fails the job; the check is a filter on the
+    parsed column, so it runs whatever columns a caller keeps.
+    """
+    typed = rows.select(
         parse_datetime(F.col("datetime")).alias("datetime"),
         parse_duration(F.col("duration")).alias("duration"),
         "title", "genres",
         parse_release_date(F.col("release_date")).alias("release_date"),
         "movie_id", "user_id")
+    return typed.filter(F.col("datetime").isNotNull())
 
 
 def views(spark: SparkSession, data_dir: str) -> DataFrame:
