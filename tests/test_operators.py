@@ -100,3 +100,22 @@ def test_cache_replay_counts_hits_at_the_expiry_edge(spark):
                                "name string, ts long")
     got = {(r.name_is_null, r.name_text): (r.lookups, r.misses) for r in cache_replay(df, "name", "ts").collect()}
     assert got == {(False, "n"): (4, 2), (True, ""): (2, 1)}
+
+
+def test_previous_in_order_across_blocks(spark, events):
+    from tidepool.operators.cdc import with_previous_in_order
+
+    rows, df = events
+    out = with_previous_in_order(df.filter(F.col("k").isNotNull()), ["k"], ["t", "ord"], "v", "prev",
+                                 F.floor(F.col("t") / 7))
+    got = {(r.k, r.ord): r.prev for r in out.collect()}
+    groups = defaultdict(list)
+    for k, o, t, v in rows:
+        if k is not None:
+            groups[k].append((t, o, v))
+    for k, g in groups.items():
+        g.sort()
+        prev = None
+        for t, o, v in g:
+            assert got[(k, o)] == prev
+            prev = v

@@ -109,6 +109,30 @@ def with_next_in_order(df: DataFrame, key: str, order_col: str, value_col: str,
             .drop("_blk", "_within", "_next_first"))
 
 
+def with_previous_in_order(df: DataFrame, keys: list[str], order_cols: list[str], value_col: str,
+                           out_col: str, block: F.Column) -> DataFrame:
+    """Add ``out_col``: ``value_col`` of the previous row of the same key in ``order_cols`` order.
+
+    ``block`` must never decrease along the order (e.g. the day of a time
+    column).  A window per ``(keys, block)`` gives the previous row inside a
+    block; the last row of the key's previous non-empty block comes from a
+    one-row-per-block summary, so a key's rows are never gathered in one task.
+    """
+    df = df.withColumn("_blk", block)
+    part = keys + ["_blk"]
+    order = F.struct(*[F.col(c) for c in order_cols])
+    w = Window.partitionBy(*part).orderBy(*order_cols)
+    lasts = (df.groupBy(*part).agg(F.max_by(value_col, order).alias("_last"))
+             .withColumn("_prev_last", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_blk")))
+             .select(*part, "_prev_last"))
+    return (df.withColumn("_within", F.lag(value_col).over(w))
+            .withColumn("_rn", F.row_number().over(w))
+            .join(lasts, part, "left")
+            .withColumn(out_col, F.when(F.col("_rn") == 1, F.col("_prev_last"))
+                        .otherwise(F.col("_within")))
+            .drop("_blk", "_within", "_rn", "_prev_last"))
+
+
 def change_history(events: DataFrame) -> DataFrame:
     """One validity interval per snapshot, create or update: from its ts_ms to the key's next change."""
     nexted = with_next_in_order(events.filter(F.col("customer_key").isNotNull()),

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.operators.cdc import with_previous_in_order
 from tidepool.plans.topics import all_archives
 from tidepool.sources.archive import distinct_messages, resume_from_positions
 from tidepool.sources.tables import load_table
@@ -51,8 +52,16 @@ def resume_after_commit(spark: SparkSession, data_dir: str, group_id: str = "pro
 
 
 def commit_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Commits that moved a group's position backwards on a partition."""
-    w = Window.partitionBy(*COMMIT_KEY).orderBy("commit_time", "committed_offset")
-    ordered = commits(spark, data_dir).withColumn("previous_offset", F.lag("committed_offset").over(w))
+    """Commits that moved a group's position backwards on a partition.
+
+    Each commit is compared with the one just before it (by time, then
+    offset); the scan runs per group partition and UTC day of commit time,
+    with a carry from the previous day holding commits, so a long commit log
+    is never one task.
+    """
+    day = F.floor(F.unix_millis("commit_time") / F.lit(86_400_000))
+    ordered = with_previous_in_order(commits(spark, data_dir), COMMIT_KEY,
+                                     ["commit_time", "committed_offset"], "committed_offset",
+                                     "previous_offset", day)
     return (ordered.filter(F.col("committed_offset") < F.col("previous_offset"))
             .select(*COMMIT_KEY, "commit_time", "previous_offset", "committed_offset"))

@@ -7,10 +7,11 @@ after an executor loss regenerates identical rows).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.enrich import bounded_broadcast
+from tidepool.operators.running import with_position
 
 LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Reference catalog settings: 100,000 products, ids 0..99, seed 1, and an
@@ -21,6 +22,7 @@ CATALOG_SEED = 1
 INFO_PREFIX = "More info: "
 INFO_LETTERS = 64
 _UNIT = float(1 << 53)
+NAME_CHUNK = 1 << 16
 
 
 def _bits(seed: int, idx: Column, field: str) -> Column:
@@ -56,11 +58,13 @@ def product_catalog(spark: SparkSession, names: DataFrame, n: int = CATALOG_SIZE
     product_name drawn uniformly from the rows of ``names``, and an information
     text of random letters.  Adds ``catalog_index`` (0..n-1).
 
-    Names are numbered by ``name_id`` order with a window; the names file is
-    a lookup of bounded size, and it is broadcast after its size is checked.
+    Names are numbered in ``name_id`` order by a chunked prefix count (no
+    single-task window), and the numbered names are broadcast after their
+    size is checked.
     """
-    numbered = names.select(F.row_number().over(Window.orderBy("name_id")).alias("_name_idx"),
-                            "product_name")
+    numbered = with_position(names.withColumn("_all", F.lit(0)), ["_all"], [F.col("name_id")],
+                             F.floor(F.col("name_id") / F.lit(NAME_CHUNK)), "_name_idx")
+    numbered = numbered.select("_name_idx", "product_name")
     n_names = names.count()
     idx = F.col("id")
     letters = F.transform(
