@@ -219,6 +219,20 @@ def sliding_windows(recs, size=60_000, slide=10_000, bound=250):
     return {k: (v[0], v[1]) for k, v in acc.items()}
 
 
+def late_exclusions(recs, size=60_000, slide=10_000, bound=250):
+    acc = defaultdict(int)
+    for r in recs:
+        d = r["decoded"]
+        if d is None or r["prior_max"] is None:
+            continue
+        last = (r["ts_ms"] // slide) * slide
+        for k in range(size // slide):
+            s = last - k * slide
+            if s + size + bound <= r["prior_max"]:
+                acc[(s, d["product_name"])] += 1
+    return dict(acc)
+
+
 def latest_corrections(data_dir: str):
     best = {}
     for c in rows(data_dir, "price_corrections"):

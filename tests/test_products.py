@@ -183,3 +183,11 @@ def test_distinct_viewers_within_bounds(spark, case):
     got = {r.title: (r.views, r.approx_viewers) for r in V.distinct_viewers(spark, d).collect()}
     assert got.keys() == exact.keys()
     assert all(got[k][0] == exact[k][0] and _within(got[k][1], exact[k][1]) for k in exact)
+
+
+def test_window_late_exclusions_complete_the_window_counts(spark, case):
+    d, recs = case
+    want = brute.late_exclusions(recs)
+    got = {(r.windowStart, r.product_name): r.late_records
+           for r in P.window_late_exclusions(spark, d).collect()}
+    assert got == want

@@ -22,7 +22,7 @@ from tidepool.operators.enrich import (apply_corrections, bounded_broadcast, cac
                                        latest_per_key, lookup_join)
 from tidepool.operators.metrics import lag_stats
 from tidepool.operators.running import with_moving_average, with_position
-from tidepool.operators.windows import buffered_window_apply, sliding_window_totals
+from tidepool.operators.windows import assign_windows, buffered_window_apply, sliding_window_totals
 from tidepool.sources.archive import (BLOCK, distinct_messages, envelope, read_archive)
 from tidepool.sources.generate import (CATALOG_SEED, CATALOG_SIZE, product_catalog,
                                       sample_stream, sequence_source)
@@ -113,6 +113,24 @@ def sliding_window_buffered_job(spark: SparkSession, data_dir: str,
                                                 slice_cols=["partition", "offset"]))
 
 
+def window_late_exclusions(spark: SparkSession, data_dir: str,
+                           size_ms: int = WINDOW_SIZE_MS, slide_ms: int = WINDOW_SLIDE_MS,
+                           bound_ms: int = LATENESS_BOUND_MS) -> DataFrame:
+    """Per sliding window and product name, the valid records left out because the window had closed.
+
+    This is the side output of the windowed job: the records that
+    ``sliding_window_totals_job`` silently does not count, per window they
+    would have belonged to.  Only windows with at least one such record.
+    """
+    records = valid_products(spark, data_dir, disorder=True)
+    windows = assign_windows(records, "ts_ms", size_ms, slide_ms)
+    closed = F.coalesce((F.col("windowEnd") + F.lit(bound_ms)) <= F.col("prior_max_ms"), F.lit(False))
+    return (windows.filter(closed).groupBy("windowStart", "windowEnd", "product_name")
+            .agg(F.count(F.lit(1)).alias("late_records"))
+            .select(F.col("windowStart").cast("bigint"), F.col("windowEnd").cast("bigint"),
+                    "product_name", F.col("late_records").cast("bigint")))
+
+
 def latest_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """One effective correction per exact product name: latest updated_at, ties to the highest id."""
     corrections = load_table(spark, data_dir, "price_corrections")
