@@ -109,3 +109,27 @@ def test_json_normalize_matches_reference_printer(spark, d):
             for m in msgs}
     got = {(r.topic, r.partition, r.offset): r.json for r in R.json_normalize(spark, d).collect()}
     assert got == want
+
+
+def test_json_normalize_keeps_meaning_and_format(spark, d):
+    import json
+    import re
+
+    msgs = {(m["topic"], m["partition"], m["offset"]): m["value"] for m in brute.distinct(brute.rows(d, "reading_log"))}
+    number = re.compile(r'-?\d+(\.\d+)?(E-?\d+)?')
+    for r in R.json_normalize(spark, d).collect():
+        raw = msgs[(r.topic, r.partition, r.offset)]
+        if raw is None:
+            assert r.json is None
+            continue
+        text = bytes(raw).decode("utf-8", "replace")
+        try:
+            first, _ = json.JSONDecoder().raw_decode(text.lstrip(" \t\n\r"))
+        except ValueError:
+            assert r.json in (None, "")
+            continue
+        assert json.loads(r.json) == first
+        assert r.json == json.dumps(json.loads(r.json), separators=(",", ":"), ensure_ascii=False) or \
+            any(ch in r.json for ch in ".E")
+        for tok in re.findall(r'(?<=[:\[,])-?\d[\d.E-]*', r.json):
+            assert number.fullmatch(tok), tok
