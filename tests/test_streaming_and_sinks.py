@@ -250,3 +250,42 @@ def test_render_lines_and_lookup_stats(spark):
     assert lines[:2] == ["Key: a | Count: 2 | Sum: 3.5", "Key: null | Count: 1 | Sum: 4.0"]
     stats = lookup_stats(df, "id").collect()[0]
     assert (stats.served_from_cache, stats.cache_size) == (2, 1)
+
+
+def test_stream_buffered_windows_equal_incremental(spark, scratch_dir):
+    from tidepool.streaming import aggregates as AG
+    from tidepool.streaming import products as SP
+
+    batches = [[_product(1, 5_000, 1, 10.5, "a"), _product(2, 7_000, 2, 1.0, "b")],
+               [_product(3, 15_000, 1, 20.25, "a"), _product(4, 16_000, 1, 3.0, "a", part=1)],
+               [_product(5, 500_000, 1, 1, "z")]]
+    a = _run_stream(spark, batches, SP.sliding_totals_stream, scratch_dir, "incr")
+    b = _run_stream(spark, batches, AG.sliding_buffered_stream, scratch_dir, "buff")
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    assert a.count() > 0
+
+
+def test_fan_out_writes_each_branch_once_per_batch(spark, scratch_dir):
+    from tidepool.streaming import products as SP
+    from tidepool.streaming.running_state import archive_stream, use_stateful_provider
+
+    src = os.path.join(scratch_dir, "fan-src")
+    for b in [[_product(1, 1000, 1, 10), _product(2, 1100, 1, 20)], [_product(3, 9_000, 1, 30)],
+              [_product(4, 90_000, 2, 1)]]:
+        _append(spark.createDataFrame(b, ENVELOPE_SCHEMA), src)
+    use_stateful_provider(spark)
+    out = SP.sort_and_smooth_stream(archive_stream(spark, src, 1, None))
+    rows_dir, avg_dir = os.path.join(scratch_dir, "rows"), os.path.join(scratch_dir, "avgs")
+
+    def branch(folder, kind):
+        def write(batch, batch_id):
+            (batch.filter(F.col("kind") == kind).write.mode("overwrite")
+             .parquet(os.path.join(folder, f"batch={batch_id}")))
+        return write
+
+    SP.fan_out(out, {"rows": branch(rows_dir, "row"), "averages": branch(avg_dir, "avg")},
+               os.path.join(scratch_dir, "fan-ckpt"))
+    rows = spark.read.parquet(rows_dir).orderBy("seq").collect()
+    avgs = spark.read.parquet(avg_dir).orderBy("seq").collect()
+    assert [r.price for r in rows] == [10.0, 20.0, 30.0]
+    assert [(r.seq, r.ema) for r in avgs] == [(2, 15.0), (3, 22.5)]
