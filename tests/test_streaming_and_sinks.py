@@ -289,3 +289,22 @@ def test_fan_out_writes_each_branch_once_per_batch(spark, scratch_dir):
     avgs = spark.read.parquet(avg_dir).orderBy("seq").collect()
     assert [r.price for r in rows] == [10.0, 20.0, 30.0]
     assert [(r.seq, r.ema) for r in avgs] == [(2, 15.0), (3, 22.5)]
+
+
+def test_cdc_stream_merge_with_restart_equals_batch_merge(spark, sf001, scratch_dir):
+    from tidepool.plans import customers as C
+    from tidepool.streaming import cdc_merge as M
+
+    log = spark.read.parquet(os.path.join(sf001, "cdc_log.parquet"))
+    t = F.unix_millis("timestamp")
+    lo, hi = log.agg(F.min(t), F.max(t)).first()
+    piece = F.floor((t - F.lit(lo)) * 3 / F.lit(hi - lo + 1))
+    src, ckpt, table = (os.path.join(scratch_dir, p) for p in ("cdc-src", "cdc-ckpt", "customers"))
+    for i in range(3):
+        log.filter(piece == i).coalesce(1).write.mode("append").parquet(src)
+        if i == 1:
+            M.run_merge(spark, src, ckpt, table)  # stop after two pieces, then resume
+    M.run_merge(spark, src, ckpt, table)
+    got = sorted(map(tuple, M.current_table(spark, table).collect()), key=repr)
+    want = sorted(map(tuple, C.current_customers(spark, sf001).collect()), key=repr)
+    assert got == want
