@@ -308,3 +308,37 @@ def test_cdc_stream_merge_with_restart_equals_batch_merge(spark, sf001, scratch_
     got = sorted(map(tuple, M.current_table(spark, table).collect()), key=repr)
     want = sorted(map(tuple, C.current_customers(spark, sf001).collect()), key=repr)
     assert got == want
+
+
+def test_append_new_messages_is_rerun_safe(spark, sf001, scratch_dir):
+    from tidepool.sources.archive import append_new_messages
+
+    table = os.path.join(scratch_dir, "dedup")
+    archive = spark.read.parquet(os.path.join(sf001, "cdc_log.parquet"))
+    append_new_messages(spark, archive.limit(100), table)
+    append_new_messages(spark, archive, table)
+    append_new_messages(spark, archive, table)
+    stored = spark.read.parquet(table)
+    distinct = archive.select("topic", "partition", "offset").distinct().count()
+    assert stored.count() == distinct
+    assert stored.select("topic", "partition", "offset").distinct().count() == distinct
+
+
+def test_cleanse_stream_with_restart_equals_batch(spark, sf001, scratch_dir):
+    from tidepool.streaming.products import cleanse_stream
+    from tidepool.streaming.running_state import archive_stream
+
+    log = spark.read.parquet(os.path.join(sf001, "product_log.parquet"))
+    t = F.unix_millis("timestamp")
+    lo, hi = log.agg(F.min(t), F.max(t)).first()
+    piece = F.floor((t - F.lit(lo)) * 2 / F.lit(hi - lo + 1))
+    src, out = os.path.join(scratch_dir, "p-src"), os.path.join(scratch_dir, "p-out")
+    for i in range(2):
+        log.filter(piece == i).coalesce(1).write.mode("append").parquet(src)
+        q = (cleanse_stream(archive_stream(spark, src, 1, None)).writeStream.format("parquet")
+             .option("path", out).option("checkpointLocation", out + "-ckpt")
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+    got = sorted(map(tuple, spark.read.parquet(out).collect()))
+    want = sorted(map(tuple, P.topic_cleanse(spark, sf001).collect()))
+    assert got == want

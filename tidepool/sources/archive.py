@@ -16,6 +16,7 @@ distinct messages however skewed the partitions are.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,3 +97,18 @@ def resume_from_positions(df: DataFrame, positions: DataFrame) -> DataFrame:
     joined = df.join(pos, ["topic", "partition"], "left")
     return (joined.filter(F.col("_start").isNull() | (F.col("offset") >= F.col("_start")))
             .drop("_start"))
+
+
+def append_new_messages(spark: SparkSession, df: DataFrame, table_path: str) -> None:
+    """Append to the Parquet table at ``table_path`` the messages of ``df`` it does not hold yet.
+
+    ``df`` is deduplicated and anti-joined on ``(topic, partition, offset)``
+    with the table, so running again over the same input adds no rows.
+    """
+    fresh = distinct_messages(df)
+    try:
+        existing = spark.read.schema(df.schema).parquet(table_path).select(*MESSAGE_ID)
+        fresh = fresh.join(existing, MESSAGE_ID, "left_anti")
+    except AnalysisException:
+        pass  # no table yet: every message is new
+    fresh.write.mode("append").parquet(table_path)

@@ -161,6 +161,21 @@ def sort_and_smooth_stream(raw: DataFrame, bucket_ms: int | None = None, bound_m
         outputMode="Append", timeMode="EventTime")
 
 
+def cleanse_stream(raw: DataFrame, redelivery_window: str = "1 hour") -> DataFrame:
+    """The product stream re-encoded as canonical JSON, invalid messages removed.
+
+    Redelivered copies are dropped within ``redelivery_window``; written to a
+    file or topic sink with a checkpoint, a restarted job neither loses nor
+    repeats messages.  The decoder publishes the count of removed messages.
+    """
+    unique = (raw.withWatermark("timestamp", redelivery_window)
+              .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
+    valid = decode_product_strict(unique, "value").filter(F.col("reason").isNull())
+    value = F.to_json(F.struct("productId", "price", "product_name", "productInformation"),
+                      {"ignoreNullFields": "false"})
+    return valid.select("partition", "offset", "timestamp", value.alias("value"))
+
+
 def fan_out(df: DataFrame, branches: dict[str, Callable[[DataFrame, int], None]], checkpoint: str,
             available_now: bool = True):
     """Feed each micro-batch of ``df`` to several writers, computing the batch once.
