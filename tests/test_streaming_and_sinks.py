@@ -342,3 +342,23 @@ def test_cleanse_stream_with_restart_equals_batch(spark, sf001, scratch_dir):
     got = sorted(map(tuple, spark.read.parquet(out).collect()))
     want = sorted(map(tuple, P.topic_cleanse(spark, sf001).collect()))
     assert got == want
+
+
+def test_kafka_offsets_log_positions(spark, scratch_dir):
+    from tidepool.streaming.checkpoints import kafka_positions, source_positions
+
+    # A made-up checkpoint in the layout Spark's Kafka source writes: batch 2 is planned, not committed.
+    ckpt = os.path.join(scratch_dir, "kafka-ckpt")
+    os.makedirs(os.path.join(ckpt, "offsets"))
+    os.makedirs(os.path.join(ckpt, "commits"))
+    logs = {0: {"t": {"0": 5, "1": 7}}, 1: {"t": {"0": 9, "1": 7}}, 2: {"t": {"0": 12, "1": 8}}}
+    for batch, offsets in logs.items():
+        with open(os.path.join(ckpt, "offsets", str(batch)), "w") as f:
+            f.write('v1\n{"batchWatermarkMs":0,"batchTimestampMs":0,"conf":{}}\n' + json.dumps(offsets) + "\n")
+        if batch < 2:
+            with open(os.path.join(ckpt, "commits", str(batch)), "w") as f:
+                f.write('v1\n{"nextBatchWatermarkMs":0}\n')
+    got = {(r.topic, r.partition): r.offset for r in kafka_positions(spark, ckpt).collect()}
+    assert got == {("t", 0): 9, ("t", 1): 7}
+    rows = source_positions(spark, [ckpt], kinds={ckpt: "kafka"}, stop_offsets={("t", 0): 20}).collect()
+    assert {(r.partition, r.stop_offset) for r in rows} == {(0, 20), (1, None)}
