@@ -362,3 +362,27 @@ def test_kafka_offsets_log_positions(spark, scratch_dir):
     assert got == {("t", 0): 9, ("t", 1): 7}
     rows = source_positions(spark, [ckpt], kinds={ckpt: "kafka"}, stop_offsets={("t", 0): 20}).collect()
     assert {(r.partition, r.stop_offset) for r in rows} == {(0, 20), (1, None)}
+
+
+def test_running_totals_stream_starts_at_group_positions(spark, sf001, scratch_dir):
+    from tidepool.plans import commits as K
+    from tidepool.streaming import running_state as S
+
+    events = (spark.read.parquet(os.path.join(sf001, "reading_log.parquet"))
+              .filter(F.col("topic") == "agg-events"))
+    src, ckpt, sink = (os.path.join(scratch_dir, p) for p in ("g-src", "g-ckpt", "g-sink"))
+    events.coalesce(1).write.parquet(src)
+    start = K.group_start_positions(spark, sf001, "agg-consumer")
+    S.run_running_totals(spark, src, ckpt, sink, positions=start)
+    got = {r.key: r["count"] for r in S.keyed_state(spark, ckpt).collect()}
+    pos = {(r.topic, r.partition): r.committed_offset for r in start.collect()}
+    want = {}
+    seen = set()
+    for m in events.collect():
+        if (m.partition, m.offset) in seen or m.offset < pos.get((m.topic, m.partition), -1):
+            continue
+        seen.add((m.partition, m.offset))
+        ident = json.loads(bytes(m.value)).get("id")
+        ident = None if ident is None else str(ident)
+        want[ident] = want.get(ident, 0) + 1
+    assert pos and got == want

@@ -27,6 +27,17 @@ def positions(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(*COMMIT_KEY, *[F.col(f"_p.{c}").alias(c) for c in POSITION_FIELDS]))
 
 
+def group_start_positions(spark: SparkSession, data_dir: str, group_id: str) -> DataFrame:
+    """``topic, partition, committed_offset`` where a restarted consumer of ``group_id`` starts.
+
+    Feed it to a stream that has no saved state yet (for example the
+    ``positions`` of ``streaming.running_state.run_running_totals``);
+    partitions without a commit start at their earliest offset.
+    """
+    return (positions(spark, data_dir).filter(F.col("group_id") == F.lit(group_id))
+            .select("topic", "partition", "committed_offset"))
+
+
 def log_end_offsets(spark: SparkSession, data_dir: str, tables=CONSUMED_TABLES) -> DataFrame:
     """One more than the highest archived offset per topic partition."""
     return (all_archives(spark, data_dir, tables).groupBy("topic", "partition")
