@@ -312,10 +312,19 @@ def event_time_lag_percentiles(spark: SparkSession, data_dir: str,
     return lag_stats(samples, "emitted_at", "window_end", last_n)
 
 
-def event_generator(spark: SparkSession, data_dir: str, n: int = CATALOG_SIZE,
+MESSAGES_PER_NAME = 50
+
+
+def event_generator(spark: SparkSession, data_dir: str, n: int | None = None,
                     seed: int = CATALOG_SEED) -> DataFrame:
-    """A product stream of ``n`` JSON messages sampled from a catalog built from the names file."""
+    """A product stream of ``n`` JSON messages sampled from a catalog built from the names file.
+
+    By default the stream has ``MESSAGES_PER_NAME`` messages per row of the
+    names file, so it grows with the names table.
+    """
     names = load_table(spark, data_dir, "product_names")
+    if n is None:
+        n = MESSAGES_PER_NAME * names.count()
     catalog = product_catalog(spark, names, CATALOG_SIZE, seed=seed)
     stream = sample_stream(sequence_source(spark, n), catalog, CATALOG_SIZE, seed)
     return stream.select(F.col("seq").cast("bigint"), canonical_product_json().alias("value"))
