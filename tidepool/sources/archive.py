@@ -80,7 +80,7 @@ def range_from_offsets(df: DataFrame, start_offsets: dict[int, int] | None) -> D
     keys = [F.lit(int(p)) for p in start_offsets]
     vals = [F.lit(int(o)).cast("bigint") for o in start_offsets.values()]
     starts = F.map_from_arrays(F.array(*keys), F.array(*vals))
-    start = F.coalesce(F.element_at(starts, F.col("partition")), F.lit(None).cast("bigint"))
+    start = F.try_element_at(starts, F.col("partition"))
     return df.filter(start.isNull() | (F.col("offset") >= start))
 
 
