@@ -12,7 +12,8 @@ Three policies are supported, all evaluated inside the JVM:
 * **lenient** (:func:`decode_reading_lenient`): text after the first value is
   ignored, the last of repeated keys wins, and anything unreadable becomes a
   fallback row.  ``from_json`` into ``variant`` fields gives exactly these
-  rules; ``json_object_keys`` tells an absent field from a null one.
+  rules, and tells an absent field (SQL null) from a JSON null (a variant
+  null).
 
 Each decoder takes a DataFrame and adds the decoded columns.  The steps are
 separate projections so that the body is parsed once per row, however many
@@ -93,34 +94,37 @@ def _text_field(x: Column, t: Column) -> tuple[Column, Column]:
     return value, ok
 
 
+def _allowed_object_schema(allowed: tuple[str, ...]) -> str:
+    """Pattern of ``schema_of_variant`` text for an object whose keys are all in ``allowed``."""
+    names = "|".join(allowed)
+    return f"^OBJECT<((?:{names}): [A-Z0-9(),]+(?:, (?:{names}): [A-Z0-9(),]+)*)?>$"
+
+
 def _object_stage(df: DataFrame, raw: str, allowed: tuple[str, ...]) -> DataFrame:
     """Shared envelope of the strict policy, as staged projections.
 
-    Adds ``_reason`` (null when the body is one flat JSON object with
-    allowed, unrepeated keys) and ``_var`` (the parsed variant, or null).
-    Each stage is a separate projection, so the text is parsed once per row.
+    Adds ``_jd_reason`` (null when the body is one flat JSON object with
+    allowed, unrepeated keys) and ``_jd_var`` (the parsed variant, or null).
+    Each stage is a separate projection, so the text is parsed once per row;
+    the object's keys are read from the variant's schema, not parsed again.
     """
     rawc = F.col(raw)
     df = df.withColumn("_jd_text", F.when(F.is_valid_utf8(rawc), rawc.cast("string")))
     df = df.withColumns({"_jd_shape_ok": F.coalesce(F.col("_jd_text").rlike(FLAT_OBJECT), F.lit(False)),
                          "_jd_parsed": F.try_parse_json(F.col("_jd_text"))})
-    df = df.withColumns({"_jd_keys": F.when(F.col("_jd_shape_ok"), F.json_object_keys(F.col("_jd_text"))),
-                         "_jd_top": F.when(F.col("_jd_parsed").isNotNull(), F.schema_of_variant(F.col("_jd_parsed")))})
-    keys = F.col("_jd_keys")
-    allowed_arr = F.array(*[F.lit(k) for k in allowed])
-    unknown = F.exists(keys, lambda k: ~F.array_contains(allowed_arr, k))
-    repeated = F.size(keys) != F.size(F.array_distinct(keys))
+    df = df.withColumn("_jd_top", F.when(F.col("_jd_parsed").isNotNull(),
+                                         F.schema_of_variant(F.col("_jd_parsed"))))
+    known = F.col("_jd_top").rlike(_allowed_object_schema(allowed))
     reason = (F.when(rawc.isNull(), F.lit("null value"))
               .when(F.length(rawc) == 0, F.lit("empty value"))
               .when(~F.is_valid_utf8(rawc), F.lit("not utf-8"))
-              .when(F.col("_jd_shape_ok") & repeated, F.lit("repeated key"))
-              .when(F.col("_jd_parsed").isNull(), F.lit("malformed json"))
+              .when(F.col("_jd_parsed").isNull(), F.lit("malformed json or repeated key"))
               .when(~F.col("_jd_top").startswith("OBJECT"), F.lit("not a json object"))
               .when(~F.col("_jd_shape_ok"), F.lit("nested value or trailing text"))
-              .when(unknown, F.lit("unknown key")))
+              .when(~known, F.lit("unknown key")))
     df = df.withColumns({"_jd_reason": reason,
                          "_jd_var": F.when(F.col("_jd_shape_ok"), F.col("_jd_parsed"))})
-    return df.drop("_jd_text", "_jd_shape_ok", "_jd_parsed", "_jd_keys", "_jd_top")
+    return df.drop("_jd_text", "_jd_shape_ok", "_jd_parsed", "_jd_top")
 
 
 def _field_stage(df: DataFrame, names: tuple[str, ...]) -> DataFrame:
@@ -224,15 +228,13 @@ def decode_reading_lenient(df: DataFrame, raw: str = "value", value_out: str = "
     0.0.
     """
     df = df.withColumn("_jd_text", F.make_valid_utf8(F.col(raw)))
-    df = df.withColumns({
-        "_jd_parsed": F.from_json(F.col("_jd_text"), "id variant, value variant, _corrupt string",
-                               _LENIENT_OPTIONS),
-        "_jd_keys": F.json_object_keys(F.col("_jd_text"))})
+    df = df.withColumn("_jd_parsed", F.from_json(F.col("_jd_text"),
+                                                 "id variant, value variant, _corrupt string",
+                                                 _LENIENT_OPTIONS))
     readable = (F.col("_jd_text").isNotNull() & (F.length(F.trim(F.col("_jd_text"))) > 0)
-                & F.col("_jd_parsed").isNotNull() & F.col("_jd_parsed._corrupt").isNull()
-                & F.col("_jd_keys").isNotNull())
-    has_both = F.coalesce(F.array_contains("_jd_keys", "id") & F.array_contains("_jd_keys", "value"),
-                          F.lit(False))
+                & F.col("_jd_parsed").isNotNull() & F.col("_jd_parsed._corrupt").isNull())
+    # An absent field is SQL null; a JSON null is a variant null, so presence needs no key list.
+    has_both = F.col("_jd_parsed.id").isNotNull() & F.col("_jd_parsed.value").isNotNull()
     df = df.withColumns({"fallback": ~(readable & has_both),
                          "_jd_idx": F.col("_jd_parsed.id"), "_jd_valx": F.col("_jd_parsed.value")})
     df = df.withColumns({"_jd_id_t": _type_of(F.col("_jd_idx")), "_jd_val_t": _type_of(F.col("_jd_valx")),
