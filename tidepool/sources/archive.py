@@ -11,7 +11,11 @@ twice (a redelivery); such rows are identical, so a message is identified by
 partitioning that :mod:`tidepool.operators.disorder` needs, so a job that
 deduplicates and then measures event-time disorder shuffles the archive once.
 Offsets are unique per partition, so a block holds at most ``block_size``
-distinct messages however skewed the partitions are.
+distinct messages however skewed the partitions are.  Because the kept
+columns include binary values, Spark deduplicates with a sort-based
+aggregate (which spills instead of holding values in a hash map); its output
+is already ordered by ``(topic, partition, block, offset)``, the order the
+per-partition window needs, so that window adds no second sort.
 """
 
 from __future__ import annotations
