@@ -39,3 +39,44 @@ def test_running_totals_any_chunk_size(spark, rows, chunk):
         n, s = state[k]
         state[k] = (n + 1, s + v)
         assert got[(k, o)] == (n + 1, s + v)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=ROWS, chunk_rows=st.integers(8, 40))
+def test_moving_average_any_chunk_size(spark, rows, chunk_rows):
+    from tidepool.operators.running import with_moving_average, with_position
+
+    df = spark.createDataFrame(rows, "k string, ord long, v long").withColumn("v", F.col("v").cast("double"))
+    seq = with_position(df, ["k"], [F.col("ord")], F.floor(F.col("ord") / 17), "seq")
+    out = with_moving_average(seq, ["k"], "seq", "v", "ema", depth=8, chunk_rows=chunk_rows)
+    got = {(r.k, r.ord): r.ema for r in out.collect()}
+    groups = defaultdict(list)
+    for k, o, v in rows:
+        groups[k].append((o, float(v)))
+    for k, g in groups.items():
+        values = [v for _, v in sorted(g)]
+        for i, (o, _) in enumerate(sorted(g)):
+            window = values[max(0, i - 7): i + 1]
+            ema = window[0]
+            for x in window[1:]:
+                ema = (ema + x) / 2
+            assert got[(k, o)] == ema
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=ROWS, block=st.integers(1, 40))
+def test_next_and_previous_rows_any_block(spark, rows, block):
+    from tidepool.operators.cdc import with_next_in_order, with_previous_in_order
+
+    df = spark.createDataFrame(rows, "k string, ord long, v long")
+    nxt = {(r.k, r.ord): r.n for r in with_next_in_order(df, "k", "ord", "v", "n", block).collect()}
+    prv = {(r.k, r.ord): r.p for r in with_previous_in_order(df, ["k"], ["ord"], "v", "p",
+                                                              F.floor(F.col("ord") / block)).collect()}
+    groups = defaultdict(list)
+    for k, o, v in rows:
+        groups[k].append((o, v))
+    for k, g in groups.items():
+        g.sort()
+        for i, (o, _) in enumerate(g):
+            assert nxt[(k, o)] == (g[i + 1][1] if i + 1 < len(g) else None)
+            assert prv[(k, o)] == (g[i - 1][1] if i > 0 else None)
