@@ -40,7 +40,7 @@ def decode_change(value: Column) -> Column:
     """
     text = F.make_valid_utf8(value)
     parsed = F.from_json(text, CDC_EVENT_DDL + ", _corrupt string", _OPTIONS)
-    is_object = F.coalesce(F.ltrim(text).startswith("{"), F.lit(False))
+    is_object = F.coalesce(text.rlike(r"^[ \t\n\r]*\{"), F.lit(False))
     # A null body is a tombstone, not an error: it decodes to a null event.
     bad = text.isNotNull() & (parsed.isNull() | parsed["_corrupt"].isNotNull() | ~is_object)
     message = F.concat(F.lit("change event is not a JSON object: "), F.substring(text, 1, 200))
