@@ -119,3 +119,22 @@ def test_previous_in_order_across_blocks(spark, events):
         for t, o, v in g:
             assert got[(k, o)] == prev
             prev = v
+
+
+def test_cache_replay_stitches_small_blocks(spark):
+    rnd = random.Random(11)
+    rows = [(rnd.choice(["a", "b", None]), rnd.randint(0, 30_000)) for _ in range(600)]
+    df = spark.createDataFrame(rows, "name string, ts long")
+    for block in (700, 2_500, 3_600_000):
+        got = {(r.name_is_null, r.name_text): (r.lookups, r.misses)
+               for r in cache_replay(df, "name", "ts", 1_000, block_ms=block).collect()}
+        for name in ("a", "b", None):
+            times = sorted(t for k, t in rows if k == name)
+            cache = ExpiringCache(1000)
+            misses = 0
+            for t in times:
+                hit, _ = cache.get(name, now_ms=t)
+                if not hit:
+                    misses += 1
+                    cache.put(name, "v", now_ms=t)
+            assert got[(name is None, name or "")] == (len(times), misses), (block, name)

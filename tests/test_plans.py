@@ -32,7 +32,7 @@ JOBS = {
     "top10": views.monthly_top_titles,
 }
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
-PYTHON_ALLOWED = {"normalize": "ArrowEvalPython", "cache": "MapInPandas"}
+PYTHON_ALLOWED = {"normalize": "ArrowEvalPython", "cache": "FlatMapGroupsInPandas"}
 
 
 def _plan(spark, data_dir, name):

@@ -25,7 +25,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
 # Lookups with at most this many rows are broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 1_000_000
@@ -162,6 +162,14 @@ _REPLAY_SCHEMA = StructType([StructField("name_is_null", BooleanType()),
                              StructField("name_text", StringType()),
                              StructField("lookups", LongType()),
                              StructField("misses", LongType())])
+_BLOCK_SCHEMA = StructType([StructField("name_is_null", BooleanType()),
+                            StructField("name_text", StringType()),
+                            StructField("block", LongType()),
+                            StructField("lookups", LongType()),
+                            StructField("cand_t", ArrayType(LongType())),
+                            StructField("cand_misses", ArrayType(LongType())),
+                            StructField("cand_last", ArrayType(LongType()))])
+DEFAULT_REPLAY_BLOCK_MS = 3_600_000
 
 
 def count_misses(times_ms: np.ndarray, ttl_ms: int) -> int:
@@ -179,45 +187,77 @@ def count_misses(times_ms: np.ndarray, ttl_ms: int) -> int:
     return misses
 
 
-def cache_replay(df: DataFrame, key: str, ts_ms_col: str, ttl_ms: int = 1_000) -> DataFrame:
+def block_summary(times_ms: np.ndarray, block_start: int, ttl_ms: int):
+    """For each lookup that can be a block's first miss: misses in the block and the last miss.
+
+    A block's first miss is the first lookup more than ``ttl_ms`` after the
+    last miss before the block, so it is a lookup within ``ttl_ms`` of the
+    block start or the first one after that.  From any lookup taken as a
+    miss, the rest of the block's chain is fixed; it is computed for all
+    lookups at once by a backward pass over next-miss pointers.
+    """
+    n = len(times_ms)
+    nxt = np.searchsorted(times_ms, times_ms + ttl_ms, side="right")
+    count = np.ones(n, dtype=np.int64)
+    last = times_ms.copy()
+    for i in range(n - 1, -1, -1):
+        j = nxt[i]
+        if j < n:
+            count[i] = 1 + count[j]
+            last[i] = last[j]
+    k = int(np.searchsorted(times_ms, block_start + ttl_ms, side="right"))
+    k = min(k + 1, n)  # lookups up to start + ttl, and the first one after
+    return times_ms[:k], count[:k], last[:k]
+
+
+def cache_replay(df: DataFrame, key: str, ts_ms_col: str, ttl_ms: int = 1_000,
+                 block_ms: int = DEFAULT_REPLAY_BLOCK_MS) -> DataFrame:
     """Per key: ``lookups`` and ``misses`` of an expiring cache replayed over event time.
 
-    Lookups at the same millisecond as a miss are hits, so each key reduces to
-    its distinct lookup times with their counts (a map-side combined
-    aggregation).  Those are hash-partitioned by key and sorted by time within
-    each partition; one Python call per partition then walks each key's
-    times, carrying a key across Arrow batches.  Only one key's distinct
-    times are held at once, and they are bounded by the length of the time
-    span in milliseconds rather than by the number of lookups.  A null key is
-    one key.
+    Each miss depends on the previous one, so the replay is a walk along the
+    key's time line; it is split so no task holds a key's whole history:
+
+    1. lookups are reduced to distinct (key, millisecond) with counts, a
+       map-side combined aggregation (a lookup at the same millisecond as a
+       miss is a hit);
+    2. each (key, ``block_ms`` block) is summarised on its own: for every
+       lookup that could be the block's first miss, the block's miss count
+       and last miss (see :func:`block_summary`);
+    3. per key, the block summaries are stitched in time order, carrying the
+       last miss from block to block.
+
+    A task holds one block of one key (at most ``block_ms`` distinct
+    milliseconds) or one key's block summaries (a bounded list per block).
+    A null key is one key.
     """
     per_ms = (df.groupBy(F.col(key).isNull().alias("name_is_null"),
                          F.coalesce(F.col(key), F.lit("")).alias("name_text"),
                          F.col(ts_ms_col).alias("ts_ms"))
-              .agg(F.count(F.lit(1)).alias("n")))
-    ordered = (per_ms.repartition("name_is_null", "name_text")
-               .sortWithinPartitions("name_is_null", "name_text", "ts_ms"))
-
-    def walk(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out = {"name_is_null": [], "name_text": [], "lookups": [], "misses": []}
-        current, times, lookups = None, [], 0
-
-        def emit():
-            out["name_is_null"].append(bool(current[0]))
-            out["name_text"].append(current[1])
-            out["lookups"].append(int(lookups))
-            out["misses"].append(count_misses(np.concatenate(times), ttl_ms))
-
-        for pdf in batches:
-            for k, g in pdf.groupby(["name_is_null", "name_text"], sort=False):
-                if k != current:
-                    if current is not None:
-                        emit()
-                    current, times, lookups = k, [], 0
-                times.append(g["ts_ms"].to_numpy(dtype=np.int64))
-                lookups += int(g["n"].sum())
-        if current is not None:
-            emit()
-        yield pd.DataFrame(out)
-
-    return ordered.mapInPandas(walk, _REPLAY_SCHEMA)
+              .agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("block", F.floor(F.col("ts_ms") / F.lit(block_ms)).cast("bigint")))
+
+    def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
+        times = np.sort(pdf["ts_ms"].to_numpy(dtype=np.int64))
+        block = int(pdf["block"].iloc[0])
+        cand_t, cand_m, cand_l = block_summary(times, block * block_ms, ttl_ms)
+        return pd.DataFrame({"name_is_null": [bool(pdf["name_is_null"].iloc[0])],
+                             "name_text": [pdf["name_text"].iloc[0]], "block": [block],
+                             "lookups": [int(pdf["n"].sum())], "cand_t": [cand_t.tolist()],
+                             "cand_misses": [cand_m.tolist()], "cand_last": [cand_l.tolist()]})
+
+    blocks = per_ms.groupBy("name_is_null", "name_text", "block").applyInPandas(summarise, _BLOCK_SCHEMA)
+
+    def stitch(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("block")
+        last_miss, misses = None, 0
+        for cand_t, cand_m, cand_l in zip(pdf["cand_t"], pdf["cand_misses"], pdf["cand_last"]):
+            cand_t = np.asarray(cand_t, dtype=np.int64)
+            start = 0 if last_miss is None else int(np.searchsorted(cand_t, last_miss + ttl_ms, side="right"))
+            if start < len(cand_t):
+                misses += int(cand_m[start])
+                last_miss = int(cand_l[start])
+        return pd.DataFrame({"name_is_null": [bool(pdf["name_is_null"].iloc[0])],
+                             "name_text": [pdf["name_text"].iloc[0]],
+                             "lookups": [int(pdf["lookups"].sum())], "misses": [misses]})
+
+    return blocks.groupBy("name_is_null", "name_text").applyInPandas(stitch, _REPLAY_SCHEMA)
