@@ -226,9 +226,10 @@ def cache_replay(df: DataFrame, key: str, ts_ms_col: str, ttl_ms: int = 1_000,
     3. per key, the block summaries are stitched in time order, carrying the
        last miss from block to block.
 
-    A task holds one block of one key (at most ``block_ms`` distinct
-    milliseconds) or one key's block summaries (a bounded list per block).
-    A null key is one key.
+    Both steps run one Python call per partition over data sorted by key
+    and block, and hold only one (key, block)'s distinct times, or one
+    key's carried state, at a time; a block has at most ``block_ms``
+    distinct milliseconds.  A null key is one key.
     """
     per_ms = (df.groupBy(F.col(key).isNull().alias("name_is_null"),
                          F.coalesce(F.col(key), F.lit("")).alias("name_text"),
@@ -236,28 +237,65 @@ def cache_replay(df: DataFrame, key: str, ts_ms_col: str, ttl_ms: int = 1_000,
               .agg(F.count(F.lit(1)).alias("n"))
               .withColumn("block", F.floor(F.col("ts_ms") / F.lit(block_ms)).cast("bigint")))
 
-    def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
-        times = np.sort(pdf["ts_ms"].to_numpy(dtype=np.int64))
-        block = int(pdf["block"].iloc[0])
-        cand_t, cand_m, cand_l = block_summary(times, block * block_ms, ttl_ms)
-        return pd.DataFrame({"name_is_null": [bool(pdf["name_is_null"].iloc[0])],
-                             "name_text": [pdf["name_text"].iloc[0]], "block": [block],
-                             "lookups": [int(pdf["n"].sum())], "cand_t": [cand_t.tolist()],
-                             "cand_misses": [cand_m.tolist()], "cand_last": [cand_l.tolist()]})
-
-    blocks = per_ms.groupBy("name_is_null", "name_text", "block").applyInPandas(summarise, _BLOCK_SCHEMA)
-
-    def stitch(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("block")
-        last_miss, misses = None, 0
-        for cand_t, cand_m, cand_l in zip(pdf["cand_t"], pdf["cand_misses"], pdf["cand_last"]):
-            cand_t = np.asarray(cand_t, dtype=np.int64)
-            start = 0 if last_miss is None else int(np.searchsorted(cand_t, last_miss + ttl_ms, side="right"))
-            if start < len(cand_t):
-                misses += int(cand_m[start])
-                last_miss = int(cand_l[start])
-        return pd.DataFrame({"name_is_null": [bool(pdf["name_is_null"].iloc[0])],
-                             "name_text": [pdf["name_text"].iloc[0]],
-                             "lookups": [int(pdf["lookups"].sum())], "misses": [misses]})
-
-    return blocks.groupBy("name_is_null", "name_text").applyInPandas(stitch, _REPLAY_SCHEMA)
+    key_cols = ["name_is_null", "name_text"]
+
+    def summarise(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Rows arrive sorted by (key, block, time); a group may span Arrow batches.
+        out = {c: [] for c in _BLOCK_SCHEMA.fieldNames()}
+        current, times, lookups = None, [], 0
+
+        def emit():
+            block = int(current[2])
+            cand_t, cand_m, cand_l = block_summary(np.concatenate(times), block * block_ms, ttl_ms)
+            for col, val in zip(_BLOCK_SCHEMA.fieldNames(),
+                                (bool(current[0]), current[1], block, lookups, cand_t.tolist(),
+                                 cand_m.tolist(), cand_l.tolist())):
+                out[col].append(val)
+
+        for pdf in batches:
+            for k, g in pdf.groupby(key_cols + ["block"], sort=False):
+                if k != current:
+                    if current is not None:
+                        emit()
+                    current, times, lookups = k, [], 0
+                times.append(g["ts_ms"].to_numpy(dtype=np.int64))
+                lookups += int(g["n"].sum())
+        if current is not None:
+            emit()
+        yield pd.DataFrame(out)
+
+    blocks = (per_ms.repartition(*key_cols, "block")
+              .sortWithinPartitions(*key_cols, "block", "ts_ms")
+              .mapInPandas(summarise, _BLOCK_SCHEMA))
+
+    def stitch(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Block summaries arrive sorted by (key, block).
+        out = {c: [] for c in _REPLAY_SCHEMA.fieldNames()}
+        current, last_miss, misses, lookups = None, None, 0, 0
+
+        def emit():
+            out["name_is_null"].append(bool(current[0]))
+            out["name_text"].append(current[1])
+            out["lookups"].append(lookups)
+            out["misses"].append(misses)
+
+        for pdf in batches:
+            for row in pdf.itertuples(index=False):
+                k = (row.name_is_null, row.name_text)
+                if k != current:
+                    if current is not None:
+                        emit()
+                    current, last_miss, misses, lookups = k, None, 0, 0
+                cand_t = np.asarray(row.cand_t, dtype=np.int64)
+                first = 0 if last_miss is None else int(
+                    np.searchsorted(cand_t, last_miss + ttl_ms, side="right"))
+                if first < len(cand_t):
+                    misses += int(row.cand_misses[first])
+                    last_miss = int(row.cand_last[first])
+                lookups += int(row.lookups)
+        if current is not None:
+            emit()
+        yield pd.DataFrame(out)
+
+    return (blocks.repartition(*key_cols).sortWithinPartitions(*key_cols, "block")
+            .mapInPandas(stitch, _REPLAY_SCHEMA))
