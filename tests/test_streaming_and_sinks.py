@@ -386,3 +386,17 @@ def test_running_totals_stream_starts_at_group_positions(spark, sf001, scratch_d
         ident = None if ident is None else str(ident)
         want[ident] = want.get(ident, 0) + 1
     assert pos and got == want
+
+
+def test_printed_line_formats(spark):
+    from tidepool.plans.readings import render_running_totals
+    from tidepool.streaming.checkpoints import render_positions
+    from tidepool.streaming.running_state import render_keyed_state
+
+    totals = spark.createDataFrame([("device-1", 2, 3.5), (None, 1, 0.0)], "id string, count long, sum double")
+    assert [r.value for r in render_running_totals(totals).collect()] == [
+        "Key: device-1 | Count: 2 | Sum: 3.5", "Key: null | Count: 1 | Sum: 0.0"]
+    state = totals.withColumnRenamed("id", "key")
+    assert render_keyed_state(state).first().value == "Keyed State - Key: device-1, Count: 2, Sum: 3.5"
+    pos = spark.createDataFrame([("t", 0, 42)], "topic string, partition int, offset long")
+    assert render_positions(pos).first().value == "Topic: t, Partition: 0, Offset: 42"
