@@ -15,9 +15,12 @@ task, so the scan is split into offset blocks:
    blocks of each partition, the maximum of all earlier blocks (the carry);
 3. the carry is joined back on ``(topic, partition, block)``.
 
-Step 1 reuses the ``(topic, partition, block)`` partitioning produced by
-:func:`tidepool.sources.archive.distinct_messages`; only the small summary
-is shuffled again.
+Step 1 reuses the ``(topic, partition, block)`` partitioning (and sort)
+produced by :func:`tidepool.sources.archive.distinct_messages`.  The block
+maxima of step 2 can be taken from the raw archive with a map-side
+aggregate, since redelivered copies do not change a maximum; only that
+small summary is shuffled again, and it is broadcast to the join when
+adaptive execution finds it small.
 """
 
 from __future__ import annotations
