@@ -39,7 +39,7 @@ from tidepool.llm.words import mix, windows, words
 
 #: So many of the most frequent shingles are put last in the global order.  Any
 #: order gives the same links; a good one gives few candidates.
-COMMON_SHINGLES = 1 << 18
+COMMON_SHINGLES = 1 << 16
 #: A shingle is counted for that order when so many documents of a batch have it.
 COMMON_IN_BATCH = 2
 MAX_MATCHES = 8
