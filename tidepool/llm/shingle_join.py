@@ -30,7 +30,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.components import connected_components
@@ -42,7 +42,7 @@ from tidepool.llm.words import mix, windows, words
 COMMON_SHINGLES = 1 << 16
 #: A shingle is counted for that order when so many documents of a batch have it.
 COMMON_IN_BATCH = 2
-MAX_MATCHES = 8
+MAX_MATCHES = 16
 #: Comparing two sets costs about as much as so many index rows.
 COMPARE_COST = 250
 #: A rare prefix shingle has so many other documents by chance.
@@ -50,6 +50,8 @@ RARE_PARTNERS = 0.05
 #: The chance that a document that shares a prefix shingle by chance shares another.
 SHARES_ANOTHER = 0.25
 HUBS = 2
+#: Shared shingles that a pair of nodes from different components must have to be compared.
+MATCHES_ACROSS = 2
 #: Words of 64 bits in the filter that says which sets must be fetched.
 FILTER_WORDS = 1 << 18
 
@@ -87,13 +89,13 @@ def least_overlap(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
-def prefix(shingles: np.ndarray, common: CommonShingles, percent: int) -> tuple[np.ndarray, int]:
-    """A set's prefix, as long as its candidates' cost suggests, and how many rare shingles the set has.
+def prefix(shingles: np.ndarray, common: CommonShingles, percent: int) -> np.ndarray:
+    """A set's prefix, as long as its candidates' cost suggests.
 
     In the global order, rare shingles come first, by hash, then common ones by count.
     """
     if not len(shingles):
-        return shingles, 0
+        return shingles
     counts = np.zeros(len(shingles), np.int64)
     if len(common.shingles):
         at = np.minimum(np.searchsorted(common.shingles, shingles), len(common.shingles) - 1)
@@ -105,7 +107,7 @@ def prefix(shingles: np.ndarray, common: CommonShingles, percent: int) -> tuple[
     partners = np.cumsum(np.maximum(counts[order], RARE_PARTNERS))[base + matches - 1]
     cost = base + matches + COMPARE_COST * partners * SHARES_ANOTHER ** (matches - 1)
     best = int(matches[np.argmin(cost)])
-    return shingles[order[: base + best]], int((counts == 0).sum())
+    return shingles[order[: base + best]]
 
 
 def common_shingles(documents: DataFrame, shingle_size: int) -> CommonShingles:
@@ -126,21 +128,21 @@ def common_shingles(documents: DataFrame, shingle_size: int) -> CommonShingles:
 
 
 def _index(documents: DataFrame, common: CommonShingles, shingle_size: int, percent: int) -> DataFrame:
-    """Per document: set size, set key, rare shingles and prefix."""
+    """Per document: set size, set key and prefix."""
     shared = documents.sparkSession.sparkContext.broadcast(common)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets(batch.column(1), shingle_size)
             prefixes = [prefix(s, shared.value, percent) for s in sets]
-            offsets = np.concatenate([[0], np.cumsum([len(p) for p, _ in prefixes])]).astype(np.int32)
-            flat = np.concatenate([np.zeros(0, np.uint64), *(p for p, _ in prefixes)])
+            offsets = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
+            flat = np.concatenate([np.zeros(0, np.uint64), *prefixes])
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(set_keys(sets).view(np.int64)),
-                pa.array([rare for _, rare in prefixes], pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.view(np.int64))),
-            ], ["doc_id", "n_shingles", "set_key", "rare", "prefix"])
+                pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.view(np.int64))),
+            ], ["doc_id", "n_shingles", "set_key", "prefix"])
 
-    return documents.select("doc_id", "text").mapInArrow(index, "doc_id long, n_shingles long, set_key long, rare long, prefix array<long>")
+    return documents.select("doc_id", "text").mapInArrow(index, "doc_id long, n_shingles long, set_key long, prefix array<long>")
 
 
 def _sets_of(documents: DataFrame, keys: DataFrame, shingle_size: int) -> DataFrame:
@@ -180,36 +182,27 @@ def _linked(documents: DataFrame, pairs: DataFrame, shingle_size: int, percent:
             .where(100 * both >= percent * (F.size("left") + F.size("right") - both)).select("a", "b"))
 
 
-_NODE = ("set_key", "n", "slack", "reach", "complete")
+_NODE = ("set_key", "n", "length", "alone")
 
 
-def _can_link(percent: int) -> F.Column:
-    """Two sets' sizes, and how much one can have in common with the other, allow a link.
-
-    If a node's prefix is complete, with all its rare shingles, then it has none
-    of the rare shingles that no other prefix shares.
-    """
-    needed = percent * (F.col("n_a") + F.col("n_b"))
-    return ((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-            & (~F.col("complete_b") | ((100 + percent) * F.col("reach_a") >= needed))
-            & (~F.col("complete_a") | ((100 + percent) * F.col("reach_b") >= needed)))
+def _sizes_fit(percent: int) -> Column:
+    return 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
 
 
-def _enough_shared(percent: int) -> F.Column:
-    """The prefixes share as many shingles as those of linked sets must.
+def _must_share(percent: int) -> Column:
+    """How many prefix shingles two linked sets have in common at least.
 
     Linked sets of sizes n_a and n_b have an overlap of percent / (100 + percent)
-    of n_a + n_b or more.  Prefixes of n - overlap + m shingles then share m.
+    of n_a + n_b or more; what a prefix leaves out can hide some of it.
     """
     overlap = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent) - 1e-9)
-    return F.col("shared") >= overlap - F.greatest("slack_a", "slack_b")
+    return overlap - F.greatest(F.col("n_a") - F.col("length_a"), F.col("n_b") - F.col("length_b"))
 
 
-def _candidates(sharing: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) to compare, from one row for each prefix shingle that two nodes share."""
-    pairs = sharing.where(_can_link(percent)).groupBy("set_key_a", "set_key_b").agg(
-        F.count("*").alias("shared"), *(F.first(f"{c}_{side}").alias(f"{c}_{side}") for c in ("n", "slack") for side in "ab"))
-    return stored(pairs.where(_enough_shared(percent)).select(F.col("set_key_a").alias("a"), F.col("set_key_b").alias("b")), "candidate-pairs")
+def _candidates(sharing: DataFrame, needed: Column) -> DataFrame:
+    """Pairs (a, b) with ``needed`` rows or more; there is one for each prefix shingle that two nodes share."""
+    pairs = sharing.select("set_key_a", "set_key_b", needed.alias("needed")).groupBy("set_key_a", "set_key_b").agg(F.count("*").alias("shared"), F.first("needed").alias("needed"))
+    return stored(pairs.where("shared >= needed").select(F.col("set_key_a").alias("a"), F.col("set_key_b").alias("b")), "candidate-pairs")
 
 
 def near_duplicates(documents: DataFrame, shingle_size: int = 5, percent: int = 80) -> DataFrame:
@@ -218,29 +211,35 @@ def near_duplicates(documents: DataFrame, shingle_size: int = 5, percent: int =
     Returns (doc_id, n_shingles, component_id), one row for each input row.
     """
     index = stored(_index(documents, common_shingles(documents, shingle_size), shingle_size, percent), "shingle-index")
-    nodes = index.where("n_shingles > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("rare").alias("rare"), F.first("prefix").alias("prefix"))
-    postings = nodes.select("set_key", "n", "rare", F.size("prefix").alias("length"), F.posexplode("prefix").alias("at", "shingle"))
-    shared = stored(postings.join(postings.groupBy("shingle").count().where("count > 1").select("shingle"), "shingle"), "shared-shingles")
-    found = shared.groupBy("set_key").agg(F.count_if(F.col("at") < F.col("rare")).alias("found"))
-    shared = stored(shared.join(found, "set_key").select(
-        "shingle", "set_key", "n", (F.col("n") - F.col("length")).alias("slack"),
-        (F.col("n") - F.least("rare", "length") + F.col("found")).alias("reach"), (F.col("rare") <= F.col("length")).alias("complete")), "placed-shingles")
+    nodes = stored(index.where("n_shingles > 0").groupBy("set_key").agg(
+        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix")), "nodes")
+    postings = nodes.select("set_key", F.explode("prefix").alias("shingle"))
+    shared = stored(postings.join(postings.groupBy("shingle").agg(F.count("*").alias("nodes")).where("nodes > 1"), "shingle"), "shared-shingles")
+    found = nodes.join(shared.groupBy("set_key").agg(F.count("*").alias("found")), "set_key").select(
+        "set_key", "n", F.size("prefix").alias("length"), (F.size("prefix") - F.col("found")).alias("alone"))
+    shared = stored(shared.join(found, "set_key"), "placed-shingles")
 
     node = F.struct(*_NODE)
-    hubs = shared.groupBy("shingle").agg(*(F.min(F.struct((F.col("n") - F.col("reach")).alias("own"), F.xxhash64("set_key", F.lit(k)).alias("order"), node.alias("node"))).alias(f"hub{k}") for k in range(HUBS)))
+    hubs = shared.groupBy("shingle").agg(*(F.min(F.struct("alone", F.xxhash64("set_key", F.lit(k)).alias("order"), node.alias("node"))).alias(f"hub{k}") for k in range(HUBS)))
     near_hub = (shared.join(hubs, "shingle")
-                .select("shingle", *(F.col(c).alias(f"{c}_a") for c in _NODE), F.explode(F.array_distinct(F.array(*(f"hub{k}.node" for k in range(HUBS))))).alias("hub"))
-                .select("*", *(F.col(f"hub.{c}").alias(f"{c}_b") for c in _NODE)).where("set_key_a <> set_key_b"))
-    links = stored(_linked(documents, _candidates(near_hub, percent), shingle_size, percent), "hub-links")
+                .select(*(F.col(c).alias(f"{c}_a") for c in _NODE), F.explode(F.array_distinct(F.array(*(f"hub{k}.node" for k in range(HUBS))))).alias("hub"))
+                .select("*", *(F.col(f"hub.{c}").alias(f"{c}_b") for c in _NODE)).where((F.col("set_key_a") != F.col("set_key_b")) & _sizes_fit(percent)))
+    links = stored(_linked(documents, _candidates(near_hub, _must_share(percent)), shingle_size, percent), "hub-links")
     known = connected_components(links)
 
-    placed = shared.join(known.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    # The prefixes of linked sets share so many shingles that it is enough to join the first few of each,
+    # in order of how many nodes have them; those that no other node has come first and need no rows.
+    rarest_first = Window.partitionBy("set_key").orderBy("nodes", "shingle")
+    placed = (shared.withColumn("at", F.col("alone") + F.row_number().over(rarest_first))
+              .join(known.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key")))
     open_shingles = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
     rest = stored(placed.join(open_shingles, "shingle"), "open-shingles")
-    a, b = (rest.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in (*_NODE, "component"))) for side in "ab")
-    across = a.join(b, (a.shingle == b.shingle) & (a.component_a < b.component_b) & _can_link(percent))
-    more = _linked(documents, _candidates(across, percent), shingle_size, percent)
+    a, b = (rest.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in (*_NODE, "at", "component"))) for side in "ab")
+    must = _must_share(percent)
+    matches = F.least(must, F.lit(MATCHES_ACROSS))
+    early = (F.col("at_a") <= F.col("length_a") - must + matches) & (F.col("at_b") <= F.col("length_b") - must + matches)
+    across = a.join(b, (a.shingle == b.shingle) & (a.component_a < b.component_b) & _sizes_fit(percent) & early)
+    more = _linked(documents, _candidates(across, matches), shingle_size, percent)
     components = stored(connected_components(links.union(more)), "components")
 
     named = nodes.select("set_key", "first_id").join(components.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
