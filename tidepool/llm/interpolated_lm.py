@@ -33,6 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.llm.linear import blocks
 from tidepool.llm.storage import stored
 from tidepool.llm.words import hash_of, words
 
@@ -40,6 +41,8 @@ CONTEXT_BITS = 8
 FREQUENT_SHARE = 10_000
 BUCKET_BYTES = 24_000_000
 EM_ROUNDS = 50
+#: Texts that a task looks at together, which bounds its memory.
+TEXTS_PER_BLOCK = 2_000
 #: Counts in the held-out table are rounded to this many steps for each doubling.
 STEPS = 4
 SMOOTHING = 0.1
@@ -97,7 +100,7 @@ def _count_cells(training: DataFrame, buckets: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells, counts = np.unique(token_cells(batch.column(0))[0], return_counts=True)
+            cells, counts = np.unique(np.concatenate([token_cells(block)[0] for block in blocks(batch.column(0), TEXTS_PER_BLOCK)]), return_counts=True)
             cuts = np.searchsorted(_buckets(cells, buckets), np.arange(buckets + 1))
             counts = counts.astype(np.int32)
             rows = [(k, cells[a:b].tobytes(), counts[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
@@ -211,7 +214,7 @@ def score(documents: DataFrame, model: Model, buckets: int) -> DataFrame:
         """Sums over frequent words for each text, and the other words by bucket."""
         model = shared.value
         next_row = TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in (block for whole in batches for block in blocks(whole, TEXTS_PER_BLOCK)):
             texts = batch.num_rows
             cells, bounds = token_cells(batch.column(1))
             text = np.repeat(np.arange(texts), np.diff(bounds))
