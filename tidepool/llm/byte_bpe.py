@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidepool.llm.storage import map_batches
+
 #: The split pattern published with the rank file.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Longer texts are encoded in pieces of about so many characters.
 PIECE_CHARS = 100_000
-#: Rows handed back to Spark at a time.
-ROWS_PER_BATCH = 1_000
 
 #: The split pattern takes a run of white space but its last character as one
 #: match, and its engine gives up on very long runs; from this length on they
@@ -93,15 +93,13 @@ def encode(frame: DataFrame, ranks: bytes, text: str = "text", ids: str = "token
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = encoder(shared.value)
-        for whole in batches:
-            for at in range(0, whole.num_rows, ROWS_PER_BATCH):
-                batch = whole.slice(at, ROWS_PER_BATCH)
-                found = [encode_text(encoding, value or "") for value in batch.column(text).to_pylist()]
-                offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
-                values = np.concatenate(found).astype(np.int32)
-                yield _with_column(batch, ids, pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)))
+        for batch in batches:
+            found = [encode_text(encoding, value or "") for value in batch.column(text).to_pylist()]
+            offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
+            values = np.concatenate(found).astype(np.int32)
+            yield _with_column(batch, ids, pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)))
 
-    return frame.mapInArrow(encode_batches, _schema_with(frame, ids, T.ArrayType(T.IntegerType())))
+    return frame.transform(map_batches, encode_batches, _schema_with(frame, ids, T.ArrayType(T.IntegerType())))
 
 
 def decode(frame: DataFrame, ranks: bytes, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
@@ -110,13 +108,11 @@ def decode(frame: DataFrame, ranks: bytes, ids: str = "token_ids", decoded: str
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = encoder(shared.value)
-        for whole in batches:
-            for at in range(0, whole.num_rows, ROWS_PER_BATCH):
-                batch = whole.slice(at, ROWS_PER_BATCH)
-                found = [encoding.decode_bytes(value or []) for value in batch.column(ids).to_pylist()]
-                yield _with_column(batch, decoded, pa.array(found, pa.binary()))
+        for batch in batches:
+            found = [encoding.decode_bytes(value or []) for value in batch.column(ids).to_pylist()]
+            yield _with_column(batch, decoded, pa.array(found, pa.binary()))
 
-    return frame.mapInArrow(decode_batches, _schema_with(frame, decoded, T.BinaryType()))
+    return frame.transform(map_batches, decode_batches, _schema_with(frame, decoded, T.BinaryType()))
 
 
 def default_rank_file() -> str:

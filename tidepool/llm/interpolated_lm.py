@@ -33,16 +33,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.linear import blocks
-from tidepool.llm.storage import stored
+from tidepool.llm.storage import map_batches, stored
 from tidepool.llm.words import hash_of, words
 
 CONTEXT_BITS = 8
 FREQUENT_SHARE = 10_000
 BUCKET_BYTES = 24_000_000
 EM_ROUNDS = 50
-#: Texts that a task looks at together, which bounds its memory.
-TEXTS_PER_BLOCK = 2_000
+#: Tokens that a task counts together.
+TOKENS_PER_COUNT = 4_000_000
 #: Counts in the held-out table are rounded to this many steps for each doubling.
 STEPS = 4
 SMOOTHING = 0.1
@@ -99,14 +98,23 @@ def _count_cells(training: DataFrame, buckets: int) -> DataFrame:
     """Sorted cells and their counts, packed by bucket: one row for each batch and bucket."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
         for batch in batches:
-            cells, counts = np.unique(np.concatenate([token_cells(block)[0] for block in blocks(batch.column(0), TEXTS_PER_BLOCK)]), return_counts=True)
-            cuts = np.searchsorted(_buckets(cells, buckets), np.arange(buckets + 1))
-            counts = counts.astype(np.int32)
-            rows = [(k, cells[a:b].tobytes(), counts[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["bucket", "cells", "counts"])
+            held.append(token_cells(batch.column(0))[0])
+            if sum(map(len, held)) >= TOKENS_PER_COUNT:
+                yield pack(held)
+                held = []
+        if held:
+            yield pack(held)
 
-    return training.select("text").mapInArrow(count, "bucket int, cells binary, counts binary")
+    def pack(held: list[np.ndarray]) -> pa.RecordBatch:
+        cells, counts = np.unique(np.concatenate(held), return_counts=True)
+        cuts = np.searchsorted(_buckets(cells, buckets), np.arange(buckets + 1))
+        counts = counts.astype(np.int32)
+        rows = [(k, cells[a:b].tobytes(), counts[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["bucket", "cells", "counts"])
+
+    return training.select("text").transform(map_batches, count, "bucket int, cells binary, counts binary")
 
 
 def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
@@ -214,7 +222,7 @@ def score(documents: DataFrame, model: Model, buckets: int) -> DataFrame:
         """Sums over frequent words for each text, and the other words by bucket."""
         model = shared.value
         next_row = TaskContext.get().partitionId() << 40
-        for batch in (block for whole in batches for block in blocks(whole, TEXTS_PER_BLOCK)):
+        for batch in batches:
             texts = batch.num_rows
             cells, bounds = token_cells(batch.column(1))
             text = np.repeat(np.arange(texts), np.diff(bounds))
@@ -260,7 +268,7 @@ def score(documents: DataFrame, model: Model, buckets: int) -> DataFrame:
         })
         return pa.concat_tables([rest, sums])
 
-    parts = documents.select("doc_id", "text", "held_out").mapInArrow(spread, _SPREAD).groupBy("bucket").applyInArrow(lambda table: meet(table), _PART)
+    parts = documents.select("doc_id", "text", "held_out").transform(map_batches, spread, _SPREAD).groupBy("bucket").applyInArrow(lambda table: meet(table), _PART)
     smallest = float(np.log10(model.tokens + SMOOTHING * (model.distinct + 1)))
     return parts.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),

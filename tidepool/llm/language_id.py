@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.linear import blocks, collect_features, drawn, fit_svm, gram_features, logistic, share_for
+from tidepool.llm.storage import map_batches
 
 UNKNOWN = "und"
 #: Texts to learn from, for each language.
@@ -125,7 +126,7 @@ def identify(documents: DataFrame, model: Model | None) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([block.column(0), block.column(2), pa.array(names, pa.string()), pa.array(scores)], ["doc_id", "held_out", "lang_pred", "score"])
 
     kind = dict(documents.dtypes)["doc_id"]
-    return documents.select("doc_id", "text", "held_out").mapInArrow(run, f"doc_id {kind}, held_out boolean, lang_pred string, score double")
+    return documents.select("doc_id", "text", "held_out").transform(map_batches, run, f"doc_id {kind}, held_out boolean, lang_pred string, score double")
 
 
 def keep_identified(documents: DataFrame, model: Model | None, least_score: float = 0.0) -> DataFrame:
@@ -139,7 +140,7 @@ def keep_identified(documents: DataFrame, model: Model | None, least_score: floa
                 names, scores = predict(block.column(text), shared.value)
                 yield block.filter(pa.array((names != UNKNOWN) & (scores >= least_score)))
 
-    return documents.mapInArrow(run, documents.schema)
+    return documents.transform(map_batches, run, documents.schema)
 
 
 def held_out_fifth() -> F.Column:

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.linear import blocks
+from tidepool.llm.storage import map_batches
 from tidepool.llm.words import ALPHANUMERIC, hash_of, utf8_bytes, words
 
 PHRASES = {
@@ -50,8 +50,6 @@ TEMPLATES = [
     ("all-rights-reserved", "Copyright. All rights reserved"),
 ]
 PERCENT = 90
-#: Texts that a task looks at together, which bounds its memory.
-TEXTS_PER_BLOCK = 2_000
 
 
 class Template(NamedTuple):
@@ -75,11 +73,10 @@ def order_templates(documents: DataFrame, templates: list[tuple[str, str]] = TEM
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(vocabulary) + 1, np.int64)
         for batch in batches:
-            for block in blocks(batch.column(0), TEXTS_PER_BLOCK):
-                counts += np.bincount(_places(words(block, ALPHANUMERIC).hashes, vocabulary), minlength=len(counts))
+            counts += np.bincount(_places(words(batch.column(0), ALPHANUMERIC).hashes, vocabulary), minlength=len(counts))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(vocabulary))), pa.array(counts[:-1])], ["word", "n"])
 
-    found = documents.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()
+    found = documents.select("text").transform(map_batches, count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(len(vocabulary), np.int64)
     for row in found:
         counts[row["word"]] = row["n"]
@@ -117,11 +114,11 @@ def scan(documents: DataFrame, templates: list[Template], phrases: dict[str, str
     rare = np.unique(np.concatenate([t.prefix for t in templates]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (block for whole in batches for block in blocks(whole, TEXTS_PER_BLOCK)):
+        for batch in batches:
             yield _scan_batch(batch, coded, templates, rare)
 
     kind = dict(documents.dtypes)["doc_id"]
-    return documents.select("doc_id", "text").mapInArrow(
+    return documents.select("doc_id", "text").transform(map_batches,
         run, f"doc_id {kind}, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double, template_lines array<struct<line: long, label: string>>")
 
 

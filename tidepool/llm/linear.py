@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.llm.storage import map_batches
 from tidepool.llm.words import utf8_bytes
 
 FEATURES = 4096
@@ -65,7 +66,7 @@ def collect_features(sample: DataFrame, label: str, features: Callable[[pa.Array
                 yield pa.RecordBatch.from_arrays([block.column(1), pa.array([row.tobytes() for row in found], pa.binary())], ["label", "features"])
 
     kind = dict(sample.dtypes)[label]
-    rows = sample.select("text", label).mapInArrow(compute, f"label {kind}, features binary").toArrow()
+    rows = sample.select("text", label).transform(map_batches, compute, f"label {kind}, features binary").toArrow()
     values = np.frombuffer(b"".join(rows["features"].to_pylist()), np.float16)
     return values.reshape(len(rows), -1 if len(rows) else 0).astype(np.float32), np.array(rows["label"].to_pylist())
 

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tidepool.llm.byte_bpe import default_rank_file, encode_text, encoder, read_ranks
+from tidepool.llm.storage import map_batches
 
 ROW_LENGTH = 2048
 ROWS_PER_MATRIX = 64
@@ -160,7 +161,7 @@ def packed_matrices(documents: DataFrame, ranks: bytes, row_length: int = ROW_LE
                     texts, doc_ids, held = [], [], 0
         yield from flush()
 
-    return documents.select("doc_id", "text").mapInArrow(pack, MATRIX_SCHEMA)
+    return documents.select("doc_id", "text").transform(map_batches, pack, MATRIX_SCHEMA)
 
 
 def write_packed(documents: DataFrame, ranks: bytes, path: str, **options: int) -> None:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.language_id import held_out_fifth
 from tidepool.llm.linear import blocks, collect_features, descend, drawn, gram_features, logistic, share_for
+from tidepool.llm.storage import map_batches
 from tidepool.llm.words import words
 
 #: Rated texts to learn from, for each grade.
@@ -119,7 +120,7 @@ def grade(documents: DataFrame, model: Model | None, least_grade: int = LEAST_GR
                 yield pa.RecordBatch.from_arrays([block.column(0), pa.array(expected), pa.array(tail), pa.array(kept)], ["doc_id", "expected_grade", "tail_probability", "kept"])
 
     kind = dict(documents.dtypes)["doc_id"]
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, expected_grade double, tail_probability double, kept boolean")
+    return documents.select("doc_id", "text").transform(map_batches, run, f"doc_id {kind}, expected_grade double, tail_probability double, kept boolean")
 
 
 def keep_good(documents: DataFrame, model: Model | None, least_grade: int = LEAST_GRADE, least_chance: float = 0.5) -> DataFrame:
@@ -134,7 +135,7 @@ def keep_good(documents: DataFrame, model: Model | None, least_grade: int = LEAS
             for block in blocks(batch):
                 yield block.filter(pa.array(_tails(block.column(text), shared.value, least_grade)[1] >= least_chance))
 
-    return documents.mapInArrow(run, documents.schema)
+    return documents.transform(map_batches, run, documents.schema)
 
 
 def graded_labels(labels: DataFrame) -> DataFrame:

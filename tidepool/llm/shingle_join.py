@@ -34,14 +34,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.components import connected_components
-from tidepool.llm.storage import stored
+from tidepool.llm.storage import map_batches, stored
 from tidepool.llm.words import mix, windows, words
 
 #: So many of the most frequent shingles are put last in the global order.  Any
 #: order gives the same links; a good one gives few candidates.
 COMMON_SHINGLES = 1 << 16
-#: A shingle is counted for that order when so many documents of a batch have it.
-COMMON_IN_BATCH = 2
+#: A task counts so many shingles together, and reports those that so many documents have.
+SHINGLES_PER_COUNT = 4_000_000
+COMMON_TOGETHER = 2
 MAX_MATCHES = 16
 #: Comparing two sets costs about as much as so many index rows.
 COMPARE_COST = 250
@@ -114,12 +115,21 @@ def common_shingles(documents: DataFrame, shingle_size: int) -> CommonShingles:
     """The shingles that most documents have."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
         for batch in batches:
-            shingles, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column(0), shingle_size)]), return_counts=True)
-            often = counts >= COMMON_IN_BATCH
-            yield pa.RecordBatch.from_arrays([pa.array(shingles[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
-
-    top = (documents.select("text").mapInArrow(count, "shingle long, n long")
+            held += shingle_sets(batch.column(0), shingle_size)
+            if sum(map(len, held)) >= SHINGLES_PER_COUNT:
+                yield often(held)
+                held = []
+        if held:
+            yield often(held)
+
+    def often(held: list[np.ndarray]) -> pa.RecordBatch:
+        shingles, counts = np.unique(np.concatenate(held), return_counts=True)
+        chosen = counts >= COMMON_TOGETHER
+        return pa.RecordBatch.from_arrays([pa.array(shingles[chosen].view(np.int64)), pa.array(counts[chosen])], ["shingle", "n"])
+
+    top = (documents.select("text").transform(map_batches, count, "shingle long, n long")
            .groupBy("shingle").agg(F.sum("n").alias("n"))
            .orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toPandas())
     shingles = top["shingle"].to_numpy(np.int64).view(np.uint64)
@@ -142,7 +152,7 @@ def _index(documents: DataFrame, common: CommonShingles, shingle_size: int, perc
                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.view(np.int64))),
             ], ["doc_id", "n_shingles", "set_key", "prefix"])
 
-    return documents.select("doc_id", "text").mapInArrow(index, "doc_id long, n_shingles long, set_key long, prefix array<long>")
+    return documents.select("doc_id", "text").transform(map_batches, index, "doc_id long, n_shingles long, set_key long, prefix array<long>")
 
 
 def _sets_of(documents: DataFrame, keys: DataFrame, shingle_size: int) -> DataFrame:
@@ -168,7 +178,7 @@ def _sets_of(documents: DataFrame, keys: DataFrame, shingle_size: int) -> DataFr
             flat = np.concatenate([np.zeros(0, np.uint64), *(sets[k] for k in chosen)])
             yield pa.RecordBatch.from_arrays([pa.array(found[chosen].view(np.int64)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.view(np.int64)))], ["set_key", "shingles"])
 
-    return documents.select("text").mapInArrow(fetch, "set_key long, shingles array<long>").groupBy("set_key").agg(F.first("shingles").alias("shingles"))
+    return documents.select("text").transform(map_batches, fetch, "set_key long, shingles array<long>").groupBy("set_key").agg(F.first("shingles").alias("shingles"))
 
 
 def _linked(documents: DataFrame, pairs: DataFrame, shingle_size: int, percent: int) -> DataFrame:

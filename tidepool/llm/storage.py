@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+#: Rows that a task hands over to Python at a time; texts are long rows.
+ROWS_PER_BATCH = 1_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,3 +28,12 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     path = f"{shared_folder(spark)}/corpus-work/{label}-{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def map_batches(frame: DataFrame, function: Callable, schema: str | T.StructType) -> DataFrame:
+    """``mapInArrow`` in batches of ``ROWS_PER_BATCH`` rows, which bounds the memory of tasks.
+
+    This sets the session's ``spark.sql.execution.arrow.maxRecordsPerBatch``.
+    """
+    frame.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
+    return frame.mapInArrow(function, schema)

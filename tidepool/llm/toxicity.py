@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.language_id import held_out_fifth
 from tidepool.llm.linear import blocks, descend, drawn, logistic, share_for
+from tidepool.llm.storage import map_batches
 
 #: Labelled texts to learn from, of each label.
 TEXTS_PER_LABEL = 3_000
@@ -81,7 +82,7 @@ def mine_terms(sample: DataFrame) -> list[str]:
     chance = sizes["toxic"] / (sizes["toxic"] + sizes["clean"])
     share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     evidence = F.col("toxic") * F.log(share / chance) + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - chance))).otherwise(0)
-    found = (sample.select("text", F.col("toxic").cast("int")).mapInArrow(split, "term string, before string, toxic int")
+    found = (sample.select("text", F.col("toxic").cast("int")).transform(map_batches, split, "term string, before string, toxic int")
              .groupBy("term", "toxic", F.xxhash64("before")).count().groupBy("term").agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean"))
              .where((F.col("toxic") * sizes["clean"] >= LEAST_LIFT * F.col("clean") * sizes["toxic"]) & (F.col("toxic") > 0)).where(evidence >= LEAST_EVIDENCE)
              .orderBy(F.desc("toxic"), "clean", "term").limit(MAX_VOTERS))
@@ -155,7 +156,7 @@ def fit(documents: DataFrame, labels: DataFrame, texts_per_label: int = TEXTS_PE
                 found = votes(block.column(0), terms)
                 yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in found], pa.binary()), block.column(1).cast(pa.int32())], ["votes", "toxic"])
 
-    rows = sample.mapInArrow(vote, "votes binary, toxic int").toArrow()
+    rows = sample.transform(map_batches, vote, "votes binary, toxic int").toArrow()
     found = np.frombuffer(b"".join(rows["votes"].to_pylist()), bool).reshape(len(rows), len(terms))
     toxic = rows["toxic"].to_numpy() == 1
     precise = found[~toxic].sum(0) <= MOST_CLEAN * found[toxic].sum(0)
@@ -179,7 +180,7 @@ def score(documents: DataFrame, model: Model | None) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([block.column(0), block.column(2), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))], ["doc_id", "held_out", "score", "predicted"])
 
     kind = dict(documents.dtypes)["doc_id"]
-    return documents.select("doc_id", "text", "held_out").mapInArrow(run, f"doc_id {kind}, held_out boolean, score double, predicted int")
+    return documents.select("doc_id", "text", "held_out").transform(map_batches, run, f"doc_id {kind}, held_out boolean, score double, predicted int")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
