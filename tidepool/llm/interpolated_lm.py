@@ -206,7 +206,11 @@ def _lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return at, keys[at] == wanted
 
 
-_PART = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double"
+_TEXT = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double"
+_PART = f"{_TEXT}, block long, rows binary, knowns binary, bases binary, scores binary"
+_PACKED = {"rows": np.int64, "knowns": np.int64, "bases": np.float64, "scores": np.float64}
+#: Texts whose sums from the buckets are added up together.
+BLOCK_BITS = 12
 _SPREAD = "bucket int, held_out boolean, cells binary, rows binary, row long, doc_id long, n_tokens long, n_known long, base double, score double"
 
 
@@ -250,7 +254,7 @@ def score(documents: DataFrame, model: Model, buckets: int) -> DataFrame:
         """Count a bucket's training tokens, score all its tokens, and add up by text."""
         model = shared.value
         packed = pa.compute.is_valid(table["cells"])
-        rest = table.filter(pa.compute.invert(packed)).select(_names(_PART))
+        texts = table.filter(pa.compute.invert(packed)).select(_names(_TEXT))
         table = table.filter(packed)
         cells, rows = _joined(table["cells"], np.uint64), _joined(table["rows"], np.int64)
         trained = np.repeat(~table["held_out"].to_numpy().astype(bool), [len(x) // 8 for x in table["cells"].to_pylist()])
@@ -262,18 +266,27 @@ def score(documents: DataFrame, model: Model, buckets: int) -> DataFrame:
         base, mixed = _logs(model, (cells & _CONTEXT).astype(np.int64), np.bincount(cell, trained)[cell] if len(cell) else np.zeros(0), total)
         rows, place = np.unique(rows, return_inverse=True)
         n = len(rows)
-        sums = pa.table({
-            "row": rows, "doc_id": pa.nulls(n, pa.int64()), "held_out": pa.nulls(n, pa.bool_()), "n_tokens": pa.nulls(n, pa.int64()),
-            "n_known": np.bincount(place, total > 0, n).astype(np.int64), "base": np.bincount(place, base, n), "score": np.bincount(place, mixed, n),
-        })
-        return pa.concat_tables([rest, sums])
+        sums = [rows, np.bincount(place, total > 0, n).astype(np.int64), np.bincount(place, base, n), np.bincount(place, mixed, n)]
+        blocks = rows >> BLOCK_BITS
+        starts, _ = _runs(blocks)
+        packed_sums = {name: pa.array([part.tobytes() for part in np.split(values, starts[1:])] if n else [], pa.binary()) for name, values in zip(_PACKED, sums, strict=True)}
+        texts = texts.append_column("block", pa.array(texts["row"].to_numpy() >> BLOCK_BITS))
+        return pa.concat_tables([texts, pa.table({"block": pa.array(blocks[starts])} | packed_sums)], promote_options="default").select(_names(_PART))
+
+    def add_up(table: pa.Table) -> pa.Table:
+        """Add the buckets' sums to the texts of one block."""
+        is_text = pa.compute.is_valid(table["row"])
+        texts, packed = table.filter(is_text).sort_by("row"), table.filter(pa.compute.invert(is_text))
+        place = np.searchsorted(texts["row"].to_numpy(), _joined(packed["rows"], np.int64))
+        for name, part in (("n_known", "knowns"), ("base", "bases"), ("score", "scores")):
+            more = np.bincount(place, _joined(packed[part], _PACKED[part]), len(texts))
+            total = texts[name].to_numpy() + more
+            texts = texts.set_column(texts.schema.get_field_index(name), name, pa.array(total.astype(np.int64) if name == "n_known" else total))
+        return texts.select(_names(_TEXT))
 
     parts = documents.select("doc_id", "text", "held_out").transform(map_batches, spread, _SPREAD).groupBy("bucket").applyInArrow(lambda table: meet(table), _PART)
     smallest = float(np.log10(model.tokens + SMOOTHING * (model.distinct + 1)))
-    return parts.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
-        F.sum("base").alias("base"), F.sum("score").alias("score"),
-    ).select(
+    return parts.groupBy("block").applyInArrow(lambda table: add_up(table), _TEXT).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * smallest).alias("base_score"), "score",
     )

@@ -41,7 +41,7 @@ from tidepool.llm.words import mix, windows, words
 #: order gives the same links; a good one gives few candidates.
 COMMON_SHINGLES = 1 << 16
 #: A task counts so many shingles together, and reports those that so many documents have.
-SHINGLES_PER_COUNT = 4_000_000
+SHINGLES_PER_COUNT = 1_000_000
 COMMON_TOGETHER = 2
 MAX_MATCHES = 16
 #: Comparing two sets costs about as much as so many index rows.
