@@ -39,8 +39,8 @@ _MEMBER = f"{_STRING}{_WS}:{_WS}{_SCALAR}"
 FLAT_OBJECT = f"^{_WS}\\{{{_WS}(?:{_MEMBER}{_WS}(?:,{_WS}{_MEMBER}{_WS})*+)?\\}}{_WS}\\z"
 
 # Text accepted where a quoted number stands for a number.
-DECIMAL_TEXT = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+DECIMAL_TEXT = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -211,8 +211,10 @@ def decode_reading_strict(df: DataFrame, raw: str = "value", value_out: str = "r
     return observe_rejects(_drop_temps(df), F.col("reason").isNotNull(), "reading_decode")
 
 
-# Options that make from_json reject single quotes and report malformed text.
+# Options that make from_json reject single quotes, NaN and infinities, and
+# report malformed text.
 _LENIENT_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
+                    "allowNonNumericNumbers": "false",
                     "columnNameOfCorruptRecord": "_corrupt"}
 FALLBACK_ID = "unknown"
 

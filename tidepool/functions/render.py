@@ -10,10 +10,3 @@ def render_lines(df: DataFrame, template: str, cols: list[str], null_text: str =
     """One ``value`` line per row: ``template`` (``%s`` placeholders) filled with ``cols`` as text."""
     args = [F.coalesce(F.col(c).cast("string"), F.lit(null_text)) for c in cols]
     return df.select(F.format_string(template, *args).alias("value"))
-
-
-def render_windows(df: DataFrame) -> DataFrame:
-    """Sliding-window results as readable lines."""
-    return render_lines(df, "WindowedProduct{windowStart=%s, windowEnd=%s, product_name='%s', "
-                            "eventsPerWindow=%s, sumPerWindow=%s}",
-                        ["windowStart", "windowEnd", "product_name", "eventsPerWindow", "sumPerWindow"])

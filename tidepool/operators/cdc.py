@@ -30,7 +30,7 @@ CDC_EVENT_DDL = (f"payload struct<before: struct<{CUSTOMER_IMAGE}>, after: struc
                  "op: string, ts_ms: bigint>")
 CDC_KEY_DDL = "customerId bigint"
 
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt"}
 
 
 def decode_change(value: Column) -> Column:
