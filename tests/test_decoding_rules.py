@@ -27,3 +27,11 @@ def test_dates_reject_a_trailing_line_break(spark):
     frame = spark.createDataFrame([("2024-01-02", "2024-01-02 03:04:05"), ("2024-01-02\n", "2024-01-02 03:04:05\n")], "day string, time string")
     found = frame.select(F.col("day").rlike(DATE_TEXT), F.col("time").rlike(DATETIME_TEXT)).collect()
     assert [tuple(r) for r in found] == [(True, True), (False, False)]
+
+
+def test_boolean_is_no_product_text(spark):
+    from tidepool.functions.json_decode import decode_product_strict
+
+    df = spark.createDataFrame([(b'{"product_name":true}',), (b'{"product_name":"true"}',)], "value binary")
+    got = {bytes(r.value): r.reason for r in decode_product_strict(df).collect()}
+    assert got == {b'{"product_name":true}': "bad product_name", b'{"product_name":"true"}': None}

@@ -52,10 +52,23 @@ def test_running_totals_across_chunks(spark, events):
         assert got[(k, o)][1] == pytest.approx(s + v)
 
 
-def test_moving_average_with_halos(spark, events):
+def test_moving_average_over_chunks_and_outliers(spark):
+    rnd = random.Random(11)
+    prices = [1e30] + [10.0] * 99 + [rnd.choice([0.0, rnd.uniform(0, 1000), 1e250]) for _ in range(5_500)]
+    df = spark.createDataFrame(list(enumerate(prices, start=1)), "seq long, v double").withColumn("k", F.lit("a"))
+    got = {r.seq: r.ema for r in with_moving_average(df, ["k"], "seq", "v", chunk_rows=2304).collect()}
+    assert len(got) == len(prices)
+    assert got[100] == pytest.approx(11.5777, abs=1e-4)
+    ema = prices[0]
+    for i, v in enumerate(prices[1:], start=2):
+        ema = (ema + v) / 2
+        assert got[i] == pytest.approx(ema, rel=1e-12)
+
+
+def test_moving_average_per_key(spark, events):
     rows, df = events
     seq = with_position(df, ["k"], [F.col("ord")], F.floor(F.col("ord") / 50), "seq")
-    out = with_moving_average(seq, ["k"], "seq", "v", "ema", depth=64, chunk_rows=64)
+    out = with_moving_average(seq, ["k"], "seq", "v", "ema")
     got = {(r.k, r.seq): r.ema for r in out.collect()}
     groups = defaultdict(list)
     for k, o, _, v in rows:

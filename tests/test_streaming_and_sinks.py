@@ -122,7 +122,7 @@ def _run_stream(spark, batches, build, scratch_dir, name):
     for b in batches:
         _append(spark.createDataFrame(b, ENVELOPE_SCHEMA), src)
     use_stateful_provider(spark)
-    out = build(archive_stream(spark, src, 1, None))
+    out = build(archive_stream(spark, src, 1, drop_copies=False))
     sink = os.path.join(scratch_dir, f"{name}-out")
     q = (out.writeStream.format("parquet").option("path", sink)
          .option("checkpointLocation", sink + "-ckpt").trigger(availableNow=True).start())
@@ -203,7 +203,7 @@ def test_stream_processing_time_sums_add_up_to_lenient_totals(spark, sf001, scra
 
     folder = os.path.join(scratch_dir, "readings")
     _stream_of(spark, spark.read.parquet(os.path.join(sf001, "reading_log.parquet")), folder)
-    _drain(processing_time_sums_stream(archive_stream(spark, folder, 1, None)), scratch_dir, "ptime",
+    _drain(processing_time_sums_stream(archive_stream(spark, folder, 1, drop_copies=False)), scratch_dir, "ptime",
            mode="update")
     got = {}
     for r in spark.table("ptime").groupBy("window_start", "id").agg(F.last("sum").alias("s")).collect():
@@ -274,7 +274,7 @@ def test_fan_out_writes_each_branch_once_per_batch(spark, scratch_dir):
               [_product(4, 90_000, 2, 1)]]:
         _append(spark.createDataFrame(b, ENVELOPE_SCHEMA), src)
     use_stateful_provider(spark)
-    out = SP.sort_and_smooth_stream(archive_stream(spark, src, 1, None))
+    out = SP.sort_and_smooth_stream(archive_stream(spark, src, 1, drop_copies=False))
     rows_dir, avg_dir = os.path.join(scratch_dir, "rows"), os.path.join(scratch_dir, "avgs")
 
     def branch(folder, kind):
@@ -335,7 +335,7 @@ def test_cleanse_stream_with_restart_equals_batch(spark, sf001, scratch_dir):
     src, out = os.path.join(scratch_dir, "p-src"), os.path.join(scratch_dir, "p-out")
     for i in range(2):
         log.filter(piece == i).coalesce(1).write.mode("append").parquet(src)
-        q = (cleanse_stream(archive_stream(spark, src, 1, None)).writeStream.format("parquet")
+        q = (cleanse_stream(archive_stream(spark, src, 1, drop_copies=False)).writeStream.format("parquet")
              .option("path", out).option("checkpointLocation", out + "-ckpt")
              .trigger(availableNow=True).start())
         q.awaitTermination()
@@ -400,3 +400,39 @@ def test_printed_line_formats(spark):
     assert render_keyed_state(state).first().value == "Keyed State - Key: device-1, Count: 2, Sum: 3.5"
     pos = spark.createDataFrame([("t", 0, 42)], "topic string, partition int, offset long")
     assert render_positions(pos).first().value == "Topic: t, Partition: 0, Offset: 42"
+
+
+def test_stream_keeps_lagging_partitions_and_drops_late_copies(spark, scratch_dir):
+    """Made-up messages: partition 1 runs three hours behind; a copy of the first message comes last."""
+    from tidepool.streaming.running_state import ENVELOPE_SCHEMA, archive_stream, use_stateful_provider
+
+    def message(partition, offset, hour):
+        return ("agg-events", partition, offset, dt.datetime(2024, 1, 1, hour), b"a", b"{}")
+
+    src, out = os.path.join(scratch_dir, "lagging"), os.path.join(scratch_dir, "lagging-out")
+    for batch in ([message(0, 1, 8)], [message(0, 2, 12)], [message(1, 1, 9), message(1, 2, 9)], [message(0, 1, 8)]):
+        spark.createDataFrame(batch, ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    use_stateful_provider(spark)
+    query = (archive_stream(spark, src).writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", out + "-checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    got = sorted((r.partition, r.offset) for r in spark.read.parquet(out).collect())
+    assert got == [(0, 1), (0, 2), (1, 1), (1, 2)]
+
+
+def test_older_change_does_not_overwrite_newer_one(spark, scratch_dir):
+    """Made-up changes: an update and a delete, each followed by an older update in a later batch."""
+    from tidepool.operators import cdc
+    from tidepool.streaming import cdc_merge as M
+
+    customer = "struct<" + ", ".join(f"{n}: {t}" for n, t in cdc.CUSTOMER_FIELDS) + ">"
+
+    def changes(*rows):
+        df = spark.createDataFrame(rows, "customer_key long, offset long, op string, ts_ms long")
+        after = F.from_json(F.format_string('{"customerId": %d, "customerFName": "%d"}', "customer_key", "offset"), customer)
+        return df.withColumn("after", F.when(F.col("op") != "d", after))
+
+    table = os.path.join(scratch_dir, "merged-customers")
+    M.merge_batch(spark, changes((1, 20, "u", 2), (2, 21, "d", 2)), table, 0)
+    M.merge_batch(spark, changes((1, 10, "u", 1), (2, 11, "u", 1)), table, 1)
+    assert [(r.customerId, r.customerFName) for r in M.current_table(spark, table).collect()] == [(1, "20")]

@@ -87,10 +87,10 @@ def _double_field(x: Column, t: Column, default: float | None = 0.0) -> tuple[Co
 
 
 def _text_field(x: Column, t: Column) -> tuple[Column, Column]:
-    """(value, ok) of a text field: a string kept exactly, a scalar as its text, absent/null gives null."""
+    """(value, ok) of a text field: a string kept exactly, a number as its text, absent/null gives null."""
     value = F.when(x.isNull() | (t == "VOID"), F.lit(None).cast("string")).otherwise(
         F.try_variant_get(x, "$", "string"))
-    ok = x.isNull() | (t == "VOID") | (t == "STRING") | _is_number_type(t) | (t == "BOOLEAN")
+    ok = x.isNull() | (t == "VOID") | (t == "STRING") | _is_number_type(t)
     return value, ok
 
 

@@ -2,9 +2,8 @@
 
 Every lookup adds at most one value per input row:
 
-* :func:`lookup_join` joins a lookup table on an exact key.  The lookup is
-  broadcast only after its row count has been checked against a bound;
-  beyond it the join is a shuffle join.
+* :func:`lookup_join` joins a lookup table on an exact key.  Spark
+  chooses a broadcast or a shuffle join by the lookup's measured size.
 * :func:`latest_per_key` resolves a versioned lookup to one row per key
   (latest ``updated_at``, ties to the highest id) with ``max_by``, which is
   combined on the map side.
@@ -27,32 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
-# Lookups with at most this many rows are broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
 
+def lookup_join(df: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join ``lookup`` on the exact value of ``key``; a null key matches nothing.
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (a count job on ``df`` alone)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                      bound_by: DataFrame | None = None) -> DataFrame:
-    """``broadcast(lookup)`` when it has at most ``max_rows`` rows, else ``lookup`` unchanged.
-
-    The row count is checked with a count job, so the broadcast size has a
-    proven bound.  ``bound_by`` names a cheaper table whose row count bounds
-    ``lookup``'s (e.g. the lookup table behind a derived side), to count
-    instead.
+    Spark broadcasts the lookup when its measured size allows and else shuffles
+    both sides, splitting a hot key's rows over several tasks.
     """
-    small = fits_broadcast(lookup if bound_by is None else bound_by, max_rows)
-    return F.broadcast(lookup) if small else lookup
-
-
-def lookup_join(df: DataFrame, lookup: DataFrame, key: str, how: str = "left",
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join ``lookup`` on the exact value of ``key``; a null key matches nothing."""
-    return df.join(bounded_broadcast(lookup, max_broadcast_rows), key, how)
+    return df.join(lookup, key, how)
 
 
 def latest_per_key(df: DataFrame, key: str, order_cols: list[str], value_cols: list[str]) -> DataFrame:
@@ -65,15 +46,13 @@ def latest_per_key(df: DataFrame, key: str, order_cols: list[str], value_cols: l
 
 
 def apply_corrections(df: DataFrame, corrections: DataFrame, key: str, value_col: str,
-                      delta_col: str = "delta",
-                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                      delta_col: str = "delta") -> DataFrame:
     """Add the per-key ``delta`` to ``value_col``; rows without a correction pass unchanged.
 
     ``corrections`` must hold one row per key (see :func:`latest_per_key`).
     """
     deltas = corrections.select(F.col(key).alias("_ckey"), F.col(delta_col).alias("_delta"))
-    joined = df.join(bounded_broadcast(deltas, max_broadcast_rows),
-                     F.col(key) == F.col("_ckey"), "left")
+    joined = df.join(deltas, F.col(key) == F.col("_ckey"), "left")
     return (joined.withColumn(value_col, F.col(value_col) + F.coalesce(F.col("_delta"), F.lit(0.0)))
             .drop("_ckey", "_delta"))
 

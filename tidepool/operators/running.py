@@ -12,10 +12,11 @@ every scan here is split:
 * a one-row-per-chunk summary, scanned per key, gives the carry from all
   earlier chunks, which is joined back.
 
-The moving average depends on earlier rows only through a geometric weight
-``2^-k``; after ``depth`` rows the weight of anything earlier is below double
-precision, so it is computed over a sliding frame of ``depth`` rows, with the
-last ``depth - 1`` rows of each chunk copied into the next chunk as a halo.
+The moving average is a weighted sum of all earlier rows in which each row
+counts half as much as the next.  It is taken as running sums over blocks of
+256 rows, plus the carry from the nine blocks before: a row further back
+weighs less than the smallest double can express, whatever its value.  Each
+chunk therefore starts with a copy of the nine blocks before it.
 
 Null key values form one group.  They are replaced by a non-null pair
 (``is null`` flag, text) so that equi-joins and hash partitioning keep
@@ -29,7 +30,8 @@ from pyspark.sql import functions as F
 
 CHUNK = "_chunk"
 DEFAULT_CHUNK_MS = 60_000
-DEFAULT_EMA_DEPTH = 64
+EMA_BLOCK_ROWS = 256
+EMA_CARRY_BLOCKS = 9
 DEFAULT_EMA_CHUNK_ROWS = 1 << 16
 
 
@@ -86,37 +88,41 @@ def with_position(df: DataFrame, keys: list[str], order: list[Column | str], chu
     return with_running_totals(df, keys, order, chunk, None, count_col=out_col)
 
 
-def halving_average(values: Column) -> Column:
-    """Seeded by the first element, then ``avg = (avg + x) / 2`` for every later one."""
-    rest = F.slice(values, 2, F.greatest(F.size(values) - 1, F.lit(0)))
-    return F.aggregate(rest, values[0], lambda acc, x: (acc + x) / F.lit(2.0))
-
-
 def with_moving_average(df: DataFrame, keys: list[str], seq_col: str, value_col: str,
-                        out_col: str = "ema", depth: int = DEFAULT_EMA_DEPTH,
-                        chunk_rows: int = DEFAULT_EMA_CHUNK_ROWS) -> DataFrame:
+                        out_col: str = "ema", chunk_rows: int = DEFAULT_EMA_CHUNK_ROWS) -> DataFrame:
     """Exponential moving average ``(previous + value) / 2`` in ``seq_col`` order per key.
 
-    The key's first row seeds the average.  Rows are processed in chunks of
-    ``chunk_rows`` positions, each extended by the ``depth - 1`` rows before
-    it, so no task holds more than ``chunk_rows + depth`` rows of one key.
+    ``seq_col`` numbers a key's rows from 1 without gaps; the first row seeds
+    the average.  ``chunk_rows`` is a multiple of 256 and at least 2304, the
+    rows copied from one chunk to the next; a task works on one chunk of a key
+    at a time.
     """
-    if depth < 2 or chunk_rows < depth:
-        raise ValueError("need depth >= 2 and chunk_rows >= depth")
+    halo = EMA_BLOCK_ROWS * EMA_CARRY_BLOCKS
+    if chunk_rows % EMA_BLOCK_ROWS or chunk_rows < halo:
+        raise ValueError(f"chunk_rows must be a multiple of {EMA_BLOCK_ROWS} and at least {halo}")
     df, sk = _surrogate_keys(df, keys)
-    # Each row belongs to its chunk; the last depth - 1 rows of a chunk are
-    # also copied into the next chunk as its halo (one explode, one pass).
     home = F.expr(f"(`{seq_col}` - 1) div {int(chunk_rows)}")
-    in_halo = F.expr(f"pmod(`{seq_col}` - 1, {int(chunk_rows)})") >= chunk_rows - (depth - 1)
-    both = (df.withColumn("_home", home)
+    in_halo = F.expr(f"pmod(`{seq_col}` - 1, {int(chunk_rows)})") >= chunk_rows - halo
+    rows = (df.withColumn("_home", home)
             .withColumn(CHUNK, F.explode(F.when(in_halo, F.array(F.col("_home"), F.col("_home") + 1))
                                          .otherwise(F.array(F.col("_home")))))
-            .withColumn("_halo", F.col(CHUNK) != F.col("_home"))
-            .drop("_home"))
-    w = (Window.partitionBy(*sk, CHUNK).orderBy(seq_col)
-         .rowsBetween(-(depth - 1), Window.currentRow))
-    out = (both.withColumn("_vals", F.collect_list(value_col).over(w))
-           .filter(~F.col("_halo"))
-           .withColumn(out_col, halving_average(F.col("_vals")))
-           .drop("_vals", "_halo", CHUNK))
-    return _drop_surrogates(out, sk)
+            .withColumn("_block", F.expr(f"(`{seq_col}` - 1) div {EMA_BLOCK_ROWS}"))
+            .withColumn("_at", F.expr(f"pmod(`{seq_col}` - 1, {EMA_BLOCK_ROWS})"))
+            .repartition(*sk, CHUNK))
+    # Scaled by 2^(_at - 256), prices add up without overflow; the seed counts twice.
+    weight = F.pow(F.lit(2.0), F.col("_at") - EMA_BLOCK_ROWS + F.when(F.col(seq_col) == 1, 1).otherwise(0))
+    in_block = (Window.partitionBy(*sk, CHUNK, "_block").orderBy(seq_col)
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = rows.withColumn("_scaled", F.sum(F.col(value_col) * weight).over(in_block))
+    block_end = F.when(F.col("_at") == EMA_BLOCK_ROWS - 1, F.col("_scaled"))
+    by_block = Window.partitionBy(*sk, CHUNK).orderBy("_block")
+    rows = rows.withColumns({f"_end{d}": F.max(block_end).over(by_block.rangeBetween(-d, -d))
+                             for d in range(1, EMA_CARRY_BLOCKS + 1)})
+    carry = F.lit(0.0)
+    for d in range(EMA_CARRY_BLOCKS, 0, -1):
+        carry = F.coalesce(F.col(f"_end{d}"), F.lit(0.0)) + carry * F.lit(2.0 ** -EMA_BLOCK_ROWS)
+    average = (F.col("_scaled") * F.pow(F.lit(2.0), EMA_BLOCK_ROWS - 1 - F.col("_at"))
+               + carry * F.pow(F.lit(2.0), -1 - F.col("_at")))
+    out = rows.filter(F.col(CHUNK) == F.col("_home")).withColumn(out_col, average)
+    return _drop_surrogates(out.drop("_home", CHUNK, "_block", "_at", "_scaled",
+                                     *[f"_end{d}" for d in range(1, EMA_CARRY_BLOCKS + 1)]), sk)

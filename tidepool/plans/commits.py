@@ -56,10 +56,9 @@ def resume_after_commit(spark: SparkSession, data_dir: str, group_id: str = "pro
     """Messages of the group's topic from its committed positions on (earliest where none)."""
     pos = positions(spark, data_dir).filter(F.col("group_id") == F.lit(group_id))
     topics = pos.select("topic").distinct()
-    msgs = distinct_messages(all_archives(spark, data_dir, CONSUMED_TABLES)
-                             .join(F.broadcast(topics), "topic", "left_semi"))
-    return resume_from_positions(msgs, pos).select("topic", "partition", "offset", "timestamp",
-                                                   "key", "value")
+    msgs = all_archives(spark, data_dir, CONSUMED_TABLES).join(topics, "topic", "left_semi")
+    return distinct_messages(resume_from_positions(msgs, pos)).select(
+        "topic", "partition", "offset", "timestamp", "key", "value")
 
 
 def commit_regressions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,8 +33,11 @@ def landing_rows(spark: SparkSession, data_dir: str, view_name: str = "customer_
 
 
 def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer table after merging every change in offset order."""
-    return cdc.current_state(events(spark, data_dir))
+    """The customer table after merging every change in offset order.
+
+    The highest offset wins with or without redelivered copies, so none are removed first.
+    """
+    return cdc.current_state(cdc.change_events(read_archive(spark, data_dir, CDC_TOPIC_TABLE)))
 
 
 def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +59,8 @@ def operation_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest message per key, tombstoned keys removed."""
-    return cdc.compact(cdc_messages(spark, data_dir))
+    """The latest message per key, tombstoned keys removed; copies change nothing."""
+    return cdc.compact(read_archive(spark, data_dir, CDC_TOPIC_TABLE))
 
 
 def counts_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,13 +13,12 @@ returns a DataFrame with the job's result; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.json_decode import decode_product_strict
 from tidepool.operators.disorder import is_late, with_behind_ms
-from tidepool.operators.enrich import (apply_corrections, bounded_broadcast, cache_replay,
-                                       latest_per_key, lookup_join)
+from tidepool.operators.enrich import apply_corrections, cache_replay, latest_per_key, lookup_join
 from tidepool.operators.metrics import lag_stats
 from tidepool.operators.running import with_moving_average, with_position
 from tidepool.operators.windows import assign_windows, buffered_window_apply, sliding_window_totals
@@ -40,10 +39,12 @@ ORDER_CHUNK_MS = 60_000
 DECODED = ["productId", "price", "product_name", "productInformation"]
 
 
-def product_records(spark: SparkSession, data_dir: str, disorder: bool = False) -> DataFrame:
+def product_records(spark: SparkSession, data_dir: str, disorder: bool = False,
+                    where: Column | None = None) -> DataFrame:
     """Distinct product messages with ``ts_ms``, decoded fields and ``reason`` (null when valid).
 
-    With ``disorder``, also ``prior_max_ms`` and ``behind_ms``.
+    With ``disorder``, also ``prior_max_ms`` and ``behind_ms``; ``where`` then
+    selects messages by them before any message is decoded.
     """
     raw = read_archive(spark, data_dir, PRODUCT_TOPIC_TABLE)
     messages = distinct_messages(raw, keep_block=True)
@@ -51,19 +52,22 @@ def product_records(spark: SparkSession, data_dir: str, disorder: bool = False)
         messages = with_behind_ms(messages, raw=raw)
     else:
         messages = messages.drop(BLOCK).withColumn("ts_ms", F.unix_millis("timestamp"))
+    if where is not None:
+        messages = messages.filter(where)
     decoded = decode_product_strict(messages, "value")
     extra = ["prior_max_ms", "behind_ms"] if disorder else []
     return decoded.select("partition", "offset", "timestamp", "ts_ms", "value", *extra,
                           "reason", *DECODED)
 
 
-def valid_products(spark: SparkSession, data_dir: str, disorder: bool = False) -> DataFrame:
-    return product_records(spark, data_dir, disorder).filter(F.col("reason").isNull())
+def valid_products(spark: SparkSession, data_dir: str, disorder: bool = False,
+                   where: Column | None = None) -> DataFrame:
+    return product_records(spark, data_dir, disorder, where).filter(F.col("reason").isNull())
 
 
 def on_time_products(spark: SparkSession, data_dir: str, bound_ms: int = LATENESS_BOUND_MS) -> DataFrame:
     """Valid records that a watermark with ``bound_ms`` of tolerated disorder does not drop."""
-    return valid_products(spark, data_dir, disorder=True).filter(~is_late(bound_ms))
+    return valid_products(spark, data_dir, disorder=True, where=~is_late(bound_ms))
 
 
 def envelope_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +207,7 @@ def sort_and_smooth_bucketed(spark: SparkSession, data_dir: str, bound_ms: int =
 
 def late_rows(spark: SparkSession, data_dir: str, bound_ms: int = LATENESS_BOUND_MS) -> DataFrame:
     """Valid records the sorting jobs drop as late, with how far behind they were."""
-    records = valid_products(spark, data_dir, disorder=True).filter(is_late(bound_ms))
+    records = valid_products(spark, data_dir, disorder=True, where=is_late(bound_ms))
     return records.select("partition", "offset", "timestamp", "productId", "product_name",
                           F.col("behind_ms").cast("bigint"))
 
@@ -282,25 +286,14 @@ def topic_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("partition", "offset", "timestamp", canonical_product_json().alias("value"))
 
 
-
 def location_enrichment_async(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Location enrichment issuing one lookup per distinct name, all resolved concurrently.
+    """The location enrichment with output in any order.
 
-    Instead of one blocking lookup per record, the distinct names of the
-    stream are resolved against the location table in one join (the lookups
-    in flight), and the answers are joined back to the records; output order
-    is free.  Both joins broadcast only a side whose row count was checked.
-    For a lookup that is a callable service rather than a table, see
+    As the lookup is a table, all names are resolved at once by one join.  For
+    a callable service with several calls in flight, see
     :func:`tidepool.operators.enrich.enrich_with_service`.
     """
-    records = valid_products(spark, data_dir)
-    locations = _locations(spark, data_dir)
-    wanted = records.select("product_name").filter(F.col("product_name").isNotNull()).distinct()
-    resolved = wanted.join(bounded_broadcast(locations), "product_name", "inner")
-    # At most one answer per location row, so the location table bounds the answers.
-    enriched = records.join(bounded_broadcast(resolved, bound_by=locations), "product_name", "left")
-    return enriched.select("partition", "offset", "productId", "price", "product_name",
-                           "productInformation", "locationInfo")
+    return location_enrichment(spark, data_dir)
 
 
 def event_time_lag_percentiles(spark: SparkSession, data_dir: str,

@@ -37,11 +37,12 @@ def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offset_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offset range, gaps, time range and null values per topic partition."""
-    msgs = distinct_messages(all_archives(spark, data_dir))
+    msgs = distinct_messages(all_archives(spark, data_dir).select(
+        *MESSAGE_ID, "timestamp", F.col("value").isNull().alias("no_value")))
     agg = msgs.groupBy("topic", "partition").agg(
         F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
         F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("min_ts"),
-        F.max("timestamp").alias("max_ts"), F.count_if(F.col("value").isNull()).alias("null_values"))
+        F.max("timestamp").alias("max_ts"), F.count_if("no_value").alias("null_values"))
     return agg.select("topic", "partition", "min_offset", "max_offset", "messages",
                       (F.col("max_offset") - F.col("min_offset") + 1 - F.col("messages"))
                       .cast("bigint").alias("missing_offsets"),
@@ -50,12 +51,12 @@ def offset_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minute_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and payload bytes per topic and UTC minute of message time."""
-    msgs = distinct_messages(all_archives(spark, data_dir))
-    minute = F.timestamp_millis(F.floor(F.unix_millis("timestamp") / F.lit(60_000)) * F.lit(60_000))
     size = F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint")
+    msgs = distinct_messages(all_archives(spark, data_dir).select(*MESSAGE_ID, "timestamp", size.alias("size")))
+    minute = F.timestamp_millis(F.floor(F.unix_millis("timestamp") / F.lit(60_000)) * F.lit(60_000))
     return (msgs.groupBy("topic", minute.alias("minute_start"))
-            .agg(F.count(F.lit(1)).alias("messages"), F.sum(size).alias("value_bytes"),
-                 F.max(size).alias("max_value_bytes")))
+            .agg(F.count(F.lit(1)).alias("messages"), F.sum("size").alias("value_bytes"),
+                 F.max("size").alias("max_value_bytes")))
 
 
 def behind_per_message(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,6 +113,8 @@ def append_new_messages(spark: SparkSession, df: DataFrame, table_path: str) ->
     try:
         existing = spark.read.schema(df.schema).parquet(table_path).select(*MESSAGE_ID)
         fresh = fresh.join(existing, MESSAGE_ID, "left_anti")
-    except AnalysisException:
-        pass  # no table yet: every message is new
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # No table yet: every message is new.
     fresh.write.mode("append").parquet(table_path)

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators.enrich import bounded_broadcast
 from tidepool.operators.running import with_position
 
 LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -59,8 +58,7 @@ def product_catalog(spark: SparkSession, names: DataFrame, n: int = CATALOG_SIZE
     text of random letters.  Adds ``catalog_index`` (0..n-1).
 
     Names are numbered in ``name_id`` order by a chunked prefix count (no
-    single-task window), and the numbered names are broadcast after their
-    size is checked.
+    single-task window).
     """
     numbered = with_position(names.withColumn("_all", F.lit(0)), ["_all"], [F.col("name_id")],
                              F.floor(F.col("name_id") / F.lit(NAME_CHUNK)), "_name_idx")
@@ -78,7 +76,7 @@ def product_catalog(spark: SparkSession, names: DataFrame, n: int = CATALOG_SIZE
         uniform_double(seed, idx, "price", 1000.0).alias("price"),
         (uniform_int(seed, idx, "name", n_names) + 1).alias("_name_idx"),
         F.concat(F.lit(INFO_PREFIX), F.array_join(letters, "")).alias("productInformation"))
-    return (base.join(bounded_broadcast(numbered), "_name_idx", "left")
+    return (base.join(numbered, "_name_idx", "left")
             .select("catalog_index", "productId", "price", "product_name", "productInformation"))
 
 
@@ -88,4 +86,4 @@ def sample_stream(seq: DataFrame, catalog: DataFrame, catalog_size: int, seed: i
     draws = seq.select(F.col(seq_col).alias("seq"),
                        F.pmod(F.xxhash64(F.lit(seed), F.col(seq_col), F.lit("draw")),
                               F.lit(catalog_size)).alias("catalog_index"))
-    return draws.join(bounded_broadcast(catalog, catalog_size), "catalog_index", "inner").drop("catalog_index")
+    return draws.join(catalog, "catalog_index", "inner").drop("catalog_index")

@@ -17,22 +17,19 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.json_decode import decode_product_strict, decode_reading_lenient
 from tidepool.operators import cdc
-from tidepool.streaming.running_state import MESSAGE_ID, REDELIVERY_WINDOW
+from tidepool.streaming.running_state import MESSAGE_ID
 from tidepool.streaming.topics import with_ingestion_time
 
 
 def processing_time_sums_stream(raw: DataFrame, size: str = "10 seconds",
-                                topic: str = "device-readings",
-                                redelivery_window: str = REDELIVERY_WINDOW) -> DataFrame:
+                                topic: str = "device-readings") -> DataFrame:
     """Sum of leniently decoded values per id and processing-time window (use ``update`` mode).
 
     ``raw`` is the undeduplicated envelope stream: the arrival time is the
-    only watermark, and redelivered copies arriving within
-    ``redelivery_window`` of each other are dropped.
+    only watermark, and redelivered copies are dropped.
     """
-    stamped = with_ingestion_time(raw.filter(F.col("topic") == F.lit(topic)), "ingested_at",
-                                  redelivery_window)
-    unique = stamped.dropDuplicatesWithinWatermark(MESSAGE_ID)
+    stamped = with_ingestion_time(raw.filter(F.col("topic") == F.lit(topic)), "ingested_at")
+    unique = stamped.dropDuplicates(MESSAGE_ID)
     readings = decode_reading_lenient(unique, "value", "reading")
     return (readings.groupBy(F.window("ingested_at", size).alias("w"), "id")
             .agg(F.sum("reading").alias("sum"))
@@ -42,7 +39,8 @@ def processing_time_sums_stream(raw: DataFrame, size: str = "10 seconds",
 def sliding_buffered_stream(raw: DataFrame, size: str = "60 seconds", slide: str = "10 seconds",
                             bound_ms: int = 250) -> DataFrame:
     """Sliding windows whose buffered prices are reduced by a function when each window closes."""
-    marked = raw.withWatermark("timestamp", f"{int(bound_ms)} milliseconds")
+    marked = (raw.withWatermark("timestamp", f"{int(bound_ms)} milliseconds")
+              .dropDuplicates(MESSAGE_ID))
     valid = decode_product_strict(marked, "value").filter(
         F.col("reason").isNull() | F.col("timestamp").isNull())
     buffers = (valid.groupBy(F.window("timestamp", size, slide).alias("w"), "product_name")

@@ -1,8 +1,10 @@
 """Merging a change-event stream into a current customer table.
 
 Each micro-batch is applied to the table as of the previous batch: for every
-customer in the batch, the batch's last message (in offset order) wins; a
-delete removes the customer; customers not in the batch are kept.  The
+customer the change with the highest offset wins, whether it came with this
+batch or an earlier one.  Deleted customers stay in the stored table with the
+offset of their delete, so an older change that comes later cannot bring them
+back; readers do not see them.  The
 table is stored as versions, one Parquet folder per batch
 (``<table>/version=<batch id>``), written with overwrite, so a retried batch
 rewrites the same version from the same base and merging a batch again
@@ -11,8 +13,7 @@ checkpoint holds the read position, so a stopped job resumes after the last
 merged batch.
 
 Plain Parquet has no in-place MERGE, so a batch rewrites the table
-(copy-on-write); the rewrite is one distributed anti-join and union, never
-a collect.
+(copy-on-write); the rewrite is one distributed aggregation.
 """
 
 from __future__ import annotations
@@ -24,11 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import cdc
-from tidepool.streaming.running_state import archive_stream
+from tidepool.streaming.running_state import archive_stream, use_stateful_provider
 
 STATE_COLUMNS = [n for n, _ in cdc.CUSTOMER_FIELDS] + ["last_op", "last_ts_ms"]
 TABLE_SCHEMA = ", ".join(f"{n} {t}" for n, t in cdc.CUSTOMER_FIELDS) + \
-    ", last_op string, last_ts_ms bigint, customer_key bigint"
+    ", last_op string, last_ts_ms bigint, customer_key bigint, last_offset bigint"
 
 
 def _versions(spark: SparkSession, table: str) -> DataFrame | None:
@@ -53,19 +54,19 @@ def read_table(spark: SparkSession, table: str, before: int | None = None) -> Da
 def merge_batch(spark: SparkSession, events: DataFrame, table: str, batch_id: int) -> None:
     """Apply one batch of decoded change events (see ``operators.cdc.change_events``)."""
     base = read_table(spark, table, before=batch_id)
-    last = F.max_by(F.struct("op", "ts_ms", "after"), F.col("offset"))
-    changed = events.groupBy("customer_key").agg(last.alias("_m"))
-    kept = base.join(changed.select("customer_key"), "customer_key", "left_anti")
-    upserts = (changed.filter(F.col("_m.op").isNull() | (F.col("_m.op") != "d"))
-               .select(*[F.col(f"_m.after.{n}").alias(n) for n, _ in cdc.CUSTOMER_FIELDS],
-                       F.col("_m.op").alias("last_op"), F.col("_m.ts_ms").alias("last_ts_ms"),
-                       "customer_key"))
-    (kept.unionByName(upserts).write.mode("overwrite")
+    changes = events.select(*[F.col(f"after.{n}").alias(n) for n, _ in cdc.CUSTOMER_FIELDS],
+                            F.col("op").alias("last_op"), F.col("ts_ms").alias("last_ts_ms"),
+                            "customer_key", F.col("offset").alias("last_offset"))
+    fields = [c for c in base.columns if c != "customer_key"]
+    latest = (base.unionByName(changes).groupBy("customer_key")
+              .agg(F.max_by(F.struct(*fields), F.col("last_offset")).alias("_m")))
+    (latest.select("_m.*", "customer_key").write.mode("overwrite")
      .parquet(os.path.join(table, f"version={int(batch_id)}")))
 
 
 def run_merge(spark: SparkSession, source_folder: str, checkpoint: str, table: str) -> None:
     """Merge everything now in the archive folder into ``table`` and stop (``availableNow``)."""
+    use_stateful_provider(spark)
     events = cdc.change_events(archive_stream(spark, source_folder))
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -78,4 +79,5 @@ def run_merge(spark: SparkSession, source_folder: str, checkpoint: str, table: s
 
 def current_table(spark: SparkSession, table: str) -> DataFrame:
     """The merged customers in the shape of ``plans.customers.current_customers``."""
-    return read_table(spark, table).select(*STATE_COLUMNS)
+    present = F.col("last_op").isNull() | (F.col("last_op") != "d")
+    return read_table(spark, table).filter(present).select(*STATE_COLUMNS)

@@ -31,6 +31,7 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
                                StructType)
 
 from tidepool.functions.json_decode import decode_product_strict
+from tidepool.sources.archive import MESSAGE_ID
 
 BOUND_MS = 250
 BUCKET_MS = 100
@@ -63,7 +64,8 @@ def decoded_with_watermark(raw: DataFrame, bound_ms: int) -> DataFrame:
 def sliding_totals_stream(raw: DataFrame, size: str = "60 seconds", slide: str = "10 seconds",
                           bound_ms: int = BOUND_MS) -> DataFrame:
     """Count and sum of price per name and sliding window, emitted when the window closes."""
-    marked = raw.withWatermark("timestamp", f"{int(bound_ms)} milliseconds")
+    marked = (raw.withWatermark("timestamp", f"{int(bound_ms)} milliseconds")
+              .dropDuplicates(MESSAGE_ID))
     decoded = decode_product_strict(marked, "value")
     valid = decoded.filter(F.col("reason").isNull() | F.col("timestamp").isNull())
     return (valid.groupBy(F.window("timestamp", size, slide).alias("w"), "product_name")
@@ -152,7 +154,7 @@ def sort_and_smooth_stream(raw: DataFrame, bucket_ms: int | None = None, bound_m
     valid = decoded_with_watermark(raw, bound_ms)
     if corrections is not None:
         deltas = corrections.select(F.col("product_name").alias("_cname"), F.col("delta").alias("_delta"))
-        valid = (valid.join(F.broadcast(deltas), F.col("product_name") == F.col("_cname"), "left")
+        valid = (valid.join(deltas, F.col("product_name") == F.col("_cname"), "left")
                  .withColumn("price", F.col("price") + F.coalesce(F.col("_delta"), F.lit(0.0))))
     events = valid.select("productId", F.unix_millis("timestamp").alias("ts_ms"), "partition", "offset",
                           "price", "timestamp")
@@ -161,16 +163,13 @@ def sort_and_smooth_stream(raw: DataFrame, bucket_ms: int | None = None, bound_m
         outputMode="Append", timeMode="EventTime")
 
 
-def cleanse_stream(raw: DataFrame, redelivery_window: str = "1 hour") -> DataFrame:
+def cleanse_stream(raw: DataFrame) -> DataFrame:
     """The product stream re-encoded as canonical JSON, invalid messages removed.
 
-    Redelivered copies are dropped within ``redelivery_window``; written to a
-    file or topic sink with a checkpoint, a restarted job neither loses nor
+    Redelivered copies are dropped however late they come; written to a file or topic sink with a checkpoint, a restarted job neither loses nor
     repeats messages.  The decoder publishes the count of removed messages.
     """
-    unique = (raw.withWatermark("timestamp", redelivery_window)
-              .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
-    valid = decode_product_strict(unique, "value").filter(F.col("reason").isNull())
+    valid = decode_product_strict(raw.dropDuplicates(MESSAGE_ID), "value").filter(F.col("reason").isNull())
     value = F.to_json(F.struct("productId", "price", "product_name", "productInformation"),
                       {"ignoreNullFields": "false"})
     return valid.select("partition", "offset", "timestamp", value.alias("value"))

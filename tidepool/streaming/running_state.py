@@ -41,7 +41,6 @@ STATEFUL_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBState
 # Redelivered copies are recognised while the watermark (latest event time
 # minus this delay) has not passed them.  Choose it above the largest event-
 # time disorder of the topic: rows further behind are dropped as too late.
-REDELIVERY_WINDOW = "1 hour"
 MESSAGE_ID = ["topic", "partition", "offset"]
 
 
@@ -75,26 +74,24 @@ class RunningTotals(StatefulProcessor):
 
 
 def use_stateful_provider(spark: SparkSession) -> None:
-    """Stateful processors need the RocksDB state store; set it before a query starts."""
+    """Keep streaming state in RocksDB, which stateful processors need; set it before a query starts."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATEFUL_PROVIDER)
 
 
 def archive_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1,
-                   redelivery_window: str | None = REDELIVERY_WINDOW) -> DataFrame:
+                   drop_copies: bool = True) -> DataFrame:
     """A topic archive folder of Parquet files read as a stream, oldest files first.
 
-    Redelivered copies of a message are dropped; the deduplication state is
-    bounded by ``redelivery_window`` of event time, which also becomes the
-    stream's watermark delay.  With ``None`` the raw stream is returned, for
-    jobs that set their own watermark and handle copies themselves.
+    Redelivered copies of a message are dropped however late they come, and no
+    message is dropped for being late.  For that the state keeps the topic,
+    partition and offset of every message read, on disk with the RocksDB store
+    (see :func:`use_stateful_provider`).  ``drop_copies=False`` gives the raw
+    stream, for jobs that handle copies themselves.
     """
     stream = (spark.readStream.schema(ENVELOPE_SCHEMA)
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(folder))
-    if redelivery_window is None:
-        return stream
-    return (stream.withWatermark("timestamp", redelivery_window)
-            .dropDuplicatesWithinWatermark(MESSAGE_ID))
+    return stream.dropDuplicates(MESSAGE_ID) if drop_copies else stream
 
 
 def decoded_events(stream: DataFrame, topic: str = "agg-events") -> DataFrame:
@@ -135,7 +132,7 @@ def run_running_totals(spark: SparkSession, source_folder: str, checkpoint: str,
     stream = archive_stream(spark, source_folder, max_files_per_trigger)
     if positions is not None:
         pos = positions.select("topic", "partition", F.col("committed_offset").alias("_start"))
-        stream = (stream.join(F.broadcast(pos), ["topic", "partition"], "left")
+        stream = (stream.join(pos, ["topic", "partition"], "left")
                   .filter(F.col("_start").isNull() | (F.col("offset") >= F.col("_start")))
                   .drop("_start"))
     out = running_totals_stream(decoded_events(stream), initial_state)
