@@ -436,3 +436,24 @@ def test_older_change_does_not_overwrite_newer_one(spark, scratch_dir):
     M.merge_batch(spark, changes((1, 20, "u", 2), (2, 21, "d", 2)), table, 0)
     M.merge_batch(spark, changes((1, 10, "u", 1), (2, 11, "u", 1)), table, 1)
     assert [(r.customerId, r.customerFName) for r in M.current_table(spark, table).collect()] == [(1, "20")]
+
+
+def test_positions_leave_out_a_planned_but_uncommitted_batch(spark, scratch_dir):
+    """Made-up messages, one file and batch each; the last batch's commit is missing from the copy."""
+    import shutil
+
+    from tidepool.streaming.checkpoints import source_positions
+    from tidepool.streaming.running_state import archive_stream
+
+    src, ckpt = os.path.join(scratch_dir, "planned"), os.path.join(scratch_dir, "planned-checkpoint")
+    for offset in (1, 2, 3):
+        _messages(spark, [(0, offset, b"x")]).coalesce(1).write.mode("append").parquet(src)
+    query = (archive_stream(spark, src, drop_copies=False).writeStream.format("parquet")
+             .option("path", os.path.join(scratch_dir, "planned-out"))
+             .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+    query.awaitTermination()
+    stopped = ckpt + "-stopped"
+    shutil.copytree(ckpt, stopped, ignore=lambda folder, names: [
+        n for n in names if folder.endswith("commits") and n in ("2", ".2.crc")])
+    got = {r.checkpoint: r.offset for r in source_positions(spark, [ckpt, stopped]).collect()}
+    assert got == {ckpt: 4, stopped: 3}

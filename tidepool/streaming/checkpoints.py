@@ -6,9 +6,9 @@ store files.  These functions turn them into DataFrames:
 
 * :func:`source_positions` gives, per topic and partition, the next offset
   to read as of the last committed batch.  For a Kafka source the offsets
-  log already holds those positions; for an archive-file source the log
-  lists the files each batch read, and the position is one more than the
-  highest offset in the files of committed batches.
+  log already holds those positions; for an archive-file source it holds how
+  far the source's own log of files was read, and the position is one more
+  than the highest offset in those files.
 * :func:`state_size` totals the state files per stateful operator and lists
   its state names, from the ``state-metadata`` source and file sizes.
 """
@@ -56,18 +56,32 @@ def kafka_positions(spark: SparkSession, checkpoint: str) -> DataFrame:
         "topic", F.col("partition").cast("int"), F.col("offset").cast("bigint"))
 
 
-def file_positions(spark: SparkSession, checkpoint: str, source_id: int = 0) -> DataFrame:
-    """Next offsets per topic partition from the archive files of committed batches."""
-    entries = (_log_lines(spark, os.path.join(checkpoint, "sources", str(source_id)))
+def _plain_path(path) -> F.Column:
+    """A local file's path in one form: ``file:///a`` and ``file:/a`` name the same file."""
+    return F.regexp_replace(path, "^file:/+", "file:/")
+
+
+def file_positions(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Next offsets per topic partition from the archive files that committed batches read.
+
+    For a query with one archive folder as its source.  The source numbers its
+    log entries by itself, apart from the batches; the last committed batch's
+    entry in the offsets log names the last of them that it covers.
+    """
+    last = last_committed_batch(spark, checkpoint)
+    covered = (_log_lines(spark, os.path.join(checkpoint, "offsets"))
+               .filter(F.col("file_batch").cast("bigint") == F.lit(last))
+               .select(F.max(F.get_json_object("line", "$.logOffset").cast("bigint"))).first()[0])
+    entries = (_log_lines(spark, os.path.join(checkpoint, "sources", "0"))
                .filter(F.col("line").startswith("{"))
-               .select(F.from_json("line", FILE_ENTRY).alias("e"))
-               .select("e.path", F.col("e.batchId").alias("batch_id")).distinct())
-    done = entries.join(committed_batches(spark, checkpoint), "batch_id", "left_semi")
-    # One path per archive file read: metadata, bounded by the number of files.
-    paths = [r.path for r in done.select("path").distinct().toLocalIterator()]
-    if not paths:
+               .select(F.from_json("line", FILE_ENTRY).alias("e")).select("e.*"))
+    files = entries.filter(F.col("batchId") <= F.lit(covered)).select(_plain_path("path").alias("path")).distinct()
+    folders = [r[0] for r in files.select(F.regexp_replace("path", "/[^/]+$", "")).distinct().toLocalIterator()]
+    if not folders:
         return spark.createDataFrame([], "topic string, partition int, offset bigint")
-    data = spark.read.parquet(*paths)
+    data = (spark.read.parquet(*folders)
+            .select("topic", "partition", "offset", _plain_path(F.col("_metadata.file_path")).alias("path"))
+            .join(files, "path", "left_semi"))
     return data.groupBy("topic", "partition").agg((F.max("offset") + 1).cast("bigint").alias("offset"))
 
 
