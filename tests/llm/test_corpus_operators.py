@@ -98,6 +98,24 @@ def test_language_model_base_score_is_exact(docs):
         assert got[i].score < 0
 
 
+def test_language_model_counts_real_word_pairs(docs):
+    some = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).withColumn("held_out", F.col("doc_id") % 3 == 0)
+    tokens = {r.doc_id: [None, *words_of((r.text or "").translate(LOWER)), None] for r in some.collect()}
+    trained = [t for i, t in tokens.items() if i % 3]
+    singles, pairs = collections.Counter(w for t in trained for w in t[1:]), collections.Counter(p for t in trained for p in zip(t, t[1:], strict=False))
+    for row in interpolated_lm.count_tokens(some).collect():
+        text = tokens[row.doc_id]
+        assert row.word_counts == [singles[w] for w in text[1:]]
+        assert row.pair_counts == [pairs[p] for p in zip(text, text[1:], strict=False)]
+
+
+def test_language_model_backs_off_after_unseen_words(spark):
+    rows = [(k, "left right " * 20 + f"rare{k} end") for k in range(1, 30)] + [(0, "left right"), (100, "unseen right"), (200, "right left")]
+    scored = interpolated_lm.score_corpus(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 100 == 0)
+    score = {r.doc_id: r.score for r in scored.collect()}
+    assert score[0] > score[200] > score[100] > -20
+
+
 def test_encoding_matches_the_library_and_decodes(docs, ranks):
     encoding = byte_bpe.encoder(ranks)
     rows = byte_bpe.digests(docs, ranks).join(docs.select("doc_id", "text"), "doc_id").collect()

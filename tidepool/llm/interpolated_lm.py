@@ -1,20 +1,17 @@
 """A word-bigram language model with deleted interpolation, and its text scores.
 
 A word's probability mixes three maximum-likelihood estimates: its share after
-words of the previous word's class, its share in all training text, and a
-uniform share.  The mixture weights depend on how frequent the context is.
-They are learned by expectation-maximisation on held-out counts: every training
-token is predicted from the counts without that token.
-
-Contexts are 2^CONTEXT_BITS hash classes of words, so frequent words have a
-class nearly to themselves and the table of contexts never grows.  Words are
-56-bit hashes.
-
-Counting: tasks count (word, context) cells of their texts, then buckets of
-words add them up.  Scoring: a word above a share of 1 / FREQUENT_SHARE is looked
-up in a table of at most FREQUENT_SHARE such words, which every task has.  All
-other words meet their counts in buckets again, where none of them is frequent
-enough to be a hot spot, and the sums go back to their texts.
+the previous word, its share in all training text, and a uniform share.  The
+mixture weights depend on how frequent the previous word is.  They are learned by
+expectation-maximisation on held-out counts: every training token is predicted
+from the counts without that token.  After a word that training does not have,
+only the last two estimates are mixed.
+
+Counting: texts are dealt into groups.  A group adds up its own words and word
+pairs and asks for the total of each once, so a frequent word or pair costs no
+more than a rare one.  Buckets of words and pairs add up what all groups have, and
+answer with the totals in the order of the questions.  Words and pairs are 63-bit
+hashes.
 
 Rules for odd rows: null text is empty and has only its end token.  A document
 with a null id is held out.  Repeated rows are counted and returned each time.
@@ -28,272 +25,193 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.storage import map_batches, stored
-from tidepool.llm.words import hash_of, words
+from tidepool.llm.words import hash_of, windows, words
 
-CONTEXT_BITS = 8
-FREQUENT_SHARE = 10_000
-BUCKET_BYTES = 24_000_000
+#: Bytes of text that a task counts together.
+GROUP_BYTES = 12_000_000
 EM_ROUNDS = 50
-#: Tokens that a task counts together.
-TOKENS_PER_COUNT = 4_000_000
-#: Counts in the held-out table are rounded to this many steps for each doubling.
-STEPS = 4
 SMOOTHING = 0.1
 
-_CONTEXT = np.uint64((1 << CONTEXT_BITS) - 1)
+_PAIR = np.uint64(1)
 _END = hash_of("\x00end of text\x00".replace(" ", "-"))[0]
 
 
 class Model(NamedTuple):
-    """What every scoring task needs; its size has a fixed bound."""
+    """What scoring needs besides the counts of each token."""
 
     tokens: int
     distinct: int
-    contexts: np.ndarray
     weights: np.ndarray
-    frequent: np.ndarray
-    totals: np.ndarray
-    cells: np.ndarray
-    cell_counts: np.ndarray
 
 
-def token_cells(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every token as word hash and context class in one number, and where texts begin.
+def token_keys(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A key of every token's word, one of its pair with the word before, and where texts begin.
 
-    Each text ends with an end token; the first word's context is that of an end.
+    Each text ends with an end token; the first word's pair is with that of an end.
     """
     found = words(column)
-    texts = len(column)
-    bounds = found.bounds + np.arange(texts + 1)
-    tokens = np.full(bounds[-1], _END, np.uint64)
-    inside = np.ones(bounds[-1], bool)
-    inside[bounds[1:] - 1] = False
+    bounds = found.bounds + np.arange(len(column) + 1)
+    tokens = np.full(bounds[-1] + 1, _END, np.uint64)
+    inside = np.ones(len(tokens), bool)
+    inside[bounds] = False
     tokens[inside] = found.hashes
-    before = np.concatenate([[np.uint64(_END)], tokens[:-1]])[: len(tokens)]
-    return (tokens & ~_CONTEXT) | (before >> np.uint64(64 - CONTEXT_BITS)), bounds
+    return tokens[1:] & ~_PAIR, windows(tokens, 2) | _PAIR, bounds
 
 
-def _buckets(cells: np.ndarray, count: int) -> np.ndarray:
-    return ((cells >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
+def _distinct(of_words: np.ndarray, of_pairs: np.ndarray) -> np.ndarray:
+    return np.sort(np.concatenate([np.unique(of_words), np.unique(of_pairs)]))
 
 
-def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts of runs of equal neighbours, and for each value its run's number."""
-    new = np.ones(len(values), bool)
-    new[1:] = values[1:] != values[:-1]
-    return np.flatnonzero(new), np.cumsum(new) - 1
+def _ask(texts: pa.Table, buckets: int) -> pa.Table:
+    """A group's distinct keys in ascending order, by bucket, and how often its training texts have them."""
+    of_words, of_pairs, bounds = token_keys(texts["text"])
+    keys = _distinct(of_words, of_pairs)
+    trained = np.repeat(~texts["held_out"].to_numpy(), np.diff(bounds))
+    counts = np.zeros(len(keys), np.int32)
+    for some in (of_words, of_pairs):
+        own, n = np.unique(some[trained], return_counts=True)
+        counts[np.searchsorted(keys, own)] = n
+    cuts = np.searchsorted((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1))
+    rows = [(k, a, b) for k, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)) if b > a]
+    return pa.table({
+        "group": pa.array([texts["group"][0].as_py()] * len(rows), pa.int64()), "bucket": pa.array([k for k, _, _ in rows], pa.int64()),
+        "keys": pa.array([_packed(keys[a:b]) for _, a, b in rows], pa.binary()), "counts": pa.array([_packed(counts[a:b]) for _, a, b in rows], pa.binary()),
+    })
 
 
-def _steps(counts: np.ndarray) -> np.ndarray:
-    return np.round(np.log2(counts) * STEPS).astype(np.int64)
+def _packed(values: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on; ascending or small numbers compress well like this."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
-def _count_cells(training: DataFrame, buckets: int) -> DataFrame:
-    """Sorted cells and their counts, packed by bucket: one row for each batch and bucket."""
+def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(part, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel() for part in column.to_pylist()]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-        for batch in batches:
-            held.append(token_cells(batch.column(0))[0])
-            if sum(map(len, held)) >= TOKENS_PER_COUNT:
-                yield pack(held)
-                held = []
-        if held:
-            yield pack(held)
-
-    def pack(held: list[np.ndarray]) -> pa.RecordBatch:
-        cells, counts = np.unique(np.concatenate(held), return_counts=True)
-        cuts = np.searchsorted(_buckets(cells, buckets), np.arange(buckets + 1))
-        counts = counts.astype(np.int32)
-        rows = [(k, cells[a:b].tobytes(), counts[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["bucket", "cells", "counts"])
-
-    return training.select("text").transform(map_batches, count, "bucket int, cells binary, counts binary")
-
-
-def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
-
-
-def _summarise(table: pa.Table) -> pa.Table:
-    """Statistics of one bucket's words: (kind, key, n, total) rows."""
-    cells, counts = _joined(table["cells"], np.uint64), _joined(table["counts"], np.int32)
-    order = np.argsort(cells)
-    cells, counts = cells[order], counts[order].astype(np.int64)
-    starts, _ = _runs(cells)
-    cells, counts = cells[starts], np.add.reduceat(counts, starts)
-    starts, word = _runs(cells & ~_CONTEXT)
-    totals = np.add.reduceat(counts, starts)
-    total = totals[word]
-    context = (cells & _CONTEXT).astype(np.int64)
-    held = (context << 32) | (_steps(counts) << 16) | _steps(total)
-    held_keys, place = np.unique(held, return_inverse=True)
-    often = total * FREQUENT_SHARE >= counts.sum()
-    parts = [
-        ("size", np.array([0]), np.array([counts.sum()]), np.array([len(starts)])),
-        ("context", np.arange(1 << CONTEXT_BITS), np.bincount(context, counts, 1 << CONTEXT_BITS).astype(np.int64), None),
-        ("held", held_keys, np.bincount(place, counts).astype(np.int64), None),
-        ("cell", cells[often].view(np.int64), counts[often], total[often]),
-    ]
-    return pa.concat_tables(pa.table({
-        "kind": pa.array([kind] * len(key), pa.string()), "key": pa.array(key, pa.int64()),
-        "n": pa.array(n, pa.int64()), "total": pa.array(np.zeros(len(key), np.int64) if total is None else total, pa.int64()),
-    }) for kind, key, n, total in parts)
-
-
-def mixture_weights(context: np.ndarray, cell: np.ndarray, total: np.ndarray, n: np.ndarray, contexts: np.ndarray, tokens: int, distinct: int) -> np.ndarray:
-    """Weights (bigram, unigram, uniform) for each context class.
-
-    Row ``i`` says that ``n[i]`` training tokens stand in cells of class
-    ``context[i]`` with count ``cell[i]``, of words with ``total[i]`` tokens.  All
-    contexts with about the same frequency (by powers of two) share their weights.
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """The total count of every key that the groups ask one bucket for."""
+    parts = _unpacked(asked["keys"], np.uint64)
+    _, place = np.unique(np.concatenate(parts), return_inverse=True)
+    totals = np.bincount(place, np.concatenate(_unpacked(asked["counts"], np.int32))).astype(np.int64)[place]
+    cuts = np.cumsum([len(part) for part in parts])[:-1]
+    return pa.table({"group": asked["group"], "bucket": asked["bucket"], "totals": pa.array([_packed(part) for part in np.split(totals, cuts)], pa.binary())})
+
+
+def _note(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    """Each text of a group with the training counts of its tokens."""
+    of_words, of_pairs, bounds = token_keys(texts["text"])
+    keys, totals = _distinct(of_words, of_pairs), np.concatenate(_unpacked(answers.sort_by("bucket")["totals"], np.int64))
+    offsets = pa.array(bounds.astype(np.int32))
+    return pa.table({"doc_id": texts["doc_id"], "held_out": texts["held_out"]} | {
+        name: pa.ListArray.from_arrays(offsets, pa.array(totals[np.searchsorted(keys, some)])) for name, some in (("word_counts", of_words), ("pair_counts", of_pairs))})
+
+
+def count_tokens(documents: DataFrame) -> DataFrame:
+    """For each token of ``documents`` (doc_id, text, held_out), how often training has its word and its pair.
+
+    Returns doc_id, held_out, word_counts and pair_counts.
+    """
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = 1 + size // GROUP_BYTES
+    dealt = documents.select("doc_id", "text", "held_out", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("group"))
+    asked = dealt.groupBy("group").applyInArrow(lambda texts: _ask(texts, groups), "group long, bucket long, keys binary, counts binary")
+    answers = asked.groupBy("bucket").applyInArrow(lambda table: _answer(table), "group long, bucket long, totals binary")
+    kind = dict(documents.dtypes)["doc_id"]
+    return dealt.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(
+        lambda texts, found: _note(texts, found), f"doc_id {kind}, held_out boolean, word_counts array<long>, pair_counts array<long>")
+
+
+def _counts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Counts of every token's previous word, pair and word, and each text's number of tokens."""
+    word, pair = (batch.column(name).flatten().to_numpy() for name in ("word_counts", "pair_counts"))
+    return np.concatenate([word[-1:], word[:-1]]), pair, word, pc.list_value_length(batch.column("word_counts")).to_numpy()
+
+
+def _code(counts: np.ndarray) -> np.ndarray:
+    """Counts to three binary digits, as numbers below 512; up to 7 they are exact."""
+    shift = np.maximum(np.frexp(counts)[1] - 3, 0)
+    return shift * 8 + (counts >> shift)
+
+
+def _decode(codes: np.ndarray) -> np.ndarray:
+    """The middle of the counts that have each code."""
+    shift = codes >> 3
+    return ((codes & 7) * 2.0**shift) + (2.0**shift - 1) / 2
+
+
+def size_class(contexts: np.ndarray) -> np.ndarray:
+    """Contexts by frequency: 0 for unseen ones, then one class for each power of two."""
+    return np.frexp(contexts)[1]
+
+
+def mixture_weights(context: np.ndarray, pair: np.ndarray, word: np.ndarray, n: np.ndarray, tokens: int, distinct: int) -> np.ndarray:
+    """Weights (bigram, unigram, uniform) for each size class of contexts.
+
+    Row ``i`` stands for ``n[i]`` training tokens, with the counts of their context,
+    pair and word in the rest of the training text.
     """
-    size = np.log2(np.maximum(contexts, 1)).astype(np.int64)
-    group = size[context]
-    estimates = np.stack([
-        np.maximum(cell - 1, 0) / np.maximum(contexts[context] - 1, 1),
-        np.maximum(total - 1, 0) / max(tokens - 1, 1),
-        np.full(len(n), 1 / (distinct + 1)),
-    ], 1)
-    weights = np.full((size.max() + 1, 3), 1 / 3)
+    group = size_class(context)
+    estimates = np.stack([pair / np.maximum(context, 1), word / max(tokens - 1, 1), np.full(len(n), 1 / (distinct + 1))], 1)
+    # One token more for each estimate keeps small classes from ruling out new words.
+    extra = np.ones((64, 3))
+    extra[0, 0] = 0
+    weights = extra / extra.sum(1, keepdims=True)
     for _ in range(EM_ROUNDS):
         shares = weights[group] * estimates
         shares *= (n / shares.sum(1))[:, None]
-        sums = np.stack([np.bincount(group, shares[:, k], len(weights)) for k in range(3)], 1)
-        weights = np.where(sums.sum(1, keepdims=True) > 0, sums / np.maximum(sums.sum(1, keepdims=True), 1e-300), 1 / 3)
-    return weights[size]
-
-
-def train(training: DataFrame, buckets: int) -> Model:
-    """Count all training texts and learn the mixture weights."""
-    found = stored(_count_cells(training, buckets).groupBy("bucket").applyInArrow(
-        lambda table: _summarise(table), "kind string, key long, n long, total long"), "word-counts")
-    size = found.where("kind = 'size'").agg(F.sum("n"), F.sum("total")).first()
-    tokens, distinct = size[0] or 0, size[1] or 0
-    sums = found.where("kind in ('context', 'held')").groupBy("kind", "key").agg(F.sum("n").alias("n")).toPandas()
-    contexts = np.zeros(1 << CONTEXT_BITS, np.int64)
-    of = sums[sums["kind"] == "context"]
-    contexts[of["key"].to_numpy(np.int64)] = of["n"].to_numpy(np.int64)
-    held = sums[sums["kind"] == "held"]
-    key = held["key"].to_numpy(np.int64)
-    weights = mixture_weights(key >> 32, 2 ** ((key >> 16 & 0xFFFF) / STEPS), 2 ** ((key & 0xFFFF) / STEPS), held["n"].to_numpy(np.int64), contexts, tokens, distinct)
-    cells = found.where((F.col("kind") == "cell") & (F.col("total") * FREQUENT_SHARE >= tokens)).select("key", "n", "total").toPandas()
-    keys = cells["key"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    keys = keys[order]
-    starts, _ = _runs(keys & ~_CONTEXT)
-    return Model(tokens, distinct, contexts, weights, keys[starts] & ~_CONTEXT, cells["total"].to_numpy(np.int64)[order][starts], keys, cells["n"].to_numpy(np.int64)[order])
-
-
-def _logs(model: Model, context: np.ndarray, cell: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """log10 of count + smoothing, and of the model's probability, for each token."""
-    weights = model.weights[context]
-    mixed = (weights[:, 0] * cell / np.maximum(model.contexts[context], 1) + weights[:, 1] * total / max(model.tokens, 1) + weights[:, 2] / (model.distinct + 1))
-    return np.log10(total + SMOOTHING), np.log10(np.maximum(mixed, 1e-300))
-
-
-def _lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each wanted value stands in sorted ``keys``, and whether it does."""
-    if not len(keys):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
-
-
-_TEXT = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double"
-_PART = f"{_TEXT}, block long, rows binary, knowns binary, bases binary, scores binary"
-_PACKED = {"rows": np.int64, "knowns": np.int64, "bases": np.float64, "scores": np.float64}
-#: Texts whose sums from the buckets are added up together.
-BLOCK_BITS = 12
-_SPREAD = "bucket int, held_out boolean, cells binary, rows binary, row long, doc_id long, n_tokens long, n_known long, base double, score double"
-
-
-def score(documents: DataFrame, model: Model, buckets: int) -> DataFrame:
-    """Score ``documents`` (doc_id, text, held_out) with a model of those not held out."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    spread_schema = pa.schema([
-        ("bucket", pa.int32()), ("held_out", pa.bool_()), ("cells", pa.binary()), ("rows", pa.binary()), ("row", pa.int64()),
-        ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()),
-    ])
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums over frequent words for each text, and the other words by bucket."""
-        model = shared.value
-        next_row = TaskContext.get().partitionId() << 40
+        sums = extra + np.stack([np.bincount(group, shares[:, k], len(extra)) for k in range(3)], 1)
+        weights = sums / sums.sum(1, keepdims=True)
+    return weights
+
+
+def train(counted: DataFrame) -> Model:
+    """Learn the mixture weights from all training tokens of ``count_tokens``."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, distinct = np.zeros(0), np.zeros(0)
+        keys = np.zeros(0, np.int64)
         for batch in batches:
-            texts = batch.num_rows
-            cells, bounds = token_cells(batch.column(1))
-            text = np.repeat(np.arange(texts), np.diff(bounds))
-            at, often = _lookup(model.frequent, cells & ~_CONTEXT)
-            some = cells[often]
-            cell_at, seen = _lookup(model.cells, some)
-            base, mixed = _logs(model, (some & _CONTEXT).astype(np.int64), np.where(seen, model.cell_counts[cell_at] if len(model.cells) else 0, 0), model.totals[at[often]])
-            rows = np.arange(next_row, next_row + texts)
-            next_row += texts
+            if not len(batch):
+                continue
+            context, pair, word, _ = _counts(batch)
+            found = _code(context - 1) << 18 | _code(pair - 1) << 9 | _code(word - 1)
+            keys, place = np.unique(np.concatenate([keys, found]), return_inverse=True)
+            n = np.bincount(place, np.concatenate([n, np.ones(len(found))]))
+            # Every word's tokens add up to 1, so this counts distinct words.
+            distinct = np.bincount(place, np.concatenate([distinct, 1 / word]))
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n, pa.float64()), pa.array(distinct, pa.float64())], ["key", "n", "distinct"])
+
+    sums = (counted.where("not held_out").select("word_counts", "pair_counts").transform(map_batches, add_up, "key long, n double, distinct double")
+            .groupBy("key").agg(F.sum("n").alias("n"), F.sum("distinct").alias("distinct")).toPandas())
+    key, n = sums["key"].to_numpy(np.int64), sums["n"].to_numpy(np.float64)
+    tokens, distinct = round(n.sum()), round(sums["distinct"].sum())
+    return Model(tokens, distinct, mixture_weights(_decode(key >> 18), _decode(key >> 9 & 511), _decode(key & 511), n, tokens, distinct))
+
+
+def score(counted: DataFrame, model: Model) -> DataFrame:
+    """Score the texts of ``count_tokens``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            context, pair, word, lengths = _counts(batch)
+            weights = model.weights[size_class(context)]
+            mixed = weights[:, 0] * pair / np.maximum(context, 1) + weights[:, 1] * word / max(model.tokens, 1) + weights[:, 2] / (model.distinct + 1)
+            base = (word + SMOOTHING) / (model.tokens + SMOOTHING * (model.distinct + 1))
+            starts = np.cumsum(lengths) - lengths
             yield pa.RecordBatch.from_arrays([
-                pa.array((rows % buckets).astype(np.int32)), batch.column(2), pa.nulls(texts, pa.binary()), pa.nulls(texts, pa.binary()), pa.array(rows),
-                batch.column(0).cast(pa.int64()), pa.array(np.diff(bounds)), pa.array(np.bincount(text[often], minlength=texts)),
-                pa.array(np.bincount(text[often], base, texts)), pa.array(np.bincount(text[often], mixed, texts)),
-            ], schema=spread_schema)
-            held = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)[text[~often]]
-            cells, row, place = cells[~often], rows[text[~often]], _buckets(cells[~often], buckets) * 2 + held
-            order = np.argsort(place, kind="stable")
-            cells, row = cells[order], row[order]
-            cuts = np.searchsorted(place[order], np.arange(2 * buckets + 1))
-            found = [{"bucket": k // 2, "held_out": bool(k % 2), "cells": cells[a:b].tobytes(), "rows": row[a:b].tobytes()} for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
-            if found:
-                yield pa.RecordBatch.from_pylist(found, spread_schema)
-
-    def meet(table: pa.Table) -> pa.Table:
-        """Count a bucket's training tokens, score all its tokens, and add up by text."""
-        model = shared.value
-        packed = pa.compute.is_valid(table["cells"])
-        texts = table.filter(pa.compute.invert(packed)).select(_names(_TEXT))
-        table = table.filter(packed)
-        cells, rows = _joined(table["cells"], np.uint64), _joined(table["rows"], np.int64)
-        trained = np.repeat(~table["held_out"].to_numpy().astype(bool), [len(x) // 8 for x in table["cells"].to_pylist()])
-        order = np.argsort(cells)
-        cells, rows, trained = cells[order], rows[order], trained[order]
-        _, cell = _runs(cells)
-        _, word = _runs(cells & ~_CONTEXT)
-        total = np.bincount(word, trained)[word] if len(word) else np.zeros(0)
-        base, mixed = _logs(model, (cells & _CONTEXT).astype(np.int64), np.bincount(cell, trained)[cell] if len(cell) else np.zeros(0), total)
-        rows, place = np.unique(rows, return_inverse=True)
-        n = len(rows)
-        sums = [rows, np.bincount(place, total > 0, n).astype(np.int64), np.bincount(place, base, n), np.bincount(place, mixed, n)]
-        blocks = rows >> BLOCK_BITS
-        starts, _ = _runs(blocks)
-        packed_sums = {name: pa.array([part.tobytes() for part in np.split(values, starts[1:])] if n else [], pa.binary()) for name, values in zip(_PACKED, sums, strict=True)}
-        texts = texts.append_column("block", pa.array(texts["row"].to_numpy() >> BLOCK_BITS))
-        return pa.concat_tables([texts, pa.table({"block": pa.array(blocks[starts])} | packed_sums)], promote_options="default").select(_names(_PART))
-
-    def add_up(table: pa.Table) -> pa.Table:
-        """Add the buckets' sums to the texts of one block."""
-        is_text = pa.compute.is_valid(table["row"])
-        texts, packed = table.filter(is_text).sort_by("row"), table.filter(pa.compute.invert(is_text))
-        place = np.searchsorted(texts["row"].to_numpy(), _joined(packed["rows"], np.int64))
-        for name, part in (("n_known", "knowns"), ("base", "bases"), ("score", "scores")):
-            more = np.bincount(place, _joined(packed[part], _PACKED[part]), len(texts))
-            total = texts[name].to_numpy() + more
-            texts = texts.set_column(texts.schema.get_field_index(name), name, pa.array(total.astype(np.int64) if name == "n_known" else total))
-        return texts.select(_names(_TEXT))
-
-    parts = documents.select("doc_id", "text", "held_out").transform(map_batches, spread, _SPREAD).groupBy("bucket").applyInArrow(lambda table: meet(table), _PART)
-    smallest = float(np.log10(model.tokens + SMOOTHING * (model.distinct + 1)))
-    return parts.groupBy("block").applyInArrow(lambda table: add_up(table), _TEXT).select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") - F.col("n_tokens") * smallest).alias("base_score"), "score",
-    )
-
-
-def _names(schema: str) -> list[str]:
-    return [field.split()[0] for field in schema.split(", ")]
+                batch.column("doc_id"), batch.column("held_out"), pa.array(lengths, pa.int64()), pa.array(np.add.reduceat((word > 0).astype(np.int64), starts)),
+                pa.array(np.full(len(batch), model.tokens)), pa.array(np.add.reduceat(np.log10(base), starts)), pa.array(np.add.reduceat(np.log10(np.maximum(mixed, 1e-300)), starts)),
+            ], ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    kind = dict(counted.dtypes)["doc_id"]
+    return counted.transform(map_batches, run, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def score_corpus(documents: DataFrame, held_out: F.Column) -> DataFrame:
@@ -303,10 +221,8 @@ def score_corpus(documents: DataFrame, held_out: F.Column) -> DataFrame:
     train_tokens, base_score (smoothed unigrams) and score (this model), both as
     log10 of the whole text's probability.
     """
-    documents = documents.select("doc_id", "text", held_out.alias("held_out"))
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 1 + size // BUCKET_BYTES
-    return score(documents, train(documents.where("not held_out"), buckets), buckets)
+    counted = stored(count_tokens(documents.select("doc_id", "text", F.coalesce(held_out, F.lit(True)).alias("held_out"))), "token-counts")
+    return score(counted, train(counted))
 
 
 def corpus_scores(spark: SparkSession, data_dir: str) -> DataFrame:
