@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -167,6 +168,17 @@ def test_license_phrases_and_templates(spark):
     assert [(got[k].n_words, got[k].labels, got[k].score) for k in (3, 4)] == [(0, "", 0.0), (2, "", 0.0)]
 
 
+def test_wrapped_license_notices_and_full_texts(spark):
+    bsd = "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided"
+    mpl = "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. */"
+    mit = "\n".join(textwrap.wrap(dict(reversed(license_scan.FULL_TEXTS))["mit"], 60))
+    short = "Released under the\n\nMIT-License\nReleased under the MIT License"
+    rows = [(1, f"import os\n{bsd}"), (2, mpl), (3, f"Copyright\n\n{mit}\nprint(1)"), (4, short), (5, bsd.split("\n")[0]), (6, "modification, are permitted")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: [(hit.line, hit.label) for hit in r.template_lines] for r in license_scan.scan(docs, license_scan.order_templates(docs)).collect()}
+    assert got == {1: [(1, "bsd")], 2: [(0, "mpl-2")], 3: [(2, "mit")], 4: [(0, "mit"), (3, "mit")], 5: [], 6: []}
+
+
 def test_classifiers_on_held_out_rows(spark):
     """Held-out accuracy on the shared tables' labelled documents."""
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -1,12 +1,14 @@
 """License notices in texts, by phrases and by similarity to templates.
 
-An exact containment join of text blocks (lines) with license templates: a block
-gets a template's label when it has at least ``percent`` per cent of the
-template's distinct words.  Template words are ordered by how rare they are in
-the whole corpus.  A block that contains enough of a template must have one of
-the rarest ``size - needed + 1`` words, so only those words are looked up;
-blocks with too few words, or too few words left after the first match, are
-dropped before they are compared.
+An exact containment join of text blocks with license templates: a block gets a
+template's label when it has at least ``percent`` per cent of the template's
+distinct words.  A block starts at any line and has all lines that a notice as
+long as the template can reach from there, so notices may be wrapped anywhere.
+
+Template words are ordered by how rare they are in the whole corpus.  A block that
+contains enough of a template must have one of the rarest ``size - needed + 1``
+words, and ``needed`` words of the template in all; running counts of both drop
+nearly all blocks before they are compared.
 
 Phrases are found too, wherever their words stand one after another.
 
@@ -33,7 +35,40 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-#: Customary one-line license notices.
+#: License texts and file headers of several sentences, without names and years.
+FULL_TEXTS = [
+    ("mit", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+        associated documentation files (the "Software"), to deal in the Software without restriction, including without
+        limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
+        Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+        The above copyright notice and this permission notice shall be included in all copies or substantial portions of
+        the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+        NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO
+        EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN
+        ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR
+        OTHER DEALINGS IN THE SOFTWARE."""),
+    ("bsd", """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+        that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice,
+        this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above
+        copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
+        materials provided with the distribution."""),
+    ("isc", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+        hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""),
+    ("apache-2", """you may not use this file except in compliance with the License. You may obtain a copy of the License
+        at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software
+        distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND,
+        either express or implied. See the License for the specific language governing permissions and limitations under
+        the License."""),
+    ("gpl", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
+        Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)
+        any later version."""),
+    ("lgpl", """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser
+        General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at
+        your option) any later version."""),
+    ("unlicense", """Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in
+        source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means."""),
+]
+#: Customary short license notices, and the texts above.
 TEMPLATES = [
     ("mit", "Released under the MIT License"),
     ("apache-2", "Licensed under the Apache License, Version 2.0"),
@@ -48,6 +83,7 @@ TEMPLATES = [
     ("cc0", "To the extent possible under law, the author has waived all copyright to this work"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
     ("all-rights-reserved", "Copyright. All rights reserved"),
+    *FULL_TEXTS,
 ]
 PERCENT = 90
 
@@ -58,6 +94,7 @@ class Template(NamedTuple):
     label: str
     ordered: np.ndarray
     needed: int
+    length: int
 
     @property
     def prefix(self) -> np.ndarray:
@@ -67,8 +104,9 @@ class Template(NamedTuple):
 
 def order_templates(documents: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, percent: int = PERCENT) -> list[Template]:
     """Order every template's words by their frequency in all texts."""
-    sets = [(label, np.unique(np.array(hash_of(text, ALPHANUMERIC), np.uint64))) for label, text in templates]
-    vocabulary = np.unique(np.concatenate([s for _, s in sets]))
+    coded = [(label, np.array(hash_of(text, ALPHANUMERIC), np.uint64)) for label, text in templates]
+    sets = [(label, np.unique(text), len(text)) for label, text in coded]
+    vocabulary = np.unique(np.concatenate([s for _, s, _ in sets]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(vocabulary) + 1, np.int64)
@@ -80,7 +118,7 @@ def order_templates(documents: DataFrame, templates: list[tuple[str, str]] = TEM
     counts = np.zeros(len(vocabulary), np.int64)
     for row in found:
         counts[row["word"]] = row["n"]
-    return [Template(label, s[np.lexsort((s, counts[np.searchsorted(vocabulary, s)]))], -(-percent * len(s) // 100)) for label, s in sets]
+    return [Template(label, s[np.lexsort((s, counts[np.searchsorted(vocabulary, s)]))], -(-percent * len(s) // 100), length) for label, s, length in sets]
 
 
 def _places(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
@@ -89,40 +127,68 @@ def _places(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
     return np.where(vocabulary[at] == hashes, at, len(vocabulary))
 
 
-def matching_templates(block: np.ndarray, templates: list[Template]) -> dict[int, float]:
-    """The templates that a block of words contains, with the shares that it has."""
-    found = {}
-    distinct = np.unique(block)
+def _running(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(values)])
+
+
+def notices(hashes: np.ndarray, bounds: np.ndarray, lines: np.ndarray, templates: list[Template]) -> Iterator[tuple[int, int, float]]:
+    """Blocks that contain enough of a template: first word, template number and share.
+
+    ``lines`` has the line number of every word; text ``i`` owns the words from
+    ``bounds[i]`` to ``bounds[i + 1]``.  Blocks of one template do not overlap.
+    """
+    if not len(hashes):
+        return
+    vocabulary = np.unique(np.concatenate([t.ordered for t in templates]))
+    places = _places(hashes, vocabulary)
+    new = np.ones(len(hashes), bool)
+    new[1:] = lines[1:] != lines[:-1]
+    new[bounds[bounds < len(hashes)]] = True
+    starts, line = np.flatnonzero(new), np.cumsum(new) - 1
+    ends = np.append(starts[1:], len(hashes))
+    text_ends = bounds[np.searchsorted(bounds, starts, "right")]
     for k, template in enumerate(templates):
-        if len(distinct) < template.needed:
-            continue
-        has = np.isin(template.ordered, distinct)
-        first = int(np.argmax(has)) if has.any() else len(has)
-        if len(has) - first >= template.needed and has.sum() >= template.needed:
-            found[k] = float(has.mean())
-    return found
+        rare, known = np.zeros(len(vocabulary) + 1, bool), np.zeros(len(vocabulary) + 1, bool)
+        rare[np.searchsorted(vocabulary, template.prefix)] = True
+        known[np.searchsorted(vocabulary, template.ordered)] = True
+        reach = ends[line[np.minimum(ends + template.length - 1, text_ends) - 1]]
+        n_rare, n_known = _running(rare[places]), _running(known[places])
+        likely = (n_rare[reach] > n_rare[starts]) & (n_known[reach] - n_known[starts] >= template.needed)
+        done = 0
+        for at in np.flatnonzero(likely).tolist():
+            low, high = int(starts[at]), int(reach[at])
+            if low < done:
+                continue
+            own, first = np.unique(places[low:high][known[places[low:high]]], return_index=True)
+            if len(own) < template.needed:
+                continue
+            # The block ends where its last new word stands.  It starts here only if this line adds a word.
+            last = int(ends[line[low + np.flatnonzero(known[places[low:high]])[first.max()]]])
+            later = places[int(ends[at]) : last]
+            if len(np.unique(later[known[later]])) < len(own):
+                done = last
+                yield low, k, len(own) / len(template.ordered)
 
 
 def scan(documents: DataFrame, templates: list[Template], phrases: dict[str, str] = PHRASES) -> DataFrame:
     """Per document: word count, phrase places, labels, and a score from 0 to 1.
 
     The score is 1 with a phrase, else the largest share of a template that a
-    line has, else 0.  ``template_lines`` has each matching line's number (from
-    0) and label.
+    block has, else 0.  ``template_lines`` has the number (from 0) of each matching
+    block's first line, and its label.
     """
     coded = [(np.array(hash_of(phrase, ALPHANUMERIC), np.uint64), label) for phrase, label in phrases.items()]
-    rare = np.unique(np.concatenate([t.prefix for t in templates]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _scan_batch(batch, coded, templates, rare)
+            yield _scan_batch(batch, coded, templates)
 
     kind = dict(documents.dtypes)["doc_id"]
     return documents.select("doc_id", "text").transform(map_batches,
         run, f"doc_id {kind}, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double, template_lines array<struct<line: long, label: string>>")
 
 
-def _scan_batch(batch: pa.RecordBatch, phrases: list[tuple[np.ndarray, str]], templates: list[Template], rare: np.ndarray) -> pa.RecordBatch:
+def _scan_batch(batch: pa.RecordBatch, phrases: list[tuple[np.ndarray, str]], templates: list[Template]) -> pa.RecordBatch:
     found = words(batch.column(1), ALPHANUMERIC)
     rows = len(batch)
     text = np.repeat(np.arange(rows), np.diff(found.bounds))
@@ -149,18 +215,11 @@ def _scan_batch(batch: pa.RecordBatch, phrases: list[tuple[np.ndarray, str]], te
     breaks = np.flatnonzero(data == 10)
     lines = np.searchsorted(breaks, found.starts)
     more, score, hits = [set(b) for b in base], has.astype(np.float64), [[] for _ in range(rows)]
-    done = (-1, -1)
-    for at in np.flatnonzero(_places(found.hashes, rare) < len(rare)).tolist():
-        doc, line = int(text[at]), int(lines[at])
-        if (doc, line) == done:
-            continue
-        done = (doc, line)
-        low = max(int(np.searchsorted(lines, line)), int(found.bounds[doc]))
-        high = min(int(np.searchsorted(lines, line, "right")), int(found.bounds[doc + 1]))
-        for k, share in matching_templates(found.hashes[low:high], templates).items():
-            more[doc].add(templates[k].label)
-            score[doc] = max(score[doc], share)
-            hits[doc].append({"line": line - int(np.searchsorted(breaks, offsets[doc])), "label": templates[k].label})
+    for at, k, share in notices(found.hashes, found.bounds, lines, templates):
+        doc = int(text[at])
+        more[doc].add(templates[k].label)
+        score[doc] = max(score[doc], share)
+        hits[doc].append({"line": int(lines[at] - np.searchsorted(breaks, offsets[doc])), "label": templates[k].label})
     return pa.RecordBatch.from_arrays([
         batch.column(0), pa.array(np.diff(found.bounds)), pa.array(n_base), pa.array(first_word, mask=~has), pa.array(last_word, mask=~has),
         pa.array([",".join(sorted(b)) for b in base]), pa.array([",".join(sorted(b)) for b in more]), pa.array(score),
