@@ -66,6 +66,22 @@ def test_near_duplicates_match_all_pairs(docs, size, percent):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_all_links_between_different_sets_are_listed(docs, monkeypatch):
+    monkeypatch.setattr(shingle_join, "SETS_TOGETHER", 4)
+    monkeypatch.setattr(shingle_join, "SHINGLES_TOGETHER", 50)
+    sets = {}
+    for row in docs.where("doc_id is not null").collect():
+        words = words_of((row.text or "").translate(LOWER))
+        sets[row.doc_id] = frozenset(zip(*(words[k:] for k in range(3)), strict=False)) if len(words) >= 3 else frozenset([tuple(words)] if words else [])
+    first = {s: min(i for i in sets if sets[i] == s) for s in sets.values() if s}
+    want = {(i, j) for a, i in first.items() for b, j in first.items() if a != b and 100 * len(a & b) >= 90 * len(a | b)}
+    assert len(want) > 50
+    assert sorted(tuple(r) for r in shingle_join.links(docs, 3, 90).collect()) == sorted(want)
+    counts = collections.Counter(i for i, _ in want)
+    got = {r.doc_id: r.n_links for r in shingle_join.near_duplicates_with_links(docs, 3, 90).where("doc_id is not null").collect()}
+    assert got == {i: counts[first[s]] if s else 0 for i, s in sets.items()}
+
+
 def test_one_of_each_group_stays(docs):
     kept = shingle_join.keep_one_of_each(docs)
     assert kept.columns == docs.columns

@@ -15,6 +15,9 @@ similar to all the rest.  Only pairs that are still in different components
 after that are listed and compared.  Links inside a component that is already
 known to be connected cannot change it.
 
+All links lie inside components.  Where they are asked for, each component's sets
+are compared with each other, block by block.
+
 Rules for odd rows: null text and text without words have an empty set, which
 links with nothing; such a document is its own component.  A text of fewer words
 than a shingle is one shingle of all its words.  Documents with a null id take
@@ -53,6 +56,9 @@ SHARES_ANOTHER = 0.25
 HUBS = 2
 #: Shared shingles that a pair of nodes from different components must have to be compared.
 MATCHES_ACROSS = 2
+#: Sets of one block, and shingles that are compared at a time.
+SETS_TOGETHER = 256
+SHINGLES_TOGETHER = 4096
 #: Words of 64 bits in the filter that says which sets must be fetched.
 FILTER_WORDS = 1 << 18
 
@@ -215,11 +221,8 @@ def _candidates(sharing: DataFrame, needed: Column) -> DataFrame:
     return stored(pairs.where("shared >= needed").select(F.col("set_key_a").alias("a"), F.col("set_key_b").alias("b")), "candidate-pairs")
 
 
-def near_duplicates(documents: DataFrame, shingle_size: int = 5, percent: int = 80) -> DataFrame:
-    """Per document: set size and the smallest id that links lead to.
-
-    Returns (doc_id, n_shingles, component_id), one row for each input row.
-    """
+def _named_nodes(documents: DataFrame, shingle_size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The index of all documents, and each node's smallest id, component and component's smallest id."""
     index = stored(_index(documents, common_shingles(documents, shingle_size), shingle_size, percent), "shingle-index")
     nodes = stored(index.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix")), "nodes")
@@ -254,9 +257,69 @@ def near_duplicates(documents: DataFrame, shingle_size: int = 5, percent: int =
 
     named = nodes.select("set_key", "first_id").join(components.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     lowest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    names = named.join(lowest, "component").select("set_key", "component_id")
-    return (index.select("doc_id", "n_shingles", "set_key").join(names, "set_key", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+    return index, named.join(lowest, "component").select("set_key", "first_id", "component", "component_id")
+
+
+def _with_components(index: DataFrame, names: DataFrame) -> DataFrame:
+    return (index.select("doc_id", "n_shingles", "set_key").join(names.select("set_key", "component_id"), "set_key", "left")
+            .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))))
+
+
+def near_duplicates(documents: DataFrame, shingle_size: int = 5, percent: int = 80) -> DataFrame:
+    """Per document: set size and the smallest id that links lead to.
+
+    Returns (doc_id, n_shingles, component_id), one row for each input row.
+    """
+    return _with_components(*_named_nodes(documents, shingle_size, percent)).select("doc_id", "n_shingles", "component_id")
+
+
+def _compare(table: pa.Table, percent: int) -> pa.Table:
+    """The links between two blocks of sets, or inside one."""
+    sets, block = table["shingles"].combine_chunks(), table["block"].to_numpy()
+    sizes = np.diff(sets.offsets.to_numpy())
+    row = np.repeat(np.arange(len(sets)), sizes)
+    distinct, place = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    both = np.zeros((len(sets), len(sets)))
+    for low in range(0, len(distinct), SHINGLES_TOGETHER):
+        some = (place >= low) & (place < low + SHINGLES_TOGETHER)
+        has = np.zeros((len(sets), min(SHINGLES_TOGETHER, len(distinct) - low)), np.float32)
+        has[row[some], place[some] - low] = 1
+        both += has @ has.T
+    linked = 100 * both >= percent * (sizes[:, None] + sizes - both)
+    np.fill_diagonal(linked, False)
+    if table["low"][0] != table["high"][0]:
+        linked &= block[:, None] != block
+    offsets = np.concatenate([[0], np.cumsum(linked.sum(1))]).astype(np.int32)
+    others = table["first_id"].combine_chunks().take(pa.array(np.nonzero(linked)[1]))
+    return pa.table({"set_key": table["set_key"], "first_id": table["first_id"], "linked": pa.ListArray.from_arrays(pa.array(offsets), others)})
+
+
+def _links(documents: DataFrame, names: DataFrame, shingle_size: int, percent: int) -> DataFrame:
+    """Rows (set_key, first_id, linked); a node's rows together have the first ids of all nodes linked to it."""
+    groups = names.groupBy("component").agg(F.count("*").alias("nodes")).where("nodes > 1")
+    members = stored(names.join(groups, "component").select("set_key", "first_id", "component", F.ceil(F.col("nodes") / SETS_TOGETHER).alias("blocks")), "grouped-nodes")
+    placed = (members.join(_sets_of(documents, members.select("set_key"), shingle_size), "set_key")
+              .withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+    return placed.select("set_key", "first_id", "shingles", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).groupBy(
+        "component", "low", "high").applyInArrow(lambda table: _compare(table, percent), "set_key long, first_id long, linked array<long>")
+
+
+def links(documents: DataFrame, shingle_size: int = 5, percent: int = 80) -> DataFrame:
+    """All links between different shingle sets, as (doc_id, linked_id) in both directions.
+
+    Documents with equal sets are one node, named by their smallest id.
+    """
+    _, names = _named_nodes(documents, shingle_size, percent)
+    return _links(documents, stored(names, "named-nodes"), shingle_size, percent).select(F.col("first_id").alias("doc_id"), F.explode("linked").alias("linked_id"))
+
+
+def near_duplicates_with_links(documents: DataFrame, shingle_size: int = 5, percent: int = 80) -> DataFrame:
+    """``near_duplicates``, and n_links: how many other shingle sets each document's set is linked to."""
+    index, names = _named_nodes(documents, shingle_size, percent)
+    names = stored(names, "named-nodes")
+    counts = _links(documents, names, shingle_size, percent).groupBy("set_key").agg(F.sum(F.size("linked")).alias("n_links"))
+    return _with_components(index, names).join(counts, "set_key", "left").select("doc_id", "n_shingles", "component_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def keep_one_of_each(documents: DataFrame, shingle_size: int = 5, percent: int = 80) -> DataFrame:
@@ -276,5 +339,5 @@ def keep_one_of_each(documents: DataFrame, shingle_size: int = 5, percent: int =
 
 
 def three_word_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Components of documents whose three-word shingles agree to 90 per cent or more."""
-    return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"), shingle_size=3, percent=90)
+    """Components and links of documents whose three-word shingles agree to 90 per cent or more."""
+    return near_duplicates_with_links(spark.read.parquet(f"{data_dir}/documents.parquet"), shingle_size=3, percent=90)
