@@ -8,8 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-#: Rows that a task hands over to Python at a time; texts are long rows.
+#: Rows, and bytes, that a task hands over to Python at a time; texts are long rows.
 ROWS_PER_BATCH = 1_000
+BYTES_PER_BATCH = 4 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,10 +31,20 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def map_batches(frame: DataFrame, function: Callable, schema: str | T.StructType) -> DataFrame:
-    """``mapInArrow`` in batches of ``ROWS_PER_BATCH`` rows, which bounds the memory of tasks.
+def bound_batches(spark: SparkSession) -> None:
+    """Bound what Python functions get at a time, and so the memory of tasks.
 
-    This sets the session's ``spark.sql.execution.arrow.maxRecordsPerBatch``.
+    Spark reads these settings when a job starts, after the library has returned
+    its DataFrame, so they stay set in the session.  Smaller values are kept.
     """
-    frame.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
+    for name, most in (("maxRecordsPerBatch", ROWS_PER_BATCH), ("maxBytesPerBatch", BYTES_PER_BATCH)):
+        setting = f"spark.sql.execution.arrow.{name}"
+        now = int(spark.conf.get(setting).removesuffix("b"))
+        if not 0 < now <= most:
+            spark.conf.set(setting, str(most))
+
+
+def map_batches(frame: DataFrame, function: Callable, schema: str | T.StructType) -> DataFrame:
+    """``mapInArrow`` with batches of bounded size."""
+    bound_batches(frame.sparkSession)
     return frame.mapInArrow(function, schema)
