@@ -115,7 +115,10 @@ def test_language_model_base_score_is_exact(docs):
         assert got[i].score < 0
 
 
-def test_language_model_counts_real_word_pairs(docs):
+@pytest.mark.parametrize(("group_bytes", "fan_out"), [(4_000_000, 256), (20_000, 3), (20_000, 2)])
+def test_language_model_counts_real_word_pairs(docs, monkeypatch, group_bytes, fan_out):
+    monkeypatch.setattr(interpolated_lm, "GROUP_BYTES", group_bytes)
+    monkeypatch.setattr(interpolated_lm, "FAN_OUT", fan_out)
     some = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).withColumn("held_out", F.col("doc_id") % 3 == 0)
     tokens = {r.doc_id: [None, *words_of((r.text or "").translate(LOWER)), None] for r in some.collect()}
     trained = [t for i, t in tokens.items() if i % 3]

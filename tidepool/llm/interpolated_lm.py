@@ -9,9 +9,11 @@ only the last two estimates are mixed.
 
 Counting: texts are dealt into groups.  A group adds up its own words and word
 pairs and asks for the total of each once, so a frequent word or pair costs no
-more than a rare one.  Buckets of words and pairs add up what all groups have, and
-answer with the totals in the order of the questions.  Words and pairs are 63-bit
-hashes.
+more than a rare one.  Ranges of words and pairs add up what all groups have, and
+answer with the totals in the order of the questions.  A group addresses ``FAN_OUT``
+ranges at most.  With more text than that many tasks can add up, tasks in between
+merge the questions of some groups and pass them on to finer ranges, so the number
+of messages grows in step with the text.  Words and pairs are 63-bit hashes.
 
 Rules for odd rows: null text is empty and has only its end token.  A document
 with a null id is held out.  Repeated rows are counted and returned each time.
@@ -33,7 +35,9 @@ from tidepool.llm.storage import map_batches, stored
 from tidepool.llm.words import hash_of, windows, words
 
 #: Bytes of text that a task counts together.
-GROUP_BYTES = 12_000_000
+GROUP_BYTES = 4_000_000
+#: Most ranges of keys that a task sends messages to.
+FAN_OUT = 256
 EM_ROUNDS = 50
 SMOOTHING = 0.1
 
@@ -67,21 +71,28 @@ def _distinct(of_words: np.ndarray, of_pairs: np.ndarray) -> np.ndarray:
     return np.sort(np.concatenate([np.unique(of_words), np.unique(of_pairs)]))
 
 
-def _ask(texts: pa.Table, buckets: int) -> pa.Table:
-    """A group's distinct keys in ascending order, by bucket, and how often its training texts have them."""
+def _messages(unit: int, keys: np.ndarray, counts: np.ndarray, ranges: int) -> pa.Table:
+    """Ascending keys and their counts, one row for each of ``ranges`` equal ranges of keys that has some."""
+    place = (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+    starts = np.flatnonzero(np.diff(place, prepend=place[:1] + np.uint64(1)))
+    ends = np.r_[starts[1:], len(keys)]
+    return pa.table({
+        "unit": pa.array(np.full(len(starts), unit, np.int64)), "range": pa.array(place[starts].astype(np.int64)),
+        "keys": pa.array([_packed(keys[a:b]) for a, b in zip(starts, ends, strict=True)], pa.binary()),
+        "counts": pa.array([_packed(counts[a:b]) for a, b in zip(starts, ends, strict=True)], pa.binary()),
+    })
+
+
+def _ask(texts: pa.Table, ranges: int) -> pa.Table:
+    """A group's distinct keys, and how often its training texts have them."""
     of_words, of_pairs, bounds = token_keys(texts["text"])
     keys = _distinct(of_words, of_pairs)
     trained = np.repeat(~texts["held_out"].to_numpy(), np.diff(bounds))
-    counts = np.zeros(len(keys), np.int32)
+    counts = np.zeros(len(keys), np.int64)
     for some in (of_words, of_pairs):
         own, n = np.unique(some[trained], return_counts=True)
         counts[np.searchsorted(keys, own)] = n
-    cuts = np.searchsorted((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1))
-    rows = [(k, a, b) for k, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)) if b > a]
-    return pa.table({
-        "group": pa.array([texts["group"][0].as_py()] * len(rows), pa.int64()), "bucket": pa.array([k for k, _, _ in rows], pa.int64()),
-        "keys": pa.array([_packed(keys[a:b]) for _, a, b in rows], pa.binary()), "counts": pa.array([_packed(counts[a:b]) for _, a, b in rows], pa.binary()),
-    })
+    return _messages(texts["group"][0].as_py(), keys, counts, ranges)
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -93,19 +104,58 @@ def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
     return [np.frombuffer(part, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel() for part in column.to_pylist()]
 
 
-def _answer(asked: pa.Table) -> pa.Table:
-    """The total count of every key that the groups ask one bucket for."""
+def _add_up(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
+    """Distinct keys, their summed counts, the place of each asked key among them, and where messages end."""
     parts = _unpacked(asked["keys"], np.uint64)
-    _, place = np.unique(np.concatenate(parts), return_inverse=True)
-    totals = np.bincount(place, np.concatenate(_unpacked(asked["counts"], np.int32))).astype(np.int64)[place]
-    cuts = np.cumsum([len(part) for part in parts])[:-1]
-    return pa.table({"group": asked["group"], "bucket": asked["bucket"], "totals": pa.array([_packed(part) for part in np.split(totals, cuts)], pa.binary())})
+    keys, place = np.unique(np.concatenate(parts), return_inverse=True)
+    sums = np.bincount(place, np.concatenate(_unpacked(asked["counts"], np.int64))).astype(np.int64)
+    return keys, sums, place, np.cumsum([len(part) for part in parts])[:-1].tolist()
+
+
+def _reply(asked: pa.Table, totals: np.ndarray, cuts: list[int]) -> pa.Table:
+    return pa.table({"unit": asked["unit"], "range": asked["range"], "totals": pa.array([_packed(part) for part in np.split(totals, cuts)], pa.binary())})
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """The total count of every key that is asked of one range."""
+    _, sums, place, cuts = _add_up(asked)
+    return _reply(asked, sums[place], cuts)
+
+
+def _pass_on(asked: pa.Table, ranges: int) -> pa.Table:
+    """The questions of several tasks as one, to finer ranges."""
+    keys, sums, _, _ = _add_up(asked)
+    return _messages(asked["merged"][0].as_py(), keys, sums, ranges)
+
+
+def _pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+    """The answers to a merged question, for each task that asked."""
+    _, _, place, cuts = _add_up(asked)
+    return _reply(asked, _totals(answers)[place], cuts)
+
+
+def _totals(answers: pa.Table) -> np.ndarray:
+    """The totals of one task's keys, in ascending order of keys."""
+    return np.concatenate(_unpacked(answers.sort_by("range")["totals"], np.int64))
+
+
+def total_counts(asked: DataFrame, ranges: int, wanted: int) -> DataFrame:
+    """Answer messages that are addressed to ``ranges`` ranges, adding up in ``wanted`` ranges."""
+    reply = "unit long, range long, totals binary"
+    if ranges >= wanted:
+        return asked.groupBy("range").applyInArrow(lambda table: _answer(table), reply)
+    finer, merges = min(ranges * FAN_OUT, wanted), -(-wanted // ranges)
+    merged = F.col("range") * merges + F.pmod(F.xxhash64("unit"), F.lit(merges))
+    asked = stored(asked.withColumn("merged", merged), "count-messages")
+    passed_on = asked.groupBy("merged").applyInArrow(lambda table: _pass_on(table, finer), "unit long, range long, keys binary, counts binary")
+    answers = total_counts(passed_on, finer, wanted)
+    return asked.groupBy("merged").cogroup(answers.groupBy("unit")).applyInArrow(lambda table, found: _pass_back(table, found), reply)
 
 
 def _note(texts: pa.Table, answers: pa.Table) -> pa.Table:
     """Each text of a group with the training counts of its tokens."""
     of_words, of_pairs, bounds = token_keys(texts["text"])
-    keys, totals = _distinct(of_words, of_pairs), np.concatenate(_unpacked(answers.sort_by("bucket")["totals"], np.int64))
+    keys, totals = _distinct(of_words, of_pairs), _totals(answers)
     offsets = pa.array(bounds.astype(np.int32))
     return pa.table({"doc_id": texts["doc_id"], "held_out": texts["held_out"]} | {
         name: pa.ListArray.from_arrays(offsets, pa.array(totals[np.searchsorted(keys, some)])) for name, some in (("word_counts", of_words), ("pair_counts", of_pairs))})
@@ -119,10 +169,11 @@ def count_tokens(documents: DataFrame) -> DataFrame:
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = 1 + size // GROUP_BYTES
     dealt = documents.select("doc_id", "text", "held_out", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("group"))
-    asked = dealt.groupBy("group").applyInArrow(lambda texts: _ask(texts, groups), "group long, bucket long, keys binary, counts binary")
-    answers = asked.groupBy("bucket").applyInArrow(lambda table: _answer(table), "group long, bucket long, totals binary")
+    ranges = min(groups, FAN_OUT)
+    asked = dealt.groupBy("group").applyInArrow(lambda texts: _ask(texts, ranges), "unit long, range long, keys binary, counts binary")
+    answers = total_counts(asked, ranges, groups)
     kind = dict(documents.dtypes)["doc_id"]
-    return dealt.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(
+    return dealt.groupBy("group").cogroup(answers.groupBy("unit")).applyInArrow(
         lambda texts, found: _note(texts, found), f"doc_id {kind}, held_out boolean, word_counts array<long>, pair_counts array<long>")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 #: Rows, and bytes, that a task hands over to Python at a time; texts are long rows.
 ROWS_PER_BATCH = 1_000
-BYTES_PER_BATCH = 4 << 20
+BYTES_PER_BATCH = 1 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:

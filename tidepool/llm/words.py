@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-HASH_CHUNK_BYTES = 1 << 20
+HASH_CHUNK_BYTES = 1 << 17
 _BASE = 0x9E3779B97F4A7C15
 
 
