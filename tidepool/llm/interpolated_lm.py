@@ -35,7 +35,7 @@ from tidepool.llm.storage import map_batches, stored
 from tidepool.llm.words import hash_of, windows, words
 
 #: Bytes of text that a task counts together.
-GROUP_BYTES = 4_000_000
+GROUP_BYTES = 6_000_000
 #: Most ranges of keys that a task sends messages to.
 FAN_OUT = 256
 EM_ROUNDS = 50

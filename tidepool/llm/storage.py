@@ -27,7 +27,7 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = f"{shared_folder(spark)}/corpus-work/{label}-{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
