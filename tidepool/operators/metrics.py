@@ -10,7 +10,7 @@ mean, maximum and exact percentiles over them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_SAMPLES = 10_000
@@ -27,3 +27,31 @@ def lag_stats(df: DataFrame, observed_col: str, event_col: str, last_n: int = DE
     pcts = [F.percentile(F.col("lag_ms"), p).alias(f"p{round(p * 100)}_ms") for p in percentiles]
     return recent.agg(F.count(F.lit(1)).alias("samples"), F.min("lag_ms").alias("min_ms"),
                       F.avg("lag_ms").alias("mean_ms"), F.max("lag_ms").alias("max_ms"), *pcts)
+
+
+def closing_arrivals(arrived: DataFrame, windows: DataFrame, slide_ms: int, bound_ms: int, earliest_ms: int) -> DataFrame:
+    """For each window, the arrival that closed it; all its columns are null when nothing did.
+
+    ``arrived`` holds the received messages of a topic with ``ts_ms``,
+    ``prior_max_ms`` (the largest time of lower offsets in the partition) and
+    ``received_at``.  A partition passes a window with its first message whose
+    time is ``bound_ms`` or more after the window's end, and the last partition
+    to do so closes the window.
+
+    The first message past a window's end is one that raises its partition's
+    largest time over it.  So each message is matched only with the ends that it
+    raises that time over, mostly none, and no range join is needed.  No window
+    ends before ``earliest_ms``.
+    """
+    def last_end(time: Column) -> Column:
+        return F.floor((time - F.lit(bound_ms)) / F.lit(slide_ms)) * F.lit(slide_ms)
+
+    before = F.coalesce(last_end(F.col("prior_max_ms")), last_end(F.lit(earliest_ms)))
+    newly = (arrived.withColumns({"_from": before + F.lit(slide_ms), "_to": last_end(F.col("ts_ms"))}).where("_from <= _to")
+             .withColumn("windowEnd", F.explode(F.expr(f"sequence(_from, _to, bigint({int(slide_ms)}))"))))
+    closing = newly.groupBy("windowEnd").agg(
+        F.max_by(F.struct("partition", "offset", "ts_ms", "received_at"), F.struct("received_at", "partition")).alias("_last"))
+    return windows.join(closing, "windowEnd", "left").select(
+        "windowStart", "windowEnd", "_last.partition", "_last.offset",
+        (F.col("_last.ts_ms") - F.col("windowEnd")).alias("event_delay_ms"),
+        (F.unix_millis("_last.received_at") - F.col("windowEnd")).alias("emission_lag_ms"))

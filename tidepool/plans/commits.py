@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from tidepool.operators.cdc import with_previous_in_order
 from tidepool.plans.topics import all_archives
 from tidepool.sources.archive import distinct_messages, resume_from_positions
 from tidepool.sources.tables import load_table
+from tidepool.streaming.consumer_groups import (COMMIT_KEY, catch_up, latest_positions, outstanding_ranges,
+                                                read_commit_log, read_once)
+from tidepool.streaming.running_state import job_folder
 
-COMMIT_KEY = ["group_id", "topic", "partition"]
-POSITION_FIELDS = ["committed_offset", "commit_time", "leader_epoch", "metadata"]
 CONSUMED_TABLES = ("product_log", "reading_log")
 
 
@@ -22,9 +25,7 @@ def commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current position per group, topic and partition: the latest commit (ties to the highest offset)."""
-    latest = F.max_by(F.struct(*POSITION_FIELDS), F.struct("commit_time", "committed_offset"))
-    return (commits(spark, data_dir).groupBy(*COMMIT_KEY).agg(latest.alias("_p"))
-            .select(*COMMIT_KEY, *[F.col(f"_p.{c}").alias(c) for c in POSITION_FIELDS]))
+    return latest_positions(commits(spark, data_dir))
 
 
 def group_start_positions(spark: SparkSession, data_dir: str, group_id: str) -> DataFrame:
@@ -75,3 +76,24 @@ def commit_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
                                      "previous_offset", day)
     return (ordered.filter(F.col("committed_offset") < F.col("previous_offset"))
             .select(*COMMIT_KEY, "commit_time", "previous_offset", "committed_offset"))
+
+
+def group_catch_up(spark: SparkSession, data_dir: str, process: Callable[[DataFrame], None] = read_once,
+                   log: str | None = None, steps: int = 4) -> DataFrame:
+    """Run every group to the end of its topics; one row per group and partition with what it read.
+
+    New positions go to the commit log in the folder ``log`` while the groups
+    read, by default to a new log.  Given a log that has commits, the run
+    goes on from them.
+    """
+    log = log or job_folder(spark, "group-commits")
+    known = commits(spark, data_dir).unionByName(read_commit_log(spark, log).drop("messages"))
+    start = latest_positions(known)
+    messages = all_archives(spark, data_dir, CONSUMED_TABLES)
+    before = spark.createDataFrame(outstanding_ranges(messages, start).toArrow())
+    run = catch_up(messages, start, process, log, steps)
+    read = (read_commit_log(spark, log).where(F.col("metadata") == run).groupBy(*COMMIT_KEY)
+            .agg(F.max("committed_offset").alias("reached"), F.sum("messages").alias("messages")))
+    return before.join(read, COMMIT_KEY, "left").select(
+        *COMMIT_KEY, "start_offset", F.coalesce("reached", "start_offset").alias("committed_offset"),
+        F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages"))

@@ -17,12 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.json_decode import decode_product_strict
-from tidepool.operators.disorder import is_late, with_behind_ms
+from tidepool.operators.disorder import is_late, with_behind_ms, with_prior_max
 from tidepool.operators.enrich import apply_corrections, cache_replay, latest_per_key, lookup_join
-from tidepool.operators.metrics import lag_stats
+from tidepool.operators.metrics import closing_arrivals, lag_stats
 from tidepool.operators.running import with_moving_average, with_position
 from tidepool.operators.windows import assign_windows, buffered_window_apply, sliding_window_totals
-from tidepool.sources.archive import (BLOCK, distinct_messages, envelope, read_archive)
+from tidepool.sources.archive import BLOCK, MESSAGE_ID, distinct_messages, envelope, offset_block, read_archive
 from tidepool.sources.generate import (CATALOG_SEED, CATALOG_SIZE, product_catalog,
                                       sample_stream, sequence_source)
 from tidepool.sources.tables import load_table
@@ -305,6 +305,23 @@ def event_time_lag_percentiles(spark: SparkSession, data_dir: str,
     return lag_stats(samples, "emitted_at", "window_end", last_n)
 
 
+def window_emission_lag(spark: SparkSession, data_dir: str, size_ms: int = WINDOW_SIZE_MS,
+                        slide_ms: int = WINDOW_SLIDE_MS, bound_ms: int = LATENESS_BOUND_MS) -> DataFrame:
+    """Per sliding window, the arrival that closed it and how long after the window's end it came.
+
+    The 99th percentile of the delay is published as the observed metric
+    ``emission_lag`` when the result is read in full.
+    """
+    windows = sliding_window_totals_job(spark, data_dir, size_ms, slide_ms, bound_ms).select("windowStart", "windowEnd").distinct()
+    messages = distinct_messages(read_archive(spark, data_dir, PRODUCT_TOPIC_TABLE).select(*MESSAGE_ID, "timestamp"), keep_block=True)
+    receipts = (load_table(spark, data_dir, "product_receipts").withColumn(BLOCK, offset_block())
+                .groupBy("topic", "partition", BLOCK, "offset").agg(F.min("received_at").alias("received_at")))
+    arrived = messages.join(receipts, ["topic", "partition", BLOCK, "offset"]).withColumn("ts_ms", F.unix_millis("timestamp"))
+    earliest = read_archive(spark, data_dir, PRODUCT_TOPIC_TABLE).agg(F.min(F.unix_millis("timestamp"))).first()[0] or 0
+    lag = closing_arrivals(with_prior_max(arrived, "ts_ms"), windows, slide_ms, bound_ms, earliest)
+    return lag.observe("emission_lag", F.percentile_approx("emission_lag_ms", 0.99).alias("p99_ms"))
+
+
 MESSAGES_PER_NAME = 50
 
 

@@ -38,9 +38,6 @@ OUTPUT_SCHEMA = StructType([
     StructField("id", StringType()), StructField("count", LongType()), StructField("sum", DoubleType()),
 ])
 STATEFUL_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# Redelivered copies are recognised while the watermark (latest event time
-# minus this delay) has not passed them.  Choose it above the largest event-
-# time disorder of the topic: rows further behind are dropped as too late.
 MESSAGE_ID = ["topic", "partition", "offset"]
 
 
@@ -167,10 +164,9 @@ def sink_rows(spark: SparkSession, sink_folder: str) -> DataFrame:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set")
+    """The folder that all machines share: ``spark.checkpoint.dir``, else the warehouse folder."""
+    root = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            or spark.conf.get("spark.sql.warehouse.dir"))
     return root.removeprefix("file:")
 
 
