@@ -37,19 +37,19 @@ def test_checkpoint_archive_survives_a_restart(spark, scratch_dir):
     _append(_messages(spark, [(0, 1, b'{"a":1}'), (0, 2, None), (0, 2, None), (1, 3, b"\xffx")]), src)
     A.run_checkpoint_archive(spark, src, ckpt, out)
     # a redelivered copy of offset 1 and a new message arrive after the stop
-    _append(_messages(spark, [(0, 1, b'{"a":1}'), (1, 4, b"")]), src)
+    _append(_messages(spark, [(0, 1, b'{"a":1}'), (1, 4, b""), (1, 5, b"two\nlines\r\n")]), src)
     A.run_checkpoint_archive(spark, src, ckpt, out)
-    lines = sorted(r.value for r in spark.read.text(out).collect())
-    assert lines == sorted(['{"a":1}', "�x", ""])
+    lines = sorted(r.value for r in A.read_text_archive(spark, out).collect())
+    assert lines == sorted(['{"a":1}', "�x", "", "two\nlines\r\n"])
 
 
 def test_hourly_archive_folders_by_ingestion_hour(spark, scratch_dir):
     src, ckpt, out = (os.path.join(scratch_dir, p) for p in ("src", "ckpt", "out"))
     _append(_messages(spark, [(0, o, f"v{o}".encode()) for o in range(5)]), src)
-    A.run_hourly_archive(spark, src, ckpt, out, records_per_file=2)
+    A.run_hourly_archive(spark, src, ckpt, out, file_bytes=4, record_bytes=2)
     folders = {os.path.basename(p) for p in glob.glob(os.path.join(out, "ingest_hour=*"))}
     assert folders and all(len(f) == len("ingest_hour=2024-01-01-00") for f in folders)
-    got = sorted(r.value for r in spark.read.text(out).collect())
+    got = sorted(r.value for r in A.read_text_archive(spark, out).collect())
     assert got == [f"v{o}" for o in range(5)]
     assert len(glob.glob(os.path.join(out, "ingest_hour=*", "part-*"))) >= 3
 
@@ -448,7 +448,7 @@ def test_positions_leave_out_a_planned_but_uncommitted_batch(spark, scratch_dir)
     src, ckpt = os.path.join(scratch_dir, "planned"), os.path.join(scratch_dir, "planned-checkpoint")
     for offset in (1, 2, 3):
         _messages(spark, [(0, offset, b"x")]).coalesce(1).write.mode("append").parquet(src)
-    query = (archive_stream(spark, src, drop_copies=False).writeStream.format("parquet")
+    query = (archive_stream(spark, src, 1, drop_copies=False).writeStream.format("parquet")
              .option("path", os.path.join(scratch_dir, "planned-out"))
              .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
     query.awaitTermination()
@@ -457,3 +457,38 @@ def test_positions_leave_out_a_planned_but_uncommitted_batch(spark, scratch_dir)
         n for n in names if folder.endswith("commits") and n in ("2", ".2.crc")])
     got = {r.checkpoint: r.offset for r in source_positions(spark, [ckpt, stopped]).collect()}
     assert got == {ckpt: 4, stopped: 3}
+
+
+def test_seen_messages_need_a_bit_each_and_a_flag_for_full_blocks():
+    import pandas as pd
+
+    from tidepool.streaming import seen_messages as S
+
+    class Value:
+        """Stands in for a state variable."""
+
+        saved = None
+
+        def exists(self):
+            return self.saved is not None
+
+        def get(self):
+            return self.saved
+
+        def update(self, value):
+            self.saved = value
+
+    processor = S.SeenMessages()
+    processor.seen = Value()
+
+    def new(offsets):
+        frames = processor.handleInputRows((), iter([pd.DataFrame({"offset": part}) for part in offsets]), None)
+        return [int(offset) for frame in frames for offset in frame["offset"]]
+
+    base = 5 * S.BLOCK_OFFSETS
+    assert new([[base + 3, base + 3, base + 9], [base + 9, base]]) == [base + 3, base + 9, base]
+    assert len(processor.seen.saved[0]) == 2
+    assert new([[base + 9, base + 1]]) == [base + 1]
+    assert len(new([range(base, base + S.BLOCK_OFFSETS)])) == S.BLOCK_OFFSETS - 4
+    assert processor.seen.saved == (b"", True)
+    assert new([[base + 7]]) == []

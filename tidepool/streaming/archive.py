@@ -1,17 +1,21 @@
 """Raw topic archives and landing sinks.
 
 * :func:`run_hourly_archive` stamps each message with its ingestion time and
-  writes raw values as text lines, one folder per ingestion hour, rolling
-  files by record count and trigger interval.
+  writes raw values as text, one folder per ingestion hour.  A file ends at
+  about ``file_bytes``, or with its micro-batch: the trigger interval is the
+  longest age of an open file, and no file stays open without input.
 * :func:`run_checkpoint_archive` writes raw values unchanged; each
   micro-batch commits one set of files with the checkpoint, so a restarted
-  job neither loses nor repeats messages (the file sink's ``_spark_metadata``
-  log lists committed files; readers ignore the rest).
+  job neither loses nor repeats messages.
+* :func:`read_text_archive` gives the archived values back, one row for each
+  message.  It reads the committed files only, which the file sink's
+  ``_spark_metadata`` log lists.
 * :func:`land_json_lines` writes rows as JSON lines with null fields written
   explicitly.
 * :func:`publish_avro` writes records as an Avro key and value.
 
-Redelivered copies are removed by the archive stream itself (see
+A message ends with a record separator and a line break, so values that hold
+line breaks stay whole.  Redelivered copies are removed by the archive stream itself (see
 :func:`tidepool.streaming.running_state.archive_stream`).
 """
 
@@ -22,33 +26,34 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.sources.archive import distinct_messages, read_archive, utf8_text
+from tidepool.sources.archive import utf8_text
 from tidepool.streaming.running_state import archive_stream, use_stateful_provider
 
 ARCHIVE_RECORDS_PER_FILE = 1_000
+ARCHIVE_FILE_BYTES = 128 << 20
+# The ASCII record separator, then a line break for readers of plain lines.
+RECORD_END = "\x1e\n"
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
-def archived_messages(spark: SparkSession, data_dir: str, table: str = "product_log") -> DataFrame:
-    """What an archive job writes: the UTF-8 text of every distinct non-null message value."""
-    msgs = distinct_messages(read_archive(spark, data_dir, table))
-    return msgs.filter(F.col("value").isNotNull()).select(utf8_text("value").alias("value"))
-
-
 def _stream_values(stream: DataFrame) -> DataFrame:
     return stream.filter(F.col("value").isNotNull()).select(utf8_text("value").alias("value"))
 
 
 def run_hourly_archive(spark: SparkSession, source_folder: str, checkpoint: str, out_folder: str,
-                       records_per_file: int = ARCHIVE_RECORDS_PER_FILE,
+                       file_bytes: int = ARCHIVE_FILE_BYTES, record_bytes: int = 200,
                        available_now: bool = True, interval: str = "1 second"):
-    """Archive raw values as text lines under ``ingest_hour=<yyyy-MM-dd-HH>`` folders."""
+    """Archive raw values as text under ``ingest_hour=<yyyy-MM-dd-HH>`` folders.
+
+    ``record_bytes`` is the usual size of a value; with it, ``file_bytes``
+    sets how many messages a file takes.
+    """
     use_stateful_provider(spark)
     values = _stream_values(archive_stream(spark, source_folder)).withColumn(
         "ingest_hour", F.date_format(F.current_timestamp(), "yyyy-MM-dd-HH"))
-    writer = (values.writeStream.format("text").partitionBy("ingest_hour")
+    writer = (values.writeStream.format("text").partitionBy("ingest_hour").option("lineSep", RECORD_END)
               .option("path", out_folder).option("checkpointLocation", checkpoint)
-              .option("maxRecordsPerFile", records_per_file))
+              .option("maxRecordsPerFile", max(1, file_bytes // max(1, record_bytes))))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     query = writer.start()
     if available_now:
@@ -60,12 +65,17 @@ def run_checkpoint_archive(spark: SparkSession, source_folder: str, checkpoint:
     """Archive raw values unchanged, one committed set of files per micro-batch."""
     use_stateful_provider(spark)
     values = _stream_values(archive_stream(spark, source_folder))
-    query = (values.writeStream.format("text").option("path", out_folder)
+    query = (values.writeStream.format("text").option("path", out_folder).option("lineSep", RECORD_END)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return query
 
 
+def read_text_archive(spark: SparkSession, out_folder: str) -> DataFrame:
+    """The value of every archived message, from committed files only."""
+    return spark.read.option("lineSep", RECORD_END).text(out_folder).select("value")
+
+
 def land_json_lines(df: DataFrame, path: str, checkpoint: str | None = None,
                     records_per_file: int = ARCHIVE_RECORDS_PER_FILE):
     """Write rows as JSON lines, nulls written explicitly; a stream needs a checkpoint."""

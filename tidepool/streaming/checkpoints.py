@@ -86,17 +86,23 @@ def file_positions(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 
 def source_positions(spark: SparkSession, checkpoints: list[str], kinds: dict[str, str] | None = None,
-                     stop_offsets: dict | None = None) -> DataFrame:
+                     stop_offsets: dict | None = None, messages: DataFrame | None = None) -> DataFrame:
     """``checkpoint, topic, partition, offset, stop_offset`` for each checkpoint.
 
     ``kinds`` maps a checkpoint to ``"kafka"`` or ``"files"`` (default
     ``"files"``); ``stop_offsets`` maps ``(topic, partition)`` to a configured
-    end offset, null for an unbounded read.
+    end offset, null for an unbounded read.  ``messages`` (topic, partition,
+    offset) are those of the topics; with them, a partition that a checkpoint
+    has not read yet is listed at its earliest offset.
     """
     kinds = kinds or {}
+    earliest = None if messages is None else messages.groupBy("topic", "partition").agg(F.min("offset").alias("_first"))
     frames = []
     for ckpt in checkpoints:
         pos = kafka_positions(spark, ckpt) if kinds.get(ckpt) == "kafka" else file_positions(spark, ckpt)
+        if earliest is not None:
+            own = earliest.join(pos.select("topic").distinct(), "topic", "left_semi")
+            pos = own.join(pos, ["topic", "partition"], "full").withColumn("offset", F.coalesce("offset", "_first"))
         frames.append(pos.select(F.lit(ckpt).alias("checkpoint"), "topic", "partition", "offset"))
     out = reduce(DataFrame.unionByName, frames)
     stops = stop_offsets or {}

@@ -25,6 +25,7 @@ from pyspark.sql.types import (BinaryType, DoubleType, IntegerType, LongType, St
                                StructField, StructType, TimestampType)
 
 from tidepool.functions.json_decode import decode_reading_strict
+from tidepool.streaming import seen_messages
 
 ENVELOPE_SCHEMA = StructType([
     StructField("topic", StringType()), StructField("partition", IntegerType()),
@@ -38,7 +39,6 @@ OUTPUT_SCHEMA = StructType([
     StructField("id", StringType()), StructField("count", LongType()), StructField("sum", DoubleType()),
 ])
 STATEFUL_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-MESSAGE_ID = ["topic", "partition", "offset"]
 
 
 class RunningTotals(StatefulProcessor):
@@ -75,20 +75,21 @@ def use_stateful_provider(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATEFUL_PROVIDER)
 
 
-def archive_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1,
+def archive_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
                    drop_copies: bool = True) -> DataFrame:
-    """A topic archive folder of Parquet files read as a stream, oldest files first.
+    """A topic archive folder of Parquet files read as a stream.
 
     Redelivered copies of a message are dropped however late they come, and no
-    message is dropped for being late.  For that the state keeps the topic,
-    partition and offset of every message read, on disk with the RocksDB store
-    (see :func:`use_stateful_provider`).  ``drop_copies=False`` gives the raw
-    stream, for jobs that handle copies themselves.
+    message is dropped for being late (see
+    :mod:`tidepool.streaming.seen_messages`).  ``drop_copies=False`` gives the
+    raw stream, for jobs that handle copies themselves.  A micro-batch takes all
+    files that are new, or ``max_files_per_trigger`` of them, oldest first.
     """
-    stream = (spark.readStream.schema(ENVELOPE_SCHEMA)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(folder))
-    return stream.dropDuplicates(MESSAGE_ID) if drop_copies else stream
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(folder)
+    return seen_messages.drop_copies(stream) if drop_copies else stream
 
 
 def decoded_events(stream: DataFrame, topic: str = "agg-events") -> DataFrame:
@@ -117,7 +118,7 @@ def running_totals_stream(events: DataFrame, initial_state: DataFrame | None = N
 
 def run_running_totals(spark: SparkSession, source_folder: str, checkpoint: str, sink_folder: str,
                        initial_state: DataFrame | None = None, positions: DataFrame | None = None,
-                       max_files_per_trigger: int = 1) -> None:
+                       max_files_per_trigger: int | None = None) -> None:
     """Run the job over everything now in ``source_folder`` and stop (an ``availableNow`` run).
 
     Emitted rows go to a Parquet file sink, committed with the checkpoint,
