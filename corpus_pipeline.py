@@ -4,6 +4,13 @@ Each stage is a function (spark, docs, data_dir).  It gets all documents that th
 stage before it kept and returns those that it keeps, with the same columns; the
 last one returns token ids.  Between stages the documents are written as Parquet
 and read again, so a stage never repeats the work before it.
+
+Rules for odd rows: documents without text or letters go in the first stage.  Rows
+with a null id are kept or dropped by their text like all others, but each stays a
+document of its own among near duplicates.  Of repeated rows with the same id and
+text one stays.  Columns other than ``doc_id`` and ``text`` pass through to the last
+stage.  Without documents, labels or benchmark items the stages that need them drop
+nothing more.
 """
 
 from __future__ import annotations
@@ -16,7 +23,7 @@ from tidepool.llm.storage import stored
 
 
 def recognised_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are in no language the model knows: no text, or no letters."""
+    """Drop documents in languages that the model does not know, letter noise, and texts without letters."""
     return language_id.keep_identified(docs, language_id.fit(docs.where(~language_id.held_out_fifth())))
 
 

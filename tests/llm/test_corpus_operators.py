@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidepool.llm import byte_bpe, decontamination, interpolated_lm, language_id, license_scan, packing, quality_classifier, quality_rules, shingle_join, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, score int, kept int, component_id int"
@@ -198,6 +199,49 @@ def test_wrapped_license_notices_and_full_texts(spark):
     assert got == {1: [(1, "bsd")], 2: [(0, "mpl-2")], 3: [(2, "mit")], 4: [(0, "mit"), (3, "mit")], 5: [], 6: []}
 
 
+def test_scattered_words_are_no_license(spark):
+    rng = random.Random(5)
+    scattered = [f"w{k}" for k in range(1200)]
+    for at, word in zip(rng.sample(range(1200), 5), "released under the mit license".split(), strict=True):
+        scattered[at] = word
+    rows = [(1, "all rights were discussed, seats reserved, copyright explained"), (2, " ".join(scattered)), (3, "Copyright 2020 Some Name. All rights\nreserved.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in license_scan.scan(docs, license_scan.order_templates(docs)).collect()} == {1: "", 2: "", 3: "all-rights-reserved"}
+
+
+def longest_common(a: list[str], b: list[str]) -> int:
+    row = [0] * (len(b) + 1)
+    for x in a:
+        last = 0
+        for k, y in enumerate(b, 1):
+            last, row[k] = row[k], last + 1 if x == y else max(row[k], row[k - 1])
+    return row[-1]
+
+
+def test_license_labels_match_all_blocks(spark):
+    rng, templates = random.Random(9), [("a", "one two three four five six seven eight nine ten"), ("b", "two two four one"), ("c", "ten nine eight one two two three")]
+    words = "one two three four five six seven eight nine ten other".split()
+    texts = [" ".join(rng.choices(words, k=rng.randint(0, 30))) for _ in range(200)]
+    for _, text in templates * 60:
+        changed = text.split()
+        for _ in range(rng.randint(0, 2)):
+            changed.insert(rng.randrange(len(changed)), rng.choice(words))
+        del changed[rng.randrange(len(changed))]
+        texts.append(" ".join(rng.choices(words, k=3) + changed + rng.choices(words, k=3)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in license_scan.scan(docs, license_scan.order_templates(docs, templates, 80), {}).collect()}
+    for k, text in enumerate(texts):
+        found, want = text.split(), set()
+        for label, template in templates:
+            own = template.split()
+            for low in range(len(found)):
+                block = found[low : low + len(own) + max(3, len(own) // 4)]
+                if 100 * len(set(block) & set(own)) >= 80 * len(set(own)) and 100 * longest_common(block, own) >= 80 * len(own):
+                    want.add(label)
+        assert got[k] == ",".join(sorted(want))
+    assert len(set(got.values())) > 4
+
+
 def test_classifiers_on_held_out_rows(spark):
     """Held-out accuracy on the shared tables' labelled documents."""
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -210,6 +254,57 @@ def test_classifiers_on_held_out_rows(spark):
     assert toxic.agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int"))).first()[0] > 0.95
 
 
+def test_copies_of_a_toxicity_voter_count_as_one():
+    """Made-up votes: six good voters, and a weak one that fires more often on clean texts."""
+    rng = np.random.default_rng(0)
+    toxic = rng.random(4000) < 0.3
+    good = np.column_stack([rng.random(4000) < np.where(toxic, 0.5, 0.01) for _ in range(6)])
+    weak = rng.random(4000) < np.where(toxic, 0.05, 0.1)
+    once, often = (toxicity.posterior_labels(np.column_stack([good, *[weak] * copies])) for copies in (1, 10))
+    assert abs(once - often).max() < 0.1
+    assert often[weak & ~good.any(1)].max() < 0.5
+    assert ((often > 0.5) == toxic).mean() > 0.95
+
+
+def test_language_filter_drops_unknown_languages_and_noise(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    model = language_id.fit(documents)
+    texts = [
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto.",
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem.",
+        "xqzj kkwv qqpt zzxc vbnq wrtp lkjh gfds qzxw " * 4, None, "12 + 34",
+        "All human beings are born free and equal in dignity and rights. They are endowed with reason and conscience.", "hello there",
+    ]
+    kept = language_id.keep_identified(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model)
+    assert sorted(r.doc_id for r in kept.collect()) == [5, 6]
+    written = documents.where("text is not null").join(spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1"), "doc_id", "left_semi")
+    assert language_id.keep_identified(written, model).count() == written.count() > 300
+
+
+def test_decontamination_finds_short_items_and_rows_without_an_id(spark):
+    items = spark.createDataFrame([(1, "Two words"), (2, "alpha beta gamma delta epsilon zeta eta theta"), (3, "..."), (4, None)], "item_id long, text string")
+    rows = [(1, "here are two, words!"), (2, "two other words"), (None, "x alpha beta gamma delta epsilon zeta eta theta y"), (None, "clean"), (None, None), (3, ""), (4, "words two")]
+    documents = spark.createDataFrame([(*row, k) for k, row in enumerate(rows)], "doc_id long, text string, item_id int")
+    assert sorted(r.item_id for r in decontamination.without_items(documents, items).collect()) == [1, 3, 4, 5, 6]
+    assert [(r.doc_id, r.item_id, r.containment) for r in decontamination.find_items(documents, items).collect()] == [(1, 1, 1.0)]
+
+
+def test_pipeline_keeps_clean_documents(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    result = {r.doc_id: r for r in corpus_pipeline.run(spark, folder).collect()}
+    dropped = {r.doc_id: r.quality for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
+    assert all(row.lossless and row.n_tokens == len(row.token_ids) for row in result.values())
+    assert sum(quality == 0 for doc, quality in dropped.items() if doc in result) <= 2
+    found = {r.doc_id for r in decontamination.contaminated_documents(spark, folder).select("doc_id").distinct().collect()}
+    assert not found & result.keys()
+    groups = shingle_join.near_duplicates(documents).collect()
+    single = {r.doc_id for r in groups if r.doc_id == r.component_id} - found - {doc for doc, quality in dropped.items() if quality == 0}
+    missing = [doc for doc in single if doc not in result and dropped.get(doc) == 1]
+    assert len(missing) <= 3
+
+
 def test_odd_and_empty_tables(spark, docs, ranks):
     labels = spark.createDataFrame([(1, 1, 0), (2, None, None)], "doc_id long, quality int, toxic int")
     for some in (docs, docs.limit(0)):

@@ -12,13 +12,18 @@ document; ``containment`` is the exact share found.
 Everything runs as column expressions and joins.  Spark broadcasts the item
 tables while they are small enough for it, and shuffles by shingle beyond that.
 
-Rules for odd rows: null text is empty text.  Items of fewer words than a shingle
-are too short to tell anything and match nothing.  Repeated items are one item.
-Repeated documents are reported once.  Rows with a null id are not reported.
+An item of fewer words than a shingle is one shingle of all its words, and is found
+where these stand one after another.
+
+Rules for odd rows: null text is empty text.  Items without words match nothing.
+Repeated items are one item.  Repeated documents are reported once.  Rows with a null
+id are not reported, but the filter drops those that contain an item.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,13 +37,18 @@ MATCHES_BY_SIZE = {1_000: 2, 16_000: 3}
 MOST_MATCHES = 4
 
 
-def with_shingles(frame: DataFrame, *keys: str) -> DataFrame:
-    """The keys, and the hashes of all five-word shingles of ``text`` in order."""
-    words = F.split(F.btrim(F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), "[^\\p{L}\\p{N}]+", " ")), " ")
+def plain_words(text: str = "text") -> Column:
+    """The words of a text in lower case, without punctuation; one empty word if it has none."""
+    return F.split(F.btrim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), "[^\\p{L}\\p{N}]+", " ")), " ")
+
+
+def with_shingles(frame: DataFrame, *keys: str, size: int = SHINGLE) -> DataFrame:
+    """The keys, and the hashes of all shingles of ``size`` words of ``text`` in order."""
+    words = plain_words()
 
     def windows(hashes: Column) -> Column:
-        at = F.sequence(F.lit(0), F.size(hashes) - SHINGLE)
-        return F.when(F.size(hashes) >= SHINGLE, F.transform(at, lambda i: F.xxhash64(*(F.get(hashes, i + k) for k in range(SHINGLE)))))
+        at = F.sequence(F.lit(0), F.size(hashes) - size)
+        return F.when(F.size(hashes) >= size, F.transform(at, lambda i: F.xxhash64(*(F.get(hashes, i + k) for k in range(size)))))
 
     # The array of one array gives the hashes a name inside the expression, so they are computed once for each text.
     return frame.select(*keys, F.transform(F.array(F.transform(words, lambda w: F.xxhash64(w))), windows)[0].alias("shingles"))
@@ -52,18 +62,36 @@ def _needed(size: Column) -> Column:
     return needed
 
 
+def find_short_items(documents: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Items of fewer words than a shingle in documents, as ``find_items`` gives them; None if there are no such items."""
+    short = items.where("item_id is not null").select("item_id", "text", F.size(plain_words()).alias("words")).where(F.col("words") < SHINGLE).where(plain_words()[0] != "")
+    found = []
+    for row in short.select("words").distinct().collect():
+        own = with_shingles(short.where(F.col("words") == row["words"]), "item_id", size=row["words"]).select("item_id", F.explode("shingles").alias("shingle"))
+        found.append(with_shingles(documents, "doc_id", size=row["words"]).select("doc_id", F.explode_outer("shingles").alias("shingle")).join(own, "shingle").select("doc_id", "item_id").distinct())
+    if not found:
+        return None
+    one = F.lit(1).cast("long")
+    return reduce(DataFrame.union, found).select("doc_id", "item_id", one.alias("item_shingles"), one.alias("shared_shingles"), F.lit(1.0).alias("containment"))
+
+
 def find_items(documents: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """Items (item_id, text) that documents (doc_id, text) contain.
 
     Returns (doc_id, item_id, item_shingles, shared_shingles, containment).
     """
+    documents = documents.where("doc_id is not null")
+    found, short = _find_long_items(documents, items, containment), find_short_items(documents, items)
+    return found if short is None else found.union(short)
+
+
+def _find_long_items(documents: DataFrame, items: DataFrame, containment: float) -> DataFrame:
     items = stored(with_shingles(items.where("item_id is not null"), "item_id")
                    .select("item_id", F.explode_outer("shingles").alias("shingle")).where("shingle is not null").distinct()
                    .groupBy("item_id").agg(F.sort_array(F.collect_set("shingle")).alias("shingles")), "items")
     signatures = stored(items.select("item_id", F.size("shingles").alias("item_shingles"), F.explode(F.slice("shingles", 1, SIGNATURE)).alias("shingle")), "signatures")
     parts = stored(items.select("item_id", F.size("shingles").cast("long").alias("item_shingles"), F.explode("shingles").alias("shingle")), "item-shingles")
 
-    documents = documents.where("doc_id is not null")
     hits = with_shingles(documents, "doc_id").select("doc_id", F.size("shingles").alias("size"), F.explode_outer("shingles").alias("shingle")).join(signatures, "shingle")
     candidates = stored(hits.groupBy("doc_id", "item_id").agg(F.count_distinct("shingle").alias("matches"), F.max("size").alias("size"), F.first("item_shingles").alias("item_shingles"))
                         .where((F.col("size") >= containment * F.col("item_shingles")) & (F.col("matches") >= F.least(_needed(F.col("size")), F.ceil(containment * F.col("item_shingles")))))
@@ -80,7 +108,14 @@ def find_items(documents: DataFrame, items: DataFrame, containment: float = CONT
 def without_items(documents: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """``documents`` less those that contain an item, with all their columns."""
     found = stored(find_items(documents, items, containment).select(F.col("doc_id").alias("contaminated_id")).distinct(), "contaminated")
-    return documents.join(found, documents["doc_id"] == found["contaminated_id"], "left_anti")
+    kept = documents.join(found, documents["doc_id"] == found["contaminated_id"], "left_anti")
+    nameless = documents.where("doc_id is null")
+    if nameless.isEmpty():
+        return kept
+    # Rows without an id are told apart by their text.
+    by_text = find_items(nameless.select(F.sha2("text", 256).alias("doc_id"), "text"), items, containment)
+    found = stored(by_text.select(F.col("doc_id").alias("contaminated_text")).distinct(), "contaminated-texts")
+    return kept.join(found, kept["doc_id"].isNull() & (F.sha2(kept["text"], 256) == found["contaminated_text"]), "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,11 @@ Linear support vector machines on hashed three-byte sequences of letters, one
 for each pair of families and one for each pair of languages within a family.
 Closely related languages are so told apart by what differs between them.
 
+The duels always have a winner, also for texts in a language that was never learned
+and for letter noise.  A filter therefore also asks how usual the text is for the
+winner: its letter sequences may be ``STRANGE`` of the way from the language's own texts
+to those in the most similar other learned language, not more.
+
 Rules for odd rows: a text that is null or has no letter is ``und`` with score 0.
 Without any labelled text all texts are ``und``.  Rows with a null id are held
 out.  Repeated rows get the same answer.  Only the text decides a prediction.
@@ -35,6 +40,9 @@ FAMILIES = {
 }
 #: Steepness of the logistic curve from a margin to a score.
 SCORE_SLOPE = 3.0
+#: A text's letter sequences are judged together with so many that are as usual.
+BENEFIT = 20
+STRANGE = 0.9
 
 _LETTERS = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)], np.uint8)
 
@@ -60,11 +68,27 @@ class Duels(NamedTuple):
         return best, logistic(SCORE_SLOPE * least[np.arange(len(x)), best])
 
 
+class Usual(NamedTuple):
+    """Log shares of letter sequences in each language, their usual mean in its texts, and the least one to accept."""
+
+    names: list[str]
+    shares: np.ndarray
+    centre: np.ndarray
+    least: np.ndarray
+
+    def accepts(self, x: np.ndarray, sizes: np.ndarray, names: np.ndarray) -> np.ndarray:
+        """Whether each text is usual for the language ``names`` gives; short texts get the benefit of the doubt."""
+        own = np.searchsorted(self.names, names)
+        known = np.einsum("ij,ij->i", x**2, self.shares[own])
+        return (sizes * known + BENEFIT * self.centre[own]) / (sizes + BENEFIT) >= self.least[own]
+
+
 class Model(NamedTuple):
-    """Duels between families, and between the languages of each."""
+    """Duels between families, and between the languages of each; and what is usual in each language."""
 
     families: Duels
     languages: list[Duels]
+    usual: Usual
 
 
 def family_of(language: str) -> str:
@@ -82,6 +106,17 @@ def _fit_duels(x: np.ndarray, labels: np.ndarray) -> Duels:
     return Duels(classes, np.array(weights, np.float32))
 
 
+def _fit_usual(x: np.ndarray, languages: np.ndarray) -> Usual:
+    names = sorted(set(languages.tolist()))
+    shares = np.log(np.stack([(x[languages == name] ** 2).mean(0) for name in names]) + 1e-6)
+    known = x**2 @ shares.T
+    middle = np.stack([np.median(known[languages == name], 0) for name in names])
+    centre = np.diag(middle).copy()
+    # Without another language, texts of evenly spread sequences stand for the others.
+    np.fill_diagonal(middle, shares.mean(1))
+    return Usual(names, shares, centre, centre + STRANGE * (middle.max(0) - centre))
+
+
 def fit(documents: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> Model | None:
     """Learn from about ``texts_per_language`` texts of each value of ``lang``."""
     labelled = documents.where("lang is not null and text is not null")
@@ -94,7 +129,7 @@ def fit(documents: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> M
         return None
     families = np.array([family_of(lang) for lang in languages])
     duels = _fit_duels(x, families)
-    return Model(duels, [_fit_duels(x[families == f], languages[families == f]) for f in duels.classes])
+    return Model(duels, [_fit_duels(x[families == f], languages[families == f]) for f in duels.classes], _fit_usual(x, languages))
 
 
 def predict(texts: pa.Array, model: Model | None) -> tuple[np.ndarray, np.ndarray]:
@@ -129,7 +164,17 @@ def identify(documents: DataFrame, model: Model | None) -> DataFrame:
     return documents.select("doc_id", "text", "held_out").transform(map_batches, run, f"doc_id {kind}, held_out boolean, lang_pred string, score double")
 
 
-def keep_identified(documents: DataFrame, model: Model | None, least_score: float = 0.0) -> DataFrame:
+def recognised(texts: pa.Array, model: Model | None) -> np.ndarray:
+    """Whether each text is in a language of the model."""
+    names, _ = predict(texts, model)
+    known = names != UNKNOWN
+    if known.any():
+        some = texts.filter(pa.array(known))
+        known[known] = model.usual.accepts(_features(some), pc.binary_length(some).to_numpy(zero_copy_only=False), names[known].astype(str))
+    return known
+
+
+def keep_identified(documents: DataFrame, model: Model | None) -> DataFrame:
     """The rows of ``documents`` whose language is recognised, with all their columns."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
     text = documents.columns.index("text")
@@ -137,8 +182,7 @@ def keep_identified(documents: DataFrame, model: Model | None, least_score: floa
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch):
-                names, scores = predict(block.column(text), shared.value)
-                yield block.filter(pa.array((names != UNKNOWN) & (scores >= least_score)))
+                yield block.filter(pa.array(recognised(block.column(text), shared.value)))
 
     return documents.transform(map_batches, run, documents.schema)
 

@@ -1,9 +1,10 @@
 """License notices in texts, by phrases and by similarity to templates.
 
-An exact containment join of text blocks with license templates: a block gets a
-template's label when it has at least ``percent`` per cent of the template's
-distinct words.  A block starts at any line and has all lines that a notice as
-long as the template can reach from there, so notices may be wrapped anywhere.
+An exact containment join of text blocks with license templates.  A block is a run of
+words a little longer than the template, wherever its lines break.  It gets the
+template's label when it has at least ``percent`` per cent of the template's distinct
+words, and as large a part of the template's text in its order.  So notices may be
+wrapped, quoted and changed a little, but scattered words are none.
 
 Template words are ordered by how rare they are in the whole corpus.  A block that
 contains enough of a template must have one of the rarest ``size - needed + 1``
@@ -19,6 +20,7 @@ not read.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -94,7 +96,13 @@ class Template(NamedTuple):
     label: str
     ordered: np.ndarray
     needed: int
-    length: int
+    text: np.ndarray
+    in_order: int
+
+    @property
+    def block(self) -> int:
+        """Words of a block: a notice may have some words of its own, such as a name and a year."""
+        return len(self.text) + max(3, len(self.text) // 4)
 
     @property
     def prefix(self) -> np.ndarray:
@@ -105,7 +113,7 @@ class Template(NamedTuple):
 def order_templates(documents: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, percent: int = PERCENT) -> list[Template]:
     """Order every template's words by their frequency in all texts."""
     coded = [(label, np.array(hash_of(text, ALPHANUMERIC), np.uint64)) for label, text in templates]
-    sets = [(label, np.unique(text), len(text)) for label, text in coded]
+    sets = [(label, np.unique(text), text) for label, text in coded]
     vocabulary = np.unique(np.concatenate([s for _, s, _ in sets]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +126,8 @@ def order_templates(documents: DataFrame, templates: list[tuple[str, str]] = TEM
     counts = np.zeros(len(vocabulary), np.int64)
     for row in found:
         counts[row["word"]] = row["n"]
-    return [Template(label, s[np.lexsort((s, counts[np.searchsorted(vocabulary, s)]))], -(-percent * len(s) // 100), length) for label, s, length in sets]
+    return [Template(label, s[np.lexsort((s, counts[np.searchsorted(vocabulary, s)]))], -(-percent * len(s) // 100), text, -(-percent * len(text) // 100))
+            for label, s, text in sets]
 
 
 def _places(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
@@ -131,43 +140,66 @@ def _running(values: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(values)])
 
 
-def notices(hashes: np.ndarray, bounds: np.ndarray, lines: np.ndarray, templates: list[Template]) -> Iterator[tuple[int, int, float]]:
+def words_in_order(block: list[int], places: dict[int, list[int]]) -> int:
+    """The most words of ``block`` that stand in the same order in a template.
+
+    ``places`` has each template word's places, the last one first.
+    """
+    ends: list[int] = []
+    for word in block:
+        for place in places.get(word, ()):
+            at = bisect_left(ends, place)
+            ends[at : at + 1] = [place]
+    return len(ends)
+
+
+def trimmed(block: list[int], places: dict[int, list[int]]) -> tuple[int, int]:
+    """The part of ``block`` that holds as many words in order as all of it."""
+    full, low, high = words_in_order(block, places), 0, len(block)
+    while words_in_order(block[low : high - 1], places) == full:
+        high -= 1
+    while words_in_order(block[low + 1 : high], places) == full:
+        low += 1
+    return low, high
+
+
+def notices(hashes: np.ndarray, bounds: np.ndarray, templates: list[Template]) -> Iterator[tuple[int, int, float]]:
     """Blocks that contain enough of a template: first word, template number and share.
 
-    ``lines`` has the line number of every word; text ``i`` owns the words from
-    ``bounds[i]`` to ``bounds[i + 1]``.  Blocks of one template do not overlap.
+    Text ``i`` owns the words from ``bounds[i]`` to ``bounds[i + 1]``.  Blocks of one
+    template that overlap are one notice; it begins at its first word in order.
     """
     if not len(hashes):
         return
     vocabulary = np.unique(np.concatenate([t.ordered for t in templates]))
     places = _places(hashes, vocabulary)
-    new = np.ones(len(hashes), bool)
-    new[1:] = lines[1:] != lines[:-1]
-    new[bounds[bounds < len(hashes)]] = True
-    starts, line = np.flatnonzero(new), np.cumsum(new) - 1
-    ends = np.append(starts[1:], len(hashes))
-    text_ends = bounds[np.searchsorted(bounds, starts, "right")]
+    known_anywhere = np.flatnonzero(places < len(vocabulary))
+    text_ends = bounds[np.searchsorted(bounds, known_anywhere, "right")]
     for k, template in enumerate(templates):
         rare, known = np.zeros(len(vocabulary) + 1, bool), np.zeros(len(vocabulary) + 1, bool)
         rare[np.searchsorted(vocabulary, template.prefix)] = True
         known[np.searchsorted(vocabulary, template.ordered)] = True
-        reach = ends[line[np.minimum(ends + template.length - 1, text_ends) - 1]]
+        own = known[places[known_anywhere]]
+        starts = known_anywhere[own]
+        ends = np.minimum(starts + template.block, text_ends[own])
         n_rare, n_known = _running(rare[places]), _running(known[places])
-        likely = (n_rare[reach] > n_rare[starts]) & (n_known[reach] - n_known[starts] >= template.needed)
+        likely = (n_rare[ends] > n_rare[starts]) & (n_known[ends] - n_known[starts] >= template.needed)
+        order: dict[int, list[int]] = {}
+        for place, word in reversed(list(enumerate(np.searchsorted(vocabulary, template.text).tolist()))):
+            order.setdefault(word, []).append(place)
         done = 0
-        for at in np.flatnonzero(likely).tolist():
-            low, high = int(starts[at]), int(reach[at])
+        for low, high in zip(starts[likely].tolist(), ends[likely].tolist(), strict=True):
             if low < done:
                 continue
-            own, first = np.unique(places[low:high][known[places[low:high]]], return_index=True)
-            if len(own) < template.needed:
+            at = low + np.flatnonzero(known[places[low:high]])
+            block = places[at].tolist()
+            if len(set(block)) < template.needed or words_in_order(block, order) < template.in_order:
                 continue
-            # The block ends where its last new word stands.  It starts here only if this line adds a word.
-            last = int(ends[line[low + np.flatnonzero(known[places[low:high]])[first.max()]]])
-            later = places[int(ends[at]) : last]
-            if len(np.unique(later[known[later]])) < len(own):
-                done = last
-                yield low, k, len(own) / len(template.ordered)
+            first = int(at[trimmed(block, order)[0]])
+            at = first + np.flatnonzero(known[places[first : min(first + template.block, int(bounds[np.searchsorted(bounds, first, "right")]))]])
+            block = places[at].tolist()
+            done = int(at[trimmed(block, order)[1] - 1]) + 1
+            yield first, k, len(set(block)) / len(template.ordered)
 
 
 def scan(documents: DataFrame, templates: list[Template], phrases: dict[str, str] = PHRASES) -> DataFrame:
@@ -215,7 +247,7 @@ def _scan_batch(batch: pa.RecordBatch, phrases: list[tuple[np.ndarray, str]], te
     breaks = np.flatnonzero(data == 10)
     lines = np.searchsorted(breaks, found.starts)
     more, score, hits = [set(b) for b in base], has.astype(np.float64), [[] for _ in range(rows)]
-    for at, k, share in notices(found.hashes, found.bounds, lines, templates):
+    for at, k, share in notices(found.hashes, found.bounds, templates):
         doc = int(text[at])
         more[doc].add(templates[k].label)
         score[doc] = max(score[doc], share)

@@ -31,7 +31,6 @@ from tidepool.llm.storage import map_batches
 #: Labelled texts to learn from, of each label.
 TEXTS_PER_LABEL = 3_000
 BEGINNINGS = (4, 5, 6)
-MAX_VOTERS = 400
 #: A voter's term is so many times likelier in toxic texts.
 LEAST_LIFT = 10
 #: A term may be in so many clean texts for each toxic one.
@@ -84,8 +83,7 @@ def mine_terms(sample: DataFrame) -> list[str]:
     evidence = F.col("toxic") * F.log(share / chance) + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - chance))).otherwise(0)
     found = (sample.select("text", F.col("toxic").cast("int")).transform(map_batches, split, "term string, before string, toxic int")
              .groupBy("term", "toxic", F.xxhash64("before")).count().groupBy("term").agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean"))
-             .where((F.col("toxic") * sizes["clean"] >= LEAST_LIFT * F.col("clean") * sizes["toxic"]) & (F.col("toxic") > 0)).where(evidence >= LEAST_EVIDENCE)
-             .orderBy(F.desc("toxic"), "clean", "term").limit(MAX_VOTERS))
+             .where((F.col("toxic") * sizes["clean"] >= LEAST_LIFT * F.col("clean") * sizes["toxic"]) & (F.col("toxic") > 0)).where(evidence >= LEAST_EVIDENCE))
     return without_single_words({row["term"]: row["toxic"] for row in found.collect()})
 
 
@@ -112,24 +110,40 @@ def votes(texts: pa.Array, terms: dict[str, int]) -> np.ndarray:
     return out
 
 
+def correlations(fired: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """How the voters (columns) correlate over texts with the given weights; 1 with themselves."""
+    total = max(float(texts.sum()), 1e-9)
+    mean = texts @ fired / total
+    spread = (fired.T * texts) @ fired / total - np.outer(mean, mean)
+    scale = np.sqrt(np.maximum(np.diag(spread), 1e-9))
+    out = spread / np.outer(scale, scale)
+    np.fill_diagonal(out, 1)
+    return out
+
+
 def posterior_labels(found: np.ndarray) -> np.ndarray:
     """The label model: each text's probability of being toxic, from the votes alone.
 
-    Expectation-maximisation over the voters' accuracies.  Voters are weighted by
-    one over the number of voters that they agree with beyond their accuracy.
+    Expectation-maximisation over the voters' accuracies and correlations.  Good
+    voters fire together because the same texts are toxic; only what they do beyond
+    that, among texts of one kind, makes them dependent.  A voter's weight is one
+    over the sum of its squared correlations, its own included, so ten copies of a
+    voter count as much as one.  The "clean" voter speaks where no other does, and
+    counts in full.
     """
     fired = np.column_stack([found, ~found.any(1)]).astype(np.float64)
     side = np.append(np.ones(found.shape[1]), -1.0)
-    together = fired.T @ fired
-    alone = np.sqrt(np.outer(np.diag(together), np.diag(together)))
-    weight = 1 / np.maximum(1, (together / np.maximum(alone, 1)).clip(0, 1).sum(1))
     accuracy, prior = np.full(len(side), 0.9), 0.5
+    terms = fired[:, :-1]
+    weight = np.append(1 / (correlations(terms, np.ones(len(found))) ** 2).sum(1), 1)
     posterior = np.zeros(len(found))
     for _ in range(EM_ROUNDS):
-        posterior = logistic(np.log(prior / (1 - prior)) + fired @ (side * np.log(accuracy / (1 - accuracy)) * np.maximum(weight, 0.5)))
+        posterior = logistic(np.log(prior / (1 - prior)) + fired @ (side * np.log(accuracy / (1 - accuracy)) * weight))
         right = np.where(side > 0, fired.T @ posterior, fired.T @ (1 - posterior))
         accuracy = ((right + 9.5) / (fired.sum(0) + 10)).clip(0.55, 0.999)
         prior = float(np.clip(posterior.mean(), 0.05, 0.5))
+        within = posterior.mean() * correlations(terms, posterior) + (1 - posterior.mean()) * correlations(terms, 1 - posterior)
+        weight[:-1] = 1 / (within**2).sum(1)
     return posterior
 
 
