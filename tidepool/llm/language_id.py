@@ -108,9 +108,9 @@ def _fit_duels(x: np.ndarray, labels: np.ndarray) -> Duels:
 
 def _fit_usual(x: np.ndarray, languages: np.ndarray) -> Usual:
     names = sorted(set(languages.tolist()))
-    shares = np.log(np.stack([(x[languages == name] ** 2).mean(0) for name in names]) + 1e-6)
-    known = x**2 @ shares.T
-    middle = np.stack([np.median(known[languages == name], 0) for name in names])
+    # One language at a time, to hold no second copy of all features.
+    shares = np.log(np.stack([np.square(x[languages == name]).mean(0) for name in names]) + 1e-6)
+    middle = np.stack([np.median(np.square(x[languages == name]) @ shares.T, 0) for name in names])
     centre = np.diag(middle).copy()
     # Without another language, texts of evenly spread sequences stand for the others.
     np.fill_diagonal(middle, shares.mean(1))
