@@ -151,3 +151,45 @@ def test_cache_replay_stitches_small_blocks(spark):
                     misses += 1
                     cache.put(name, "v", now_ms=t)
             assert got[(name is None, name or "")] == (len(times), misses), (block, name)
+
+
+def test_window_function_gets_whole_windows_in_batches(spark):
+    import statistics
+
+    import numpy as np
+    from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+
+    from tidepool.operators.windows import buffered_window_apply
+
+    rows = [(t * 700, name, float((t * 37) % 101)) for t in range(400) for name in ("hot", "hot", None, "é") if name != "é" or t % 50 == 0]
+    frame = spark.createDataFrame(rows, "ts long, name string, price double")
+
+    def median(batches):
+        parts = [np.asarray(batch.column(0)) for batch in batches]
+        return float(np.median(np.concatenate(parts))), len(parts)
+
+    result = StructType([StructField("median", DoubleType()), StructField("parts", LongType())])
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        got = buffered_window_apply(frame, "ts", "name", ["price"], median, result, prior_max_col=None).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    want = {}
+    for ts, name, price in rows:
+        for k in range(6):
+            want.setdefault(((ts // 10_000 - k) * 10_000, name), []).append(price)
+    assert {(r.windowStart, r.name): r.median for r in got} == {window: statistics.median(prices) for window, prices in want.items()}
+    assert len(got) == len(want) and max(r.parts for r in got) > 1
+
+
+def test_json_messages_carry_their_emission_time(spark):
+    import datetime as dt
+    import json
+
+    from tidepool.streaming.topics import as_json_value
+
+    before = dt.datetime.now()
+    row = as_json_value(spark.createDataFrame([(1, None)], "a int, b string")).first()
+    assert row.key is None and json.loads(row.value) == {"a": 1, "b": None}
+    assert abs(row.timestamp - before) < dt.timedelta(minutes=5)

@@ -15,8 +15,19 @@ sums on the map side, so a hot key costs one partial row per task.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+# Result rows that a task hands back together.
+WINDOWS_PER_BATCH = 10_000
 
 
 def _window_starts(ts_ms: Column, size_ms: int, slide_ms: int) -> Column:
@@ -54,32 +65,57 @@ def sliding_window_totals(df: DataFrame, ts_ms_col: str, key_col: str, value_col
             .agg(F.count(F.lit(1)).alias(count_name), F.sum(value_col).alias(sum_name)))
 
 
-def buffered_window_apply(df: DataFrame, ts_ms_col: str, key_col: str, value_col: str,
+def _window_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Sorted batches (windowStart, key, values ...) cut where the window or the key changes."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        start = batch.column(0).to_numpy()
+        # A null key has no code of its own, so it gets one.
+        key = batch.column(1).dictionary_encode().indices.fill_null(-1).to_numpy()
+        first = np.flatnonzero(np.r_[True, (start[1:] != start[:-1]) | (key[1:] != key[:-1])]).tolist()
+        for low, high in zip(first, [*first[1:], len(batch)], strict=True):
+            part = batch.slice(low, high - low)
+            yield (part.column(0)[0].as_py(), part.column(1)[0].as_py()), part
+
+
+def buffered_window_apply(df: DataFrame, ts_ms_col: str, key_col: str, value_cols: list[str],
+                          function: Callable[[Iterator[pa.RecordBatch]], tuple], result: StructType,
                           size_ms: int = 60_000, slide_ms: int = 10_000,
-                          bound_ms: int | None = 250, prior_max_col: str | None = "prior_max_ms",
-                          slices: int = 16, slice_cols: list[str] | None = None,
-                          count_name: str = "eventsPerWindow",
-                          sum_name: str = "sumPerWindow") -> DataFrame:
-    """Hand each window's buffered values to a function, as a window process function does.
-
-    Every window's values are gathered with ``collect_list`` and the function
-    (count and sum, as a higher-order ``aggregate``) runs over the buffer.  A
-    hot key's window can hold a large share of the stream, so the buffer is
-    split into ``slices`` by a hash of ``slice_cols``; the function runs per
-    slice and the per-slice results are combined, which is exact for a
-    count and a sum.
+                          bound_ms: int | None = 250, prior_max_col: str | None = "prior_max_ms") -> DataFrame:
+    """Hand all rows of a window and key to ``function``, which returns one row of ``result``.
+
+    The function gets the window's ``value_cols`` as an iterator of Arrow
+    batches.  Rows are sorted by window and key within their partition and cut
+    where these change, so even a hot key's window, which only one task can
+    hand to one function, is read in pieces and never held in memory as a whole.
     """
     windows = assign_windows(df, ts_ms_col, size_ms, slide_ms, bound_ms, prior_max_col)
-    cols = [F.col(c) for c in (slice_cols or [value_col])]
-    sliced = windows.withColumn("_slice", F.pmod(F.xxhash64(*cols), F.lit(slices)))
-    buffers = (sliced.groupBy("windowStart", "windowEnd", key_col, "_slice")
-               .agg(F.collect_list(value_col).alias("_buffer")))
-    applied = buffers.select(
-        "windowStart", "windowEnd", key_col,
-        F.size("_buffer").cast("bigint").alias("_n"),
-        F.aggregate("_buffer", F.lit(0.0), lambda acc, x: acc + x).alias("_s"))
-    return (applied.groupBy("windowStart", "windowEnd", key_col)
-            .agg(F.sum("_n").alias(count_name), F.sum("_s").alias(sum_name)))
+    ready = (windows.select(F.col("windowStart").cast("bigint"), key_col, *value_cols)
+             .repartition("windowStart", key_col).sortWithinPartitions("windowStart", key_col))
+    schema = StructType([*ready.select("windowStart", key_col).schema, *result])
+    arrow = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = []
+        for window, parts in groupby(_window_parts(batches), key=itemgetter(0)):
+            rows.append((*window, *function(part.select(value_cols) for _, part in parts)))
+            if len(rows) == WINDOWS_PER_BATCH:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), arrow, strict=True)], schema=arrow)
+                rows = []
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), arrow, strict=True)], schema=arrow)
+
+    return ready.mapInArrow(run, schema).withColumn("windowEnd", F.col("windowStart") + F.lit(size_ms))
+
+
+def count_and_sum(batches: Iterator[pa.RecordBatch]) -> tuple[int, float]:
+    """A window function: the number of rows and the sum of their first column."""
+    count, total = 0, 0.0
+    for batch in batches:
+        count += len(batch)
+        total += float(np.sum(batch.column(0).to_numpy(zero_copy_only=False)))
+    return count, total
 
 
 def tumbling_totals(df: DataFrame, ts_col: str, key_col: str, value_col: str,

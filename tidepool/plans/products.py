@@ -15,13 +15,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tidepool.functions.json_decode import decode_product_strict
 from tidepool.operators.disorder import is_late, with_behind_ms, with_prior_max
 from tidepool.operators.enrich import apply_corrections, cache_replay, latest_per_key, lookup_join
 from tidepool.operators.metrics import closing_arrivals, lag_stats
 from tidepool.operators.running import with_moving_average, with_position
-from tidepool.operators.windows import assign_windows, buffered_window_apply, sliding_window_totals
+from tidepool.operators.windows import assign_windows, buffered_window_apply, count_and_sum, sliding_window_totals
 from tidepool.sources.archive import BLOCK, MESSAGE_ID, distinct_messages, envelope, offset_block, read_archive
 from tidepool.sources.generate import (CATALOG_SEED, CATALOG_SIZE, product_catalog,
                                       sample_stream, sequence_source)
@@ -36,6 +37,7 @@ CACHE_TTL_MS = 1_000
 # Positions and running values are computed in chunks of one event-time minute.
 ORDER_CHUNK_MS = 60_000
 
+WINDOW_TOTALS = StructType([StructField("eventsPerWindow", LongType()), StructField("sumPerWindow", DoubleType())])
 DECODED = ["productId", "price", "product_name", "productInformation"]
 
 
@@ -110,11 +112,10 @@ def sliding_window_totals_job(spark: SparkSession, data_dir: str,
 def sliding_window_buffered_job(spark: SparkSession, data_dir: str,
                                 size_ms: int = WINDOW_SIZE_MS, slide_ms: int = WINDOW_SLIDE_MS,
                                 bound_ms: int = LATENESS_BOUND_MS) -> DataFrame:
-    """The sliding totals, computed by a function over each window's buffered prices."""
+    """The sliding totals, computed by a function that gets each window's prices."""
     records = valid_products(spark, data_dir, disorder=True)
-    return _window_output(buffered_window_apply(records, "ts_ms", "product_name", "price",
-                                                size_ms, slide_ms, bound_ms, "prior_max_ms",
-                                                slice_cols=["partition", "offset"]))
+    return _window_output(buffered_window_apply(records, "ts_ms", "product_name", ["price"], count_and_sum,
+                                                WINDOW_TOTALS, size_ms, slide_ms, bound_ms, "prior_max_ms"))
 
 
 def window_late_exclusions(spark: SparkSession, data_dir: str,

@@ -54,10 +54,14 @@ def sequence_stream(spark: SparkSession, rows_per_second: int = 1) -> DataFrame:
 
 
 def as_json_value(df: DataFrame) -> DataFrame:
-    """Every row as compact JSON bytes in ``value``, null fields written, with a null key."""
+    """Every row as compact JSON bytes in ``value``, null fields written, with a null key.
+
+    ``timestamp`` is the time at which the row is emitted.
+    """
     return df.select(F.lit(None).cast("binary").alias("key"),
                      F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
-                     .cast("binary").alias("value"))
+                     .cast("binary").alias("value"),
+                     F.current_timestamp().alias("timestamp"))
 
 
 def topic_write(df: DataFrame, topic: str, servers: str, checkpoint: str,
