@@ -117,3 +117,17 @@ def test_unparseable_datetime_fails_the_job(spark):
     df = spark.createDataFrame([("soon",)], "t string")
     with pytest.raises(Exception, match="unparseable datetime"):
         df.select(C.parse_datetime(F.col("t"))).collect()
+
+
+def test_signed_nan_and_infinity_are_numbers(spark):
+    import math
+
+    from pyspark.sql import functions as F
+
+    from tidepool.functions.cleaning import parse_duration
+
+    texts = ["+nan", "-NaN", "nan", "-inf", "+Infinity", "x", "12.5"]
+    frame = spark.createDataFrame([(k, text) for k, text in enumerate(texts)], "k int, text string")
+    got = [r.value for r in frame.select("k", parse_duration(F.col("text")).alias("value")).orderBy("k").collect()]
+    assert all(math.isnan(value) for value in got[:3])
+    assert got[3:] == [-math.inf, math.inf, 0.0, 12.5]

@@ -53,7 +53,9 @@ def duration_class(c: Column) -> Column:
 def parse_duration(c: Column, default: float = 0.0) -> Column:
     """Seconds watched as a 32-bit float; blank or invalid text gives ``default``."""
     s = py_strip(c)
-    num = F.when(duration_class(c) == "number", s.try_cast("double"))
+    # The cast reads a signed infinity, but not a signed nan.
+    unsigned = F.regexp_replace(s, "(?i)^[+-](?=nan$)", "")
+    num = F.when(duration_class(c) == "number", unsigned.try_cast("double"))
     return F.coalesce(num, F.lit(default).cast("double")).cast("float")
 
 
