@@ -53,7 +53,10 @@ COMPARE_COST = 250
 RARE_PARTNERS = 0.05
 #: The chance that a document that shares a prefix shingle by chance shares another.
 SHARES_ANOTHER = 0.25
-HUBS = 2
+#: Each hub of a shingle is the first of its nodes by keys that are mixed with one of these numbers.
+HUB_ORDERS = (0, 0x5DEECE66D1234567)
+#: A task remembers so many sets, to give the prefix of copies once.
+SETS_REMEMBERED = 1 << 16
 #: Shared shingles that a pair of nodes from different components must have to be compared.
 MATCHES_ACROSS = 2
 #: Sets of one block, and shingles that are compared at a time.
@@ -96,14 +99,14 @@ def least_overlap(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
-def prefix(shingles: np.ndarray, common: CommonShingles, percent: int) -> np.ndarray:
-    """A set's prefix, as long as its candidates' cost suggests.
+def prefix(shingles: np.ndarray, common: CommonShingles, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """A set's prefix, as long as its candidates' cost suggests, and the shingles' counts.
 
     In the global order, rare shingles come first, by hash, then common ones by count.
     """
-    if not len(shingles):
-        return shingles
     counts = np.zeros(len(shingles), np.int64)
+    if not len(shingles):
+        return shingles, counts
     if len(common.shingles):
         at = np.minimum(np.searchsorted(common.shingles, shingles), len(common.shingles) - 1)
         counts = np.where(common.shingles[at] == shingles, common.counts[at], 0)
@@ -114,7 +117,8 @@ def prefix(shingles: np.ndarray, common: CommonShingles, percent: int) -> np.nda
     partners = np.cumsum(np.maximum(counts[order], RARE_PARTNERS))[base + matches - 1]
     cost = base + matches + COMPARE_COST * partners * SHARES_ANOTHER ** (matches - 1)
     best = int(matches[np.argmin(cost)])
-    return shingles[order[: base + best]]
+    chosen = order[: base + best]
+    return shingles[chosen], counts[chosen]
 
 
 def common_shingles(documents: DataFrame, shingle_size: int) -> CommonShingles:
@@ -143,22 +147,43 @@ def common_shingles(documents: DataFrame, shingle_size: int) -> CommonShingles:
     return CommonShingles(shingles[order], top["n"].to_numpy(np.int64)[order])
 
 
+def _lists(parts: list[np.ndarray], values: pa.Array) -> pa.ListArray:
+    """``values`` cut into lists of the lengths of ``parts``."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)), values)
+
+
 def _index(documents: DataFrame, common: CommonShingles, shingle_size: int, percent: int) -> DataFrame:
-    """Per document: set size, set key and prefix."""
+    """Per document: set size, set key and prefix, in rare and common shingles.
+
+    A task leaves out the prefix of a set that it has given before, so a large
+    group of copies sends few rows.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(common)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given: set[int] = set()
+        nothing = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
             sets = shingle_sets(batch.column(1), shingle_size)
-            prefixes = [prefix(s, shared.value, percent) for s in sets]
-            offsets = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
-            flat = np.concatenate([np.zeros(0, np.uint64), *prefixes])
+            keys = set_keys(sets).view(np.int64)
+            prefixes = []
+            for key, shingles in zip(keys.tolist(), sets, strict=True):
+                prefixes.append(nothing if key in given else prefix(shingles, shared.value, percent))
+                if len(given) >= SETS_REMEMBERED:
+                    given.clear()
+                given.add(key)
+            rare = [p[counts == 0] for p, counts in prefixes]
+            often = [p[counts > 0] for p, counts in prefixes]
+            documents_with = np.concatenate([nothing[1], *(counts[counts > 0] for _, counts in prefixes)])
             yield pa.RecordBatch.from_arrays([
-                batch.column(0).cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(set_keys(sets).view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.view(np.int64))),
-            ], ["doc_id", "n_shingles", "set_key", "prefix"])
+                batch.column(0).cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys),
+                pa.array([len(p) for p, _ in prefixes], pa.int64()),
+                _lists(rare, pa.array(np.concatenate([nothing[0], *rare]).view(np.int64))),
+                _lists(often, pa.StructArray.from_arrays([pa.array(np.concatenate([nothing[0], *often]).view(np.int64)), pa.array(documents_with)], ["shingle", "documents"])),
+            ], ["doc_id", "n_shingles", "set_key", "length", "rare", "common"])
 
-    return documents.select("doc_id", "text").transform(map_batches, index, "doc_id long, n_shingles long, set_key long, prefix array<long>")
+    return documents.select("doc_id", "text").transform(
+        map_batches, index, "doc_id long, n_shingles long, set_key long, length long, rare array<long>, common array<struct<shingle: long, documents: long>>")
 
 
 def _sets_of(documents: DataFrame, keys: DataFrame, shingle_size: int) -> DataFrame:
@@ -187,10 +212,18 @@ def _sets_of(documents: DataFrame, keys: DataFrame, shingle_size: int) -> DataFr
     return documents.select("text").transform(map_batches, fetch, "set_key long, shingles array<long>").groupBy("set_key").agg(F.first("shingles").alias("shingles"))
 
 
-def _linked(documents: DataFrame, pairs: DataFrame, shingle_size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of set keys whose sets are similar enough."""
+def _sets_for(documents: DataFrame, pairs: DataFrame, shingle_size: int, known: DataFrame | None = None) -> DataFrame:
+    """The shingle sets of the nodes in ``pairs``, and those in ``known``, which are not fetched again."""
     keys = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
-    sets = stored(_sets_of(documents, keys, shingle_size), "shingle-sets")
+    if known is None:
+        return stored(_sets_of(documents, keys, shingle_size), "shingle-sets")
+    keys = stored(keys.join(known.select("set_key"), "set_key", "left_anti"), "new-keys")
+    new = _sets_of(documents, keys, shingle_size).join(keys, "set_key", "left_semi")
+    return known.union(stored(new, "shingle-sets"))
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of set keys whose sets are similar enough."""
     left = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("right"))
     both = F.size(F.array_intersect("left", "right"))
@@ -198,7 +231,7 @@ def _linked(documents: DataFrame, pairs: DataFrame, shingle_size: int, percent:
             .where(100 * both >= percent * (F.size("left") + F.size("right") - both)).select("a", "b"))
 
 
-_NODE = ("set_key", "n", "length", "alone")
+_NODE = ("set_key", "n", "length")
 
 
 def _sizes_fit(percent: int) -> Column:
@@ -221,38 +254,60 @@ def _candidates(sharing: DataFrame, needed: Column) -> DataFrame:
     return stored(pairs.where("shared >= needed").select(F.col("set_key_a").alias("a"), F.col("set_key_b").alias("b")), "candidate-pairs")
 
 
+def _placed_shingles(index: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The prefix shingles that several nodes may have, each with its place in its node's prefix.
+
+    Rare shingles are counted in one shuffle.  Common ones, which could be in very
+    many prefixes, need no count.  Shingles that no other node has come first in a
+    prefix; ``alone`` is their number, and they get no rows.
+    """
+    holders = Window.partitionBy("shingle")
+    rare = (index.select("set_key", F.explode("rare").alias("shingle"))
+            .select("set_key", "shingle", F.lit(0).cast("long").alias("documents"), F.min("set_key").over(holders).alias("low"), F.max("set_key").over(holders).alias("high"))
+            .where("low < high").drop("low", "high"))
+    shared = rare.union(index.select("set_key", F.inline("common"))).repartition("set_key").distinct()
+    node = Window.partitionBy("set_key")
+    return (shared.select("set_key", "shingle", F.row_number().over(node.orderBy("documents", "shingle")).alias("place"), F.count("*").over(node).alias("found"))
+            .join(nodes.select(*_NODE), "set_key")
+            .select(*_NODE, "shingle", (F.col("length") - F.col("found")).alias("alone"), (F.col("length") - F.col("found") + F.col("place")).alias("at")))
+
+
+def _near_hubs(placed: DataFrame, percent: int) -> DataFrame:
+    """A row for each prefix shingle that a node shares with a hub of that shingle."""
+    def mixed(key: str, order: int) -> Column:
+        return F.col(key).bitwiseXOR(F.lit(order))
+
+    hubs = placed.groupBy("shingle").agg(*(
+        F.min(F.struct("alone", mixed("set_key", order).alias("key"), "n", "length")).alias(f"hub{k}") for k, order in enumerate(HUB_ORDERS)))
+    found = F.array_distinct(F.array(*(
+        F.struct(mixed(f"hub{k}.key", order).alias("set_key"), F.col(f"hub{k}.n").alias("n"), F.col(f"hub{k}.length").alias("length")) for k, order in enumerate(HUB_ORDERS))))
+    return (placed.select("shingle", *(F.col(c).alias(f"{c}_a") for c in _NODE)).join(hubs, "shingle")
+            .select(*(f"{c}_a" for c in _NODE), F.explode(found).alias("hub"))
+            .select("*", *(F.col(f"hub.{c}").alias(f"{c}_b") for c in _NODE)).where((F.col("set_key_a") != F.col("set_key_b")) & _sizes_fit(percent)))
+
+
 def _named_nodes(documents: DataFrame, shingle_size: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """The index of all documents, and each node's smallest id, component and component's smallest id."""
     index = stored(_index(documents, common_shingles(documents, shingle_size), shingle_size, percent), "shingle-index")
     nodes = stored(index.where("n_shingles > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix")), "nodes")
-    postings = nodes.select("set_key", F.explode("prefix").alias("shingle"))
-    shared = stored(postings.join(postings.groupBy("shingle").agg(F.count("*").alias("nodes")).where("nodes > 1"), "shingle"), "shared-shingles")
-    found = nodes.join(shared.groupBy("set_key").agg(F.count("*").alias("found")), "set_key").select(
-        "set_key", "n", F.size("prefix").alias("length"), (F.size("prefix") - F.col("found")).alias("alone"))
-    shared = stored(shared.join(found, "set_key"), "placed-shingles")
-
-    node = F.struct(*_NODE)
-    hubs = shared.groupBy("shingle").agg(*(F.min(F.struct("alone", F.xxhash64("set_key", F.lit(k)).alias("order"), node.alias("node"))).alias(f"hub{k}") for k in range(HUBS)))
-    near_hub = (shared.join(hubs, "shingle")
-                .select(*(F.col(c).alias(f"{c}_a") for c in _NODE), F.explode(F.array_distinct(F.array(*(f"hub{k}.node" for k in range(HUBS))))).alias("hub"))
-                .select("*", *(F.col(f"hub.{c}").alias(f"{c}_b") for c in _NODE)).where((F.col("set_key_a") != F.col("set_key_b")) & _sizes_fit(percent)))
-    links = stored(_linked(documents, _candidates(near_hub, _must_share(percent)), shingle_size, percent), "hub-links")
+        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.max("length").alias("length")), "nodes")
+    placed = stored(_placed_shingles(index, nodes), "placed-shingles")
+
+    pairs = _candidates(_near_hubs(placed, percent), _must_share(percent))
+    sets = _sets_for(documents, pairs, shingle_size)
+    links = stored(_linked(pairs, sets, percent), "hub-links")
     known = connected_components(links)
 
-    # The prefixes of linked sets share so many shingles that it is enough to join the first few of each,
-    # in order of how many nodes have them; those that no other node has come first and need no rows.
-    rarest_first = Window.partitionBy("set_key").orderBy("nodes", "shingle")
-    placed = (shared.withColumn("at", F.col("alone") + F.row_number().over(rarest_first))
-              .join(known.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key")))
-    open_shingles = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
-    rest = stored(placed.join(open_shingles, "shingle"), "open-shingles")
+    # The prefixes of linked sets share so many shingles that it is enough to join the first few of each.
+    grouped = placed.join(known.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    open_shingles = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
+    rest = stored(grouped.join(open_shingles, "shingle"), "open-shingles")
     a, b = (rest.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in (*_NODE, "at", "component"))) for side in "ab")
     must = _must_share(percent)
     matches = F.least(must, F.lit(MATCHES_ACROSS))
     early = (F.col("at_a") <= F.col("length_a") - must + matches) & (F.col("at_b") <= F.col("length_b") - must + matches)
-    across = a.join(b, (a.shingle == b.shingle) & (a.component_a < b.component_b) & _sizes_fit(percent) & early)
-    more = _linked(documents, _candidates(across, matches), shingle_size, percent)
+    across = _candidates(a.join(b, (a.shingle == b.shingle) & (a.component_a < b.component_b) & _sizes_fit(percent) & early), matches)
+    more = _linked(across, _sets_for(documents, across, shingle_size, sets), percent)
     components = stored(connected_components(links.union(more)), "components")
 
     named = nodes.select("set_key", "first_id").join(components.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
