@@ -91,6 +91,15 @@ def test_one_of_each_group_stays(docs):
     assert "a text without an id" in texts
 
 
+@pytest.mark.parametrize("filter_bits", [1, 20])
+def test_dropped_ids_leave_all_other_rows(spark, monkeypatch, filter_bits):
+    monkeypatch.setattr(shingle_join, "DROP_FILTER_BITS", filter_bits)
+    rows = spark.range(2_000).selectExpr("if(id % 100 = 0, null, id) as doc_id", "cast(id as string) as word", "id as bits")
+    dropped = spark.range(0, 2_000, 7).withColumnRenamed("id", "dropped_id")
+    got = sorted(r.bits for r in shingle_join._without_ids(rows, dropped).collect())
+    assert got == [i for i in range(2_000) if i % 7 or i % 100 == 0]
+
+
 def test_quality_statistics_match_brute_force(docs):
     for row in quality_rules.judge(docs).join(docs.select("doc_id", "text"), "doc_id").collect():
         words, places = words_of(row.text), collections.defaultdict(list)

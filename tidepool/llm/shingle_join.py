@@ -64,6 +64,8 @@ SETS_TOGETHER = 256
 SHINGLES_TOGETHER = 4096
 #: Words of 64 bits in the filter that says which sets must be fetched.
 FILTER_WORDS = 1 << 18
+#: The filter of dropped ids has at most 2 to this power words of 64 bits.
+DROP_FILTER_BITS = 20
 
 
 class CommonShingles(NamedTuple):
@@ -377,6 +379,23 @@ def near_duplicates_with_links(documents: DataFrame, shingle_size: int = 5, perc
     return _with_components(index, names).join(counts, "set_key", "left").select("doc_id", "n_shingles", "component_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
+def _without_ids(documents: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``documents`` less the rows whose id is a ``dropped_id``, without a shuffle of most texts.
+
+    A bit filter of at most 2 ** DROP_FILTER_BITS words goes to all tasks.  Rows that it
+    clears stay where they are; only the others are joined with the ids.  With very
+    many ids the filter clears fewer rows, and more take the join.
+    """
+    hashed = F.xxhash64("dropped_id")
+    bits = dropped.groupBy(F.shiftrightunsigned(hashed, 64 - DROP_FILTER_BITS).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(xxhash64(dropped_id) & 63 as int))")).alias("bits"))
+    key = F.xxhash64(documents["doc_id"].cast("long"))
+    maybe = ((F.shiftrightunsigned(key, 64 - DROP_FILTER_BITS) == bits["word"])
+             & (F.getbit(bits["bits"], key.bitwiseAND(F.lit(63)).cast("int")) == 1))
+    unsure = documents.join(F.broadcast(bits), maybe, "left_semi")
+    return documents.join(F.broadcast(bits), maybe, "left_anti").union(unsure.join(dropped, unsure["doc_id"] == dropped["dropped_id"], "left_anti"))
+
+
 def keep_one_of_each(documents: DataFrame, shingle_size: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` less all near duplicates but the one with the smallest id of each group.
 
@@ -384,8 +403,8 @@ def keep_one_of_each(documents: DataFrame, shingle_size: int = 5, percent: int =
     Rows with a null id all stay.
     """
     found = stored(near_duplicates(documents, shingle_size, percent), "near-duplicates")
-    dropped = found.where("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
-    kept = documents.join(dropped, documents["doc_id"] == dropped["dropped_id"], "left_anti")
+    dropped = stored(found.where("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")).distinct(), "dropped-ids")
+    kept = _without_ids(documents, dropped)
     repeated = stored(found.where("doc_id is not null").groupBy(F.col("doc_id").alias("repeated_id")).count().where("count > 1").select("repeated_id"), "repeated-ids")
     if repeated.isEmpty():
         return kept
