@@ -9,6 +9,8 @@ from tidepool.operators import cdc
 from tidepool.sources.archive import distinct_messages, read_archive
 
 CDC_TOPIC_TABLE = "cdc_log"
+# 15 February 2024, 00:00 UTC.
+SNAPSHOT_MS = 1_707_955_200_000
 
 
 def cdc_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +47,19 @@ def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.change_history(events(spark, data_dir))
 
 
+def snapshot_at(spark: SparkSession, data_dir: str, as_of_ms: int = SNAPSHOT_MS) -> DataFrame:
+    """The customer table as it stood at ``as_of_ms``; a change made at just that time already applies.
+
+    Where change times run backwards, several versions of a customer can cover
+    the time; the one with the highest offset counts.
+    """
+    history = change_history(spark, data_dir)
+    covering = history.filter((F.col("valid_from_ms") <= as_of_ms)
+                              & (F.col("valid_to_ms").isNull() | (F.col("valid_to_ms") > as_of_ms)))
+    version = F.max_by(F.struct(*history.columns), F.col("offset"))
+    return covering.groupBy("customerId").agg(version.alias("_version")).select("_version.*")
+
+
 def field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit rows: one per field an update changed, with old and new text."""
     return cdc.field_changes(events(spark, data_dir))
