@@ -183,6 +183,23 @@ def test_window_function_gets_whole_windows_in_batches(spark):
     assert len(got) == len(want) and max(r.parts for r in got) > 1
 
 
+@pytest.mark.parametrize(("size", "slide"), [(60_000, 10_000), (30_000, 30_000), (4, 1)])
+def test_rows_are_copied_into_their_windows_after_the_shuffle(spark, size, slide):
+    from tidepool.operators.windows import buffered_window_apply, count_and_sum, sliding_window_totals
+    from tidepool.plans.products import WINDOW_TOTALS
+
+    # Times before 1970 and on the edges of windows, a repeated row, null names and rows that come late.
+    rows = [((i - 40) * slide // 2, (None, "", "a", "a")[i % 4], float(i), None if i % 5 else (i - 40) * slide // 2 + i * size // 40)
+            for i in range(120)]
+    frame = spark.createDataFrame([*rows, rows[7]], "ts long, name string, price double, prior_max_ms long")
+    got = buffered_window_apply(frame, "ts", "name", ["price"], count_and_sum, WINDOW_TOTALS, size, slide)
+    want = sliding_window_totals(frame, "ts", "name", "price", size, slide)
+    columns = ["windowStart", "windowEnd", "name", "eventsPerWindow", "sumPerWindow"]
+    assert sorted(map(str, got.select(columns).collect())) == sorted(map(str, want.select(columns).collect()))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("transform(") < plan.index("Exchange hashpartitioning"), "plans list the last step first"
+
+
 def test_json_messages_carry_their_emission_time(spark):
     import datetime as dt
     import json

product_sliding_window_buffered: shuffle rows before copying them into windows

Symptom: the query shuffled 296 MB for 0.09 GB of input.
Evidence: every record was copied into its six windows first, so 5,891,437 rows (165 MB) went through the last shuffle.
Fix: windows of a name that start within the same minute go to one task, and records are copied into them there; each record is sent at most twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2107 -> 1681 s, shuffle 3.23 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 54 -> 31 s, peak JVM execution memory of a task 201 -> 185 MB; at 6 GB of input CPU 6380 -> 6182 s, shuffle 19.42 -> 12.39 GB, spill 0.00 -> 0.00 GB, read 5.95 -> 5.95 GB, longest task 59 -> 92 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1831 -> 1355 s, shuffle 3.23 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 47 -> 23 s, peak JVM execution memory of a task 201 -> 185 MB.

@@ -89,10 +89,20 @@ def buffered_window_apply(df: DataFrame, ts_ms_col: str, key_col: str, value_col
     batches.  Rows are sorted by window and key within their partition and cut
     where these change, so even a hot key's window, which only one task can
     hand to one function, is read in pieces and never held in memory as a whole.
+
+    A key's windows that start within the same ``size_ms`` go to one task, so a
+    row is shuffled at most twice, not once for every window that holds it.
     """
-    windows = assign_windows(df, ts_ms_col, size_ms, slide_ms, bound_ms, prior_max_col)
+    ts, size = F.col(ts_ms_col), F.lit(size_ms)
+    spans = F.sequence(F.floor((ts - F.lit(size_ms - slide_ms)) / size), F.floor(ts / size))
+    # Rows are copied into their windows after this shuffle.  A given number keeps
+    # Spark from merging partitions by their size before that.
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sent = df.withColumn("_span", F.explode_outer(spans)).repartition(partitions, "_span", key_col)
+    windows = (assign_windows(sent, ts_ms_col, size_ms, slide_ms, bound_ms, prior_max_col)
+               .where(F.floor(F.col("windowStart") / size).eqNullSafe(F.col("_span"))))
     ready = (windows.select(F.col("windowStart").cast("bigint"), key_col, *value_cols)
-             .repartition("windowStart", key_col).sortWithinPartitions("windowStart", key_col))
+             .sortWithinPartitions("windowStart", key_col))
     schema = StructType([*ready.select("windowStart", key_col).schema, *result])
     arrow = to_arrow_schema(schema)
 
