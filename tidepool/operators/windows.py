product_sliding_window_buffered: look up window and name once per batch

Symptom: Python took 1058 of 1601 CPU seconds per GB.
Evidence: for each of 4.9 million windows, a batch of three columns was cut, its window and name were read one by one and its value columns picked out again.
Fix: windows and names are read, and value columns picked, once per Arrow batch; only the values are cut for each window.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2107 -> 1681 s, shuffle 3.23 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 54 -> 31 s, peak JVM execution memory of a task 201 -> 185 MB; at 6 GB of input CPU 6380 -> 6182 s, shuffle 19.42 -> 12.39 GB, spill 0.00 -> 0.00 GB, read 5.95 -> 5.95 GB, longest task 59 -> 92 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1831 -> 1355 s, shuffle 3.23 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 47 -> 23 s, peak JVM execution memory of a task 201 -> 185 MB.

@@ -65,18 +65,19 @@ def sliding_window_totals(df: DataFrame, ts_ms_col: str, key_col: str, value_col
             .agg(F.count(F.lit(1)).alias(count_name), F.sum(value_col).alias(sum_name)))
 
 
-def _window_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
-    """Sorted batches (windowStart, key, values ...) cut where the window or the key changes."""
+def _window_parts(batches: Iterator[pa.RecordBatch], value_cols: list[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """The ``value_cols`` of sorted batches (windowStart, key, values ...), cut where the window or the key changes."""
     for batch in batches:
         if not len(batch):
             continue
         start = batch.column(0).to_numpy()
         # A null key has no code of its own, so it gets one.
         key = batch.column(1).dictionary_encode().indices.fill_null(-1).to_numpy()
-        first = np.flatnonzero(np.r_[True, (start[1:] != start[:-1]) | (key[1:] != key[:-1])]).tolist()
-        for low, high in zip(first, [*first[1:], len(batch)], strict=True):
-            part = batch.slice(low, high - low)
-            yield (part.column(0)[0].as_py(), part.column(1)[0].as_py()), part
+        first = np.flatnonzero(np.r_[True, (start[1:] != start[:-1]) | (key[1:] != key[:-1])])
+        windows = zip(start[first].tolist(), batch.column(1).take(pa.array(first)).to_pylist(), strict=True)
+        values = batch.select(value_cols)
+        for window, low, rows in zip(windows, first.tolist(), np.diff(first, append=len(batch)).tolist(), strict=True):
+            yield window, values.slice(low, rows)
 
 
 def buffered_window_apply(df: DataFrame, ts_ms_col: str, key_col: str, value_cols: list[str],
@@ -108,8 +109,8 @@ def buffered_window_apply(df: DataFrame, ts_ms_col: str, key_col: str, value_col
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
-        for window, parts in groupby(_window_parts(batches), key=itemgetter(0)):
-            rows.append((*window, *function(part.select(value_cols) for _, part in parts)))
+        for window, parts in groupby(_window_parts(batches, value_cols), key=itemgetter(0)):
+            rows.append((*window, *function(part for _, part in parts)))
             if len(rows) == WINDOWS_PER_BATCH:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), arrow, strict=True)], schema=arrow)
                 rows = []
