@@ -68,6 +68,33 @@ def test_a_stopped_group_resumes_from_its_last_commit(spark, sf001, scratch_dir)
     assert {tuple(r)[:3]: r.committed_offset for r in rest} == {key: reached for key, (_, reached, _) in want.items()}
 
 
+def test_steps_shuffle_only_messages_that_a_group_still_reads(spark, scratch_dir):
+    from tidepool.streaming.consumer_groups import catch_up, read_commit_log
+
+    # Two partitions with offsets far apart and every message twice; nobody reads the first 900 messages of each.
+    messages = spark.createDataFrame(
+        [("t", p, first + i, bytes([i % 256])) for p, first in ((0, 0), (1, 10**9)) for i in range(1000)] * 2,
+        "topic string, partition int, offset long, value binary")
+    ranges = spark.createDataFrame(
+        [("a", "t", 0, 900, 1000), ("a", "t", 1, 10**9 + 900, 10**9 + 1000), ("b", "t", 1, 10**9 + 990, 10**9 + 1000), ("b", "t", 0, 1000, 1000)],
+        "group_id string, topic string, partition int, start_offset long, end_offset long")
+    log, batches, plans = os.path.join(scratch_dir, "log"), [], []
+
+    def process(batch):
+        batches.append([tuple(r) for r in batch.select("group_id", "partition", "offset").collect()])
+        plans.append(batch._jdf.queryExecution().optimizedPlan().toString())
+
+    catch_up(messages, ranges, process, log, 3)
+    read = [row for batch in batches for row in batch]
+    assert len(batches) == 3 and len(read) == len(set(read)) == 210
+    commits_made = [tuple(r) for r in read_commit_log(spark, log).select("group_id", "partition", "committed_offset", "messages").collect()]
+    assert sorted(commits_made) == sorted(
+        (g, p, max(o for *key, o in batch if key == [g, p]) + 1, sum(key == [g, p] for *key, _ in batch))
+        for batch in batches for g, p in {row[:2] for row in batch})
+    # Plans list the last step first: the shuffle comes after messages outside the ranges are gone.
+    assert all(0 < plan.index("RepartitionByExpression") < plan.index("LeftSemi") for plan in plans)
+
+
 def test_closing_arrivals(spark, case):
     received = {}
     for r in brute.rows(case, "product_receipts"):

consumer_group_catch_up: count all commits in one pass and shuffle only outstanding messages

Symptom: for 0.10 GB of input the query read 13,081,578 rows and shuffled 578 MB.
Evidence: the archives were scanned ten times: twice for the groups' ranges and twice in each of four steps, once to process messages and once to count them. Offsets of partitions lie far apart, so one lower and upper bound for all kept nearly every message in each step's shuffle.
Fix: ranges are found once, one pass over message ids counts the messages of all steps, and a semi join drops messages outside their partition's ranges before copies are removed. A position is still committed only after its messages have been processed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 746 -> 524 s, shuffle 5.84 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 3.99 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 302 -> 134 MB; at 6 GB of input CPU 3039 -> 1193 s, shuffle 35.16 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 25.18 -> 23.93 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 1510 -> 504 MB; with hot keys, at 1 GB of input CPU 767 -> 534 s, shuffle 5.84 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 3.99 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 302 -> 134 MB.

@@ -90,8 +90,9 @@ def group_catch_up(spark: SparkSession, data_dir: str, process: Callable[[DataFr
     known = commits(spark, data_dir).unionByName(read_commit_log(spark, log).drop("messages"))
     start = latest_positions(known)
     messages = all_archives(spark, data_dir, CONSUMED_TABLES)
+    # One row per group and partition, read once: the ranges stay the same while the log grows.
     before = spark.createDataFrame(outstanding_ranges(messages, start).toArrow())
-    run = catch_up(messages, start, process, log, steps)
+    run = catch_up(messages, before, process, log, steps)
     read = (read_commit_log(spark, log).where(F.col("metadata") == run).groupBy(*COMMIT_KEY)
             .agg(F.max("committed_offset").alias("reached"), F.sum("messages").alias("messages")))
     return before.join(read, COMMIT_KEY, "left").select(

@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.sources.archive import distinct_messages
+from tidepool.sources.archive import MESSAGE_ID, distinct_messages
 
 COMMIT_KEY = ["group_id", "topic", "partition"]
 POSITION_FIELDS = ["committed_offset", "commit_time", "leader_epoch", "metadata"]
@@ -61,33 +61,44 @@ def outstanding_ranges(messages: DataFrame, positions: DataFrame) -> DataFrame:
             .select(*COMMIT_KEY, start.alias("start_offset"), F.greatest(start, "_end").alias("end_offset")))
 
 
-def catch_up(messages: DataFrame, positions: DataFrame, process: Callable[[DataFrame], None],
+def messages_in(messages: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The messages of ``ranges``, each once for every range that holds it.
+
+    ``ranges`` has ``topic``, ``partition``, ``_low`` and ``_high`` (exclusive), and
+    columns that go to its messages.
+    """
+    first, last = ranges.agg(F.min("_low"), F.max("_high")).first()
+    # The outer bounds reach the scan.  The semi join keeps all messages that no
+    # range of their partition holds out of the shuffle that removes copies.
+    near = messages.where((F.col("offset") >= first) & (F.col("offset") < last)).alias("m").join(
+        ranges.alias("r"), F.expr("m.topic = r.topic and m.partition = r.partition and offset >= _low and offset < _high"), "left_semi")
+    return (distinct_messages(near).join(ranges, ["topic", "partition"])
+            .where("offset >= _low and offset < _high").drop("_low", "_high"))
+
+
+def catch_up(messages: DataFrame, ranges: DataFrame, process: Callable[[DataFrame], None],
              log: str, steps: int = 4) -> str:
-    """Read every group from ``positions`` to the end of its topics, committing to ``log``.
+    """Read every group's ``ranges`` (see :func:`outstanding_ranges`), committing to ``log``.
 
     ``process`` gets the messages of one step as a DataFrame, each with the
     ``group_id`` that reads it and each once.  Returns the run's name, which the
-    commits carry in ``metadata``.
+    commits carry in ``metadata``.  ``ranges`` must stay the same while the log grows.
     """
     run = f"catch-up {uuid.uuid4().hex}"
     spark = messages.sparkSession
-    # One row per group and partition: the ranges stay fixed while the log grows.
-    ranges = spark.createDataFrame(outstanding_ranges(messages, positions).toArrow())
-    length = F.col("end_offset") - F.col("start_offset")
-    for step in range(steps):
-        low, high = (F.col("start_offset") + F.expr(f"(end_offset - start_offset) * {at} div {steps}") for at in (step, step + 1))
-        part = ranges.where(length > 0).select(*COMMIT_KEY, low.alias("_low"), high.alias("_high")).where("_low < _high")
-        first, last = part.agg(F.min("_low"), F.max("_high")).first()
-        if first is None:
-            continue
-        # The outer bounds reach the scan; the join picks each partition's own range.
-        near = distinct_messages(messages.where((F.col("offset") >= first) & (F.col("offset") < last)))
-        batch = near.join(part, ["topic", "partition"]).where("offset >= _low and offset < _high").drop("_low", "_high")
-        process(batch)
-        done = batch.groupBy(*COMMIT_KEY).agg((F.max("offset") + 1).alias("committed_offset"), F.count("*").alias("messages"))
-        (done.select(*COMMIT_KEY, "committed_offset", F.current_timestamp().alias("commit_time"),
-                     F.lit(None).cast("int").alias("leader_epoch"), F.lit(run).alias("metadata"), "messages")
-         .write.mode("append").parquet(log))
+    low, high = (F.expr(f"start_offset + (end_offset - start_offset) * {at} div {steps}") for at in ("_step", "(_step + 1)"))
+    parts = (ranges.withColumn("_step", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))))
+             .select(*COMMIT_KEY, "_step", low.alias("_low"), high.alias("_high")).where("_low < _high"))
+    # One pass over the message ids gives the commits of all steps: a row per group, partition and step.
+    done = spark.createDataFrame(
+        messages_in(messages.select(*MESSAGE_ID), parts).groupBy(*COMMIT_KEY, "_step")
+        .agg((F.max("offset") + 1).alias("committed_offset"), F.count("*").alias("messages")).toArrow())
+    for (step,) in parts.select("_step").distinct().orderBy("_step").collect():
+        process(messages_in(messages, parts.where(F.col("_step") == step).drop("_step")))
+        (done.where(F.col("_step") == step)
+         .select(*COMMIT_KEY, "committed_offset", F.current_timestamp().alias("commit_time"),
+                 F.lit(None).cast("int").alias("leader_epoch"), F.lit(run).alias("metadata"), "messages")
+         .coalesce(1).write.mode("append").parquet(log))
     return run
 
 
