@@ -10,6 +10,7 @@ import glob
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidepool.plans import products as P
@@ -364,6 +365,42 @@ def test_kafka_offsets_log_positions(spark, scratch_dir):
     assert {(r.partition, r.stop_offset) for r in rows} == {(0, 20), (1, None)}
 
 
+@pytest.mark.parametrize("key", ["a", None])
+def test_running_totals_read_and_write_a_keys_state_once(key):
+    import pandas as pd
+
+    from tidepool.streaming.running_state import RunningTotals
+
+    calls = []
+
+    class State:
+        saved = None
+
+        def get(self):
+            calls.append("get")
+            return self.saved
+
+        def update(self, totals):
+            calls.append("update")
+            self.saved = totals
+
+    def rows(*found):
+        return pd.DataFrame([(key, *r) for r in found], columns=["id", "partition", "offset", "ts_ms", "value"])
+
+    job = RunningTotals()
+    job.totals = State()
+    # Two pieces of one micro-batch; equal times go by partition, then offset.
+    out = pd.concat(job.handleInputRows((key,), iter([rows((1, 5, 20, 0.1), (0, 9, 20, 0.2)), rows((0, 10, 20, 0.3), (3, 1, 7, 1e17))]), None))
+    want, total = [], 0.0
+    for count, (partition, offset, value) in enumerate([(3, 1, 1e17), (0, 9, 0.2), (0, 10, 0.3), (1, 5, 0.1)], 1):
+        total += value
+        want.append((partition, offset, key, count, total))
+    assert [tuple(r) for r in out.itertuples(index=False)] == want
+    (later,) = job.handleInputRows((key,), iter([rows((0, 11, 5, -1e17))]), None)
+    assert tuple(later.iloc[0]) == (0, 11, key, 5, total - 1e17)
+    assert job.totals.saved == (5, total - 1e17) and calls == ["get", "update"] * 2
+
+
 def test_running_totals_stream_starts_at_group_positions(spark, sf001, scratch_dir):
     from tidepool.plans import commits as K
     from tidepool.streaming import running_state as S

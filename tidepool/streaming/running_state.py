@@ -17,6 +17,7 @@ import os
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,18 +54,17 @@ class RunningTotals(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(rows), ignore_index=True)
-        batch = batch.sort_values(["ts_ms", "partition", "offset"], kind="stable")
-        count, total = self.totals.get() if self.totals.exists() else (0, 0.0)
-        counts, sums = [], []
-        for v in batch["value"].to_numpy():
-            count += 1
-            total += float(v)
-            counts.append(count)
-            sums.append(total)
-        self.totals.update((count, total))
-        yield pd.DataFrame({"partition": batch["partition"].astype("int32"),
-                            "offset": batch["offset"].astype("int64"),
-                            "id": batch["id"], "count": counts, "sum": sums})
+        # Most keys have few rows in a micro-batch, where plain arrays cost far less than pandas operations.
+        partition, offset, ts_ms, value = (batch[c].to_numpy() for c in ("partition", "offset", "ts_ms", "value"))
+        order = np.lexsort((offset, partition, ts_ms))
+        count, total = self.totals.get() or (0, 0.0)
+        sums = value[order].astype("float64")
+        sums[0] += total
+        sums = sums.cumsum()
+        self.totals.update((count + len(sums), float(sums[-1])))
+        yield pd.DataFrame({"partition": partition[order].astype("int32"), "offset": offset[order].astype("int64"),
+                            "id": batch["id"].to_numpy()[order],
+                            "count": np.arange(count + 1, count + len(sums) + 1), "sum": sums})
 
     def close(self) -> None:
         pass
